@@ -325,3 +325,21 @@ WITH flat AS (SELECT p.name AS parent, unnest(p.target_items) AS x FROM target_p
 SELECT parent AS plan, CAST(COUNT(*) AS INTEGER) AS lines, list(x ORDER BY x.idx) AS target_items
 FROM flat GROUP BY parent
 """
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, forecast_year: str = "2024-2025") -> DataFrame:
+    """Next-year quantity per customer and variety, learned from sales before ``forecast_year``."""
+    from furrow.operators import demand
+    t = Tables(spark, tables_dir)
+    fy = t.fiscal_year
+    bounds = fy.where(F.col("name") == forecast_year).select("year_start_date").first()
+    if bounds is None:
+        raise ValueError(f"unknown fiscal year {forecast_year}")
+    start = bounds[0]
+    lines = sales.posted_sales_lines(t.invoice_line, F.col("posting_date") < F.lit(start))
+    yearly = sales.customer_variety_year_qty(lines, t.stock_item, t.seed_variety, fy)
+    years = fy.select(F.col("name").alias("fiscal_year"), F.year("year_start_date").alias("year"))
+    hist = demand.yearly_history(yearly.join(F.broadcast(years), "fiscal_year")).checkpoint()
+    target = start.year
+    model = demand.fit(hist, target)
+    return demand.predict(hist, model, target)
