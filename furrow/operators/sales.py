@@ -30,16 +30,23 @@ from furrow.operators.fiscal import fiscal_year_bounds, previous_fiscal_year, ta
 DEC38 = "decimal(38,4)"
 
 
-def posted_sales_lines(invoice_lines: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Posted (docstatus 1) invoice lines, each (invoice, idx) once.
-
-    ``condition`` is applied before de-duplication so it is pushed to the scan.
-    Returns and negative lines are kept; they net off in sums.
+def posted_sales_lines(invoice_lines: DataFrame, condition: Column | None = None,
+                       columns: list[str] | None = None) -> DataFrame:
+    """Posted (docstatus 1) invoice lines; identical repeated rows count once.
+
+    ``condition`` is applied first so it is pushed into the scan. ``columns``
+    limits the result (plus ``invoice`` and ``idx``) to what the caller
+    needs; copies are identical, so a distinct over those columns is the
+    de-duplication - a hash aggregate on the grouping keys alone, with
+    map-side combining and no per-column buffers. Returns and negative
+    lines are kept; they net off in sums.
     """
     lines = invoice_lines.where(F.col("docstatus") == 1)
     if condition is not None:
         lines = lines.where(condition)
-    return lines.dropDuplicates(["invoice", "idx"])
+    cols = columns or invoice_lines.columns
+    keep = ["invoice", "idx"] + [c for c in cols if c not in ("invoice", "idx")]
+    return lines.select(*keep).distinct()
 
 
 def seed_varieties(varieties: DataFrame, items: DataFrame) -> DataFrame:
@@ -211,12 +218,13 @@ def variety_yoy_growth(lines: DataFrame, items: DataFrame, varieties: DataFrame,
 
 
 def approx_variety_reach(lines: DataFrame, items: DataFrame, varieties: DataFrame,
-                         fiscal_years: DataFrame, rsd: float = 0.01) -> DataFrame:
+                         fiscal_years: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog estimate of distinct customers per (year, territory, variety).
 
     The sketch is mergeable, so it is built per item with map-side partial
-    aggregation and never holds a group's rows; ``rsd`` 0.01 keeps estimates
-    well inside a 5% relative error.
+    aggregation and never holds a group's rows. ``rsd`` 0.015 gives 2^13
+    registers (about 1.15% standard error), so a 5% relative error is more
+    than four standard errors away; small groups are counted almost exactly.
     """
     tagged = tag_fiscal_year(lines, fiscal_years)
     per_item = tagged.groupBy("fiscal_year", "territory", "item_code").agg(
@@ -265,9 +273,9 @@ def cooperative_members(customers: DataFrame) -> DataFrame:
 
 def cooperative_member_check(invoice_lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per invoice: is the cooperative member required, valid, or to be cleared?"""
-    invoices = invoice_lines.groupBy("invoice").agg(
-        F.min("customer").alias("customer"),
-        F.min(blank_as_null("cooperative_member")).alias("cooperative_member"))
+    headers = invoice_lines.select("invoice", "customer", blank_as_null("cooperative_member").alias("cooperative_member"))
+    invoices = headers.distinct().groupBy("invoice").agg(
+        F.min("customer").alias("customer"), F.min("cooperative_member").alias("cooperative_member"))
     coop = customers.select(F.col("name").alias("customer"), flag("is_cooperative").alias("is_coop"))
     members = cooperative_members(customers).withColumn("is_member", F.lit(True))
     j = (invoices.join(coop, "customer", "left")

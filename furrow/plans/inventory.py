@@ -69,7 +69,8 @@ def variety_stock_cover(spark: SparkSession, tables_dir: str, as_of=COVER_AS_OF)
     balance = inventory.stock_balance(t.stock_ledger, t.seed_batch, t.stock_item, t.seed_variety, as_of,
                                       ordered=False)
     start = as_of - dt.timedelta(days=363)
-    lines = sales.posted_sales_lines(t.invoice_line, F.col("posting_date").between(F.lit(start), F.lit(as_of)))
+    lines = sales.posted_sales_lines(t.invoice_line, F.col("posting_date").between(F.lit(start), F.lit(as_of)),
+                                    ["item_code", "qty"])
     per_item = lines.groupBy("item_code").agg(F.sum("qty").alias("qty"))
     per_variety = sales.attach_varieties(per_item, t.stock_item, t.seed_variety).select("variety", "qty")
     return inventory.variety_stock_cover(balance, per_variety)

@@ -11,6 +11,9 @@ from furrow.session import new_work_dir
 from furrow.sources.snapshots import write_snapshot
 from furrow.sources.tables import Tables
 
+# Line columns the planning rules read.
+_LINES = ["customer", "territory", "item_code", "posting_date", "qty", "amount"]
+
 
 def forecast_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recomputed expected amounts and totals per forecast."""
@@ -20,7 +23,7 @@ def forecast_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_year_actuals(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Refresh every forecast line with last year's sales; write the refreshed forecasts as a snapshot."""
     t = Tables(spark, tables_dir)
-    lines = planning.last_year_actuals(t.sales_forecast, t.seed_variety, sales.posted_sales_lines(t.invoice_line),
+    lines = planning.last_year_actuals(t.sales_forecast, t.seed_variety, sales.posted_sales_lines(t.invoice_line, columns=_LINES),
                                        t.fiscal_year)
     write_snapshot(planning.refreshed_forecasts(t.sales_forecast, lines),
                    snapshot_dir or new_work_dir(spark, "sales_forecast"))
@@ -30,7 +33,7 @@ def last_year_actuals(spark: SparkSession, tables_dir: str, snapshot_dir: str |
 def target_actuals(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Fill each target line with the variety's posted sales in the plan's year; write plans back."""
     t = Tables(spark, tables_dir)
-    lines = planning.target_actuals(t.target_plan, t.seed_variety, sales.posted_sales_lines(t.invoice_line),
+    lines = planning.target_actuals(t.target_plan, t.seed_variety, sales.posted_sales_lines(t.invoice_line, columns=_LINES),
                                     t.fiscal_year)
     write_snapshot(_plans_with_actuals(t.target_plan, lines), snapshot_dir or new_work_dir(spark, "target_plan"))
     return lines
@@ -58,14 +61,14 @@ def _plans_with_actuals(plans: DataFrame, lines: DataFrame) -> DataFrame:
 def scoped_target_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target actuals limited to the plan's customer or territory and the line's month."""
     t = Tables(spark, tables_dir)
-    return planning.scoped_target_actuals(t.target_plan, t.seed_variety, sales.posted_sales_lines(t.invoice_line),
+    return planning.scoped_target_actuals(t.target_plan, t.seed_variety, sales.posted_sales_lines(t.invoice_line, columns=_LINES),
                                           t.fiscal_year)
 
 
 def target_achievement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan totals after computing actuals, with achievement percent and band."""
     t = Tables(spark, tables_dir)
-    lines = planning.target_actuals(t.target_plan, t.seed_variety, sales.posted_sales_lines(t.invoice_line),
+    lines = planning.target_actuals(t.target_plan, t.seed_variety, sales.posted_sales_lines(t.invoice_line, columns=_LINES),
                                     t.fiscal_year)
     return planning.target_achievement(t.target_plan, lines)
 
@@ -99,7 +102,7 @@ def fiscal_month_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted forecast lines against actual sales in the forecast year."""
     t = Tables(spark, tables_dir)
-    return planning.forecast_accuracy(t.sales_forecast, t.seed_variety, sales.posted_sales_lines(t.invoice_line),
+    return planning.forecast_accuracy(t.sales_forecast, t.seed_variety, sales.posted_sales_lines(t.invoice_line, columns=_LINES),
                                       t.fiscal_year)
 
 
@@ -336,7 +339,8 @@ def demand_forecast(spark: SparkSession, tables_dir: str, forecast_year: str = "
     if bounds is None:
         raise ValueError(f"unknown fiscal year {forecast_year}")
     start = bounds[0]
-    lines = sales.posted_sales_lines(t.invoice_line, F.col("posting_date") < F.lit(start))
+    lines = sales.posted_sales_lines(t.invoice_line, F.col("posting_date") < F.lit(start),
+                                     ["customer", "item_code", "posting_date", "qty"])
     yearly = sales.customer_variety_year_qty(lines, t.stock_item, t.seed_variety, fy)
     years = fy.select(F.col("name").alias("fiscal_year"), F.year("year_start_date").alias("year"))
     hist = demand.yearly_history(yearly.join(F.broadcast(years), "fiscal_year")).checkpoint()

@@ -69,7 +69,8 @@ def recall_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     closure = P.batch_closure(edges)
     origins = t.seed_batch.select(F.col("name").alias("batch")).unionByName(
         resolved.where(F.col("out_batch").isNotNull()).select(F.col("out_batch").alias("batch"))).distinct()
-    lines = sales.posted_sales_lines(t.invoice_line, F.col("batch_no").isNotNull())
+    lines = sales.posted_sales_lines(t.invoice_line, F.col("batch_no").isNotNull(),
+                                     ["batch_no", "customer", "qty", "posting_date"])
     return P.recall_trace(lines, closure, origins)
 
 

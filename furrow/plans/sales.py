@@ -14,6 +14,8 @@ from furrow.operators import fiscal, sales
 from furrow.sources.tables import Tables
 
 COMPANY = "Quillmere Seeds"
+# Line columns the sales facts read; de-duplication runs over these only.
+LINE_FACT = ["posting_date", "company", "customer", "territory", "item_code", "qty", "amount"]
 FISCAL_YEAR = "2024-2025"
 
 
@@ -21,7 +23,7 @@ def _report_lines(t: Tables, company: str | None, fiscal_year: str | None,
                   territory: str | None = None) -> DataFrame:
     cond = sales.filter_sales(t.invoice_line, t.fiscal_year, company=company,
                               fiscal_year=fiscal_year, territory=territory)
-    return sales.posted_sales_lines(t.invoice_line, cond)
+    return sales.posted_sales_lines(t.invoice_line, cond, ["item_code", "territory", "qty", "amount"])
 
 
 def variety_performance(spark: SparkSession, tables_dir: str, company: str = COMPANY,
@@ -65,7 +67,8 @@ def top_varieties(spark: SparkSession, tables_dir: str, company: str = COMPANY,
 def variety_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted lines with their variety, crop and segment (all companies and dates)."""
     t = Tables(spark, tables_dir)
-    return sales.variety_sales_lines(sales.posted_sales_lines(t.invoice_line), t.stock_item, t.seed_variety)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT)
+    return sales.variety_sales_lines(lines, t.stock_item, t.seed_variety)
 
 
 def assign_fiscal_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,47 +85,49 @@ def previous_fiscal_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def territory_crop_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by fiscal year, territory and crop with territory and year subtotals."""
     t = Tables(spark, tables_dir)
-    return sales.territory_crop_sales_rollup(sales.posted_sales_lines(t.invoice_line), t.stock_item,
-                                             t.seed_variety, t.fiscal_year)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT)
+    return sales.territory_crop_sales_rollup(lines, t.stock_item, t.seed_variety, t.fiscal_year)
 
 
 def customer_item_year_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted sales per customer, item and fiscal year."""
     t = Tables(spark, tables_dir)
-    return sales.customer_item_year_sales(sales.posted_sales_lines(t.invoice_line), t.fiscal_year)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT)
+    return sales.customer_item_year_sales(lines, t.fiscal_year)
 
 
 def monthly_variety_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted sales per variety, territory and calendar month."""
     t = Tables(spark, tables_dir)
-    return sales.monthly_variety_sales(sales.posted_sales_lines(t.invoice_line), t.stock_item, t.seed_variety)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT)
+    return sales.monthly_variety_sales(lines, t.stock_item, t.seed_variety)
 
 
 def variety_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year sales growth per variety."""
     t = Tables(spark, tables_dir)
-    return sales.variety_yoy_growth(sales.posted_sales_lines(t.invoice_line), t.stock_item,
+    return sales.variety_yoy_growth(sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT), t.stock_item,
                                     t.seed_variety, t.fiscal_year)
 
 
 def approx_variety_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per fiscal year, territory and variety."""
     t = Tables(spark, tables_dir)
-    return sales.approx_variety_reach(sales.posted_sales_lines(t.invoice_line), t.stock_item,
+    return sales.approx_variety_reach(sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT), t.stock_item,
                                       t.seed_variety, t.fiscal_year)
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate unit-price percentiles per fiscal year and variety."""
     t = Tables(spark, tables_dir)
-    return sales.approx_price_quantiles(sales.posted_sales_lines(t.invoice_line), t.stock_item,
+    return sales.approx_price_quantiles(sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT), t.stock_item,
                                         t.seed_variety, t.fiscal_year)
 
 
 def expired_batch_sales(spark: SparkSession, tables_dir: str, policy: str = "Warning") -> DataFrame:
     """Posted sales of batches past their retest date when sold."""
     t = Tables(spark, tables_dir)
-    lines = sales.posted_sales_lines(t.invoice_line, F.col("batch_no").isNotNull())
+    lines = sales.posted_sales_lines(t.invoice_line, F.col("batch_no").isNotNull(), ["batch_no", "posting_date"])
     return sales.expired_batch_sales(lines, t.seed_batch, policy)
 
 
@@ -135,8 +140,8 @@ def cooperative_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cooperative_member_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted sales per cooperative, member and fiscal year."""
     t = Tables(spark, tables_dir)
-    return sales.cooperative_member_sales(sales.posted_sales_lines(t.invoice_line), t.farm_customer,
-                                          t.fiscal_year)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT + ["cooperative_member"])
+    return sales.cooperative_member_sales(lines, t.farm_customer, t.fiscal_year)
 
 
 # Shared SQL building blocks: posted lines (identical copies once) mapped to
