@@ -16,6 +16,8 @@ runs create, so some questions are order-dependent:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,7 +184,11 @@ def run_parents(resolved: DataFrame) -> DataFrame:
 
 
 def inherit_versions(resolved: DataFrame, batches: DataFrame, max_waves: int = 1000) -> DataFrame:
-    """(run, seq, out_batch, state): every run's version of its output batch, resolved in waves."""
+    """(run, seq, out_batch, state): every run's version of its output batch, resolved in waves.
+
+    Each wave is checkpointed once and kept; the resolved set is the union
+    of the kept waves, so no wave is recomputed or rewritten.
+    """
     spark = resolved.sparkSession
     base = batch_state(batches)
     pend = run_parents(resolved)
@@ -190,11 +196,14 @@ def inherit_versions(resolved: DataFrame, batches: DataFrame, max_waves: int = 1
             .join(base.select(F.col("batch").alias("out_batch"), F.col("state").alias("out_base")), "out_batch", "left"))
     pend = pend.withColumn("in_base", F.coalesce("in_base", _empty_state())).withColumn(
         "out_base", F.coalesce("out_base", _empty_state())).checkpoint()
-    done = spark.createDataFrame([], "run string, seq long, out_batch string, state " +
-                                 pend.schema["in_base"].dataType.simpleString()).checkpoint()
+    remaining = pend.count()
+    waves: list[DataFrame] = []
+    state_type = pend.schema["in_base"].dataType.simpleString()
     for _ in range(max_waves):
-        if pend.isEmpty():
-            return done
+        if remaining == 0:
+            break
+        done = reduce(DataFrame.unionByName, waves) if waves else spark.createDataFrame(
+            [], f"run string, seq long, out_batch string, state {state_type}")
         d_in = done.select(F.col("run").alias("in_parent"), F.col("state").alias("in_v"))
         d_out = done.select(F.col("run").alias("out_parent"), F.col("state").alias("out_v"))
         cand = pend.join(d_in, "in_parent", "left").join(d_out, "out_parent", "left")
@@ -205,11 +214,18 @@ def inherit_versions(resolved: DataFrame, batches: DataFrame, max_waves: int = 1
             F.when(F.col("in_parent").isNull(), F.col("in_base")).otherwise(F.col("in_v")),
             F.when(F.col("out_parent").isNull(), F.col("out_base")).otherwise(F.col("out_v"))).alias("state"))
         new = new.checkpoint()
-        if new.isEmpty():
+        resolved_now = new.count()
+        if resolved_now == 0:
             raise ValueError("processing runs form a cycle")
-        done = done.unionByName(new).checkpoint()
-        pend = pend.join(new.select("run"), "run", "left_anti").checkpoint()
-    raise ValueError("processing chains are deeper than max_waves")
+        waves.append(new)
+        remaining -= resolved_now
+        if remaining:
+            pend = pend.join(new.select("run"), "run", "left_anti").checkpoint()
+    else:
+        raise ValueError("processing chains are deeper than max_waves")
+    if not waves:
+        return spark.createDataFrame([], f"run string, seq long, out_batch string, state {state_type}")
+    return reduce(DataFrame.unionByName, waves)
 
 
 def final_batch_states(versions: DataFrame) -> DataFrame:
