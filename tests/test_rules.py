@@ -275,3 +275,22 @@ def test_number_within_groups_matches_window(spark):
     want = df.withColumn("rn2", F.row_number().over(Window.partitionBy("g").orderBy("o")))
     diff = got.join(want, ["g", "o"]).where(F.col("rn") != F.col("rn2")).count()
     assert diff == 0 and got.count() == df.count()
+
+
+def test_post_runs_blocks_conflicting_output_and_skips_its_writes(spark, tmp_path_factory):
+    import furrow.plans.processing as plans
+    from furrow.session import work_area
+    base = [{"name": "L", "item": "I", "is_organic": True}, {"name": "X", "item": "I", "is_chemically_treated": True},
+            {"name": "T", "item": "I", "is_chemically_treated": True}]
+    runs = [_run("R1", 1, "Priming", "L"), _run("R2", 2, "Cleaning", "X", out="L-PR"), _run("R3", 3, "Grading", "L")]
+    ledger = [{"entry_id": 1, "item_code": "I", "batch_no": "T", "warehouse": "W", "actual_qty": D("4"),
+               "company": "C", "posting_datetime": dt.datetime(2024, 1, 1), "voucher_no": "V", "voucher_type": "S",
+               "creation": dt.datetime(2024, 1, 1)}]
+    folder = f"{work_area(spark)}/post-{tmp_path_factory.mktemp('p').name}"
+    rows(spark, "seed_batch", base).write.parquet(f"{folder}/seed_batch.parquet")
+    rows(spark, "processing_run", runs).write.parquet(f"{folder}/processing_run.parquet")
+    rows(spark, "stock_ledger", ledger).write.parquet(f"{folder}/stock_ledger.parquet")
+    block = {r.run: r.status for r in plans.post_processing_runs(spark, folder, policy="Block").collect()}
+    assert block == {"R1": "posted", "R2": "blocked", "R3": "posted"}
+    warn = {r.run: r.status for r in plans.post_processing_runs(spark, folder, policy="Warning").collect()}
+    assert warn == {"R1": "posted", "R2": "warned", "R3": "posted"}
