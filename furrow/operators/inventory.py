@@ -209,3 +209,11 @@ def variety_stock_cover(balance: DataFrame, variety_lines_qty: DataFrame) -> Dat
 
 def as_date(value) -> Column:
     return F.lit(value).cast("date")
+
+
+def stock_status_summary(balance: DataFrame) -> DataFrame:
+    """Per warehouse and retest status: batches, quantity, and the organic and treated shares of it."""
+    return balance.groupBy("warehouse", "status").agg(
+        F.count_distinct("batch").alias("batches"), F.sum("qty").cast(DEC38).alias("qty"),
+        F.sum(F.when(F.col("is_organic"), F.col("qty")).otherwise(F.lit(0))).cast(DEC38).alias("organic_qty"),
+        F.sum(F.when(F.col("is_treated"), F.col("qty")).otherwise(F.lit(0))).cast(DEC38).alias("treated_qty"))

@@ -325,3 +325,26 @@ def customer_variety_year_qty(lines: DataFrame, items: DataFrame, varieties: Dat
         F.sum("qty").cast(DEC38).alias("qty"))
     return attach_varieties(per_item, items, varieties).select("customer", "variety", "fiscal_year", "qty")
 
+
+
+def variety_customer_retention(lines: DataFrame, items: DataFrame, varieties: DataFrame,
+                               fiscal_years: DataFrame) -> DataFrame:
+    """Per variety and fiscal year: buying customers, how many also bought it the year before, and new ones.
+
+    Buyers are made distinct per (item, year, customer) with a hash aggregate,
+    matched against the previous year's buyers with one equi-join, counted
+    per item and only then fanned out to varieties.
+    """
+    tagged = tag_fiscal_year(lines, fiscal_years)
+    buyers = tagged.select("item_code", "fiscal_year", "customer").distinct()
+    prev = previous_fiscal_year(fiscal_years)
+    cur = buyers.join(F.broadcast(prev), "fiscal_year", "left")
+    before = buyers.select("item_code", F.col("fiscal_year").alias("previous_year"), "customer",
+                           F.lit(True).alias("_before"))
+    j = cur.join(before, ["item_code", "previous_year", "customer"], "left")
+    per_item = j.groupBy("item_code", "fiscal_year", "previous_year").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_before").alias("retained"))
+    out = attach_varieties(per_item, items, varieties)
+    return out.select("variety", "fiscal_year", "previous_year", F.col("customers").cast("bigint"),
+                      F.col("retained").cast("bigint"),
+                      (F.col("customers") - F.col("retained")).cast("bigint").alias("new_customers"))

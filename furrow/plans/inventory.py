@@ -76,6 +76,14 @@ def variety_stock_cover(spark: SparkSession, tables_dir: str, as_of=COVER_AS_OF)
     return inventory.variety_stock_cover(balance, per_variety)
 
 
+def stock_status_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Stock per warehouse and retest status, with organic and treated quantities."""
+    t = Tables(spark, tables_dir)
+    balance = inventory.stock_balance(t.stock_ledger, t.seed_batch, t.stock_item, t.seed_variety, as_of,
+                                      ordered=False)
+    return inventory.stock_status_summary(balance)
+
+
 _LEDGER = """(SELECT l.*, b.* EXCLUDE (name), b.name AS batch
    FROM stock_ledger l JOIN seed_batch b ON b.name = l.batch_no
    WHERE NOT COALESCE(l.is_cancelled, false)
@@ -199,3 +207,11 @@ SELECT variety, CAST(stock AS DECIMAL(38,4)) AS stock, weekly_sales,
        CASE WHEN weekly_sales > 0 THEN CAST(stock AS DOUBLE) / weekly_sales END AS cover_weeks
 FROM j WHERE stock > 0 OR weekly_sales <> 0
 """
+
+STOCK_STATUS_SUMMARY_SQL = f"""
+WITH b AS ({_balance_sql(AS_OF)})
+SELECT warehouse, status, COUNT(DISTINCT batch) AS batches, CAST(SUM(qty) AS DECIMAL(38,4)) AS qty,
+       CAST(SUM(CASE WHEN is_organic THEN qty ELSE 0 END) AS DECIMAL(38,4)) AS organic_qty,
+       CAST(SUM(CASE WHEN is_treated THEN qty ELSE 0 END) AS DECIMAL(38,4)) AS treated_qty
+FROM b GROUP BY warehouse, status
+"""

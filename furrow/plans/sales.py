@@ -144,6 +144,13 @@ def cooperative_member_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.cooperative_member_sales(lines, t.farm_customer, t.fiscal_year)
 
 
+def variety_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying customers per variety and fiscal year, with those retained from the year before."""
+    t = Tables(spark, tables_dir)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["customer", "item_code", "posting_date"])
+    return sales.variety_customer_retention(lines, t.stock_item, t.seed_variety, t.fiscal_year)
+
+
 # Shared SQL building blocks: posted lines (identical copies once) mapped to
 # every variety linking an existing item.
 _POSTED = "(SELECT DISTINCT * FROM invoice_line WHERE docstatus = 1)"
@@ -309,3 +316,18 @@ SELECT s.customer, s.member, f.name AS fiscal_year, COUNT(DISTINCT s.invoice) AS
 FROM s JOIN fiscal_year f ON s.posting_date BETWEEN f.year_start_date AND f.year_end_date
 GROUP BY s.customer, s.member, f.name
 """
+
+VARIETY_CUSTOMER_RETENTION_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT x.variety, f.name AS fiscal_year, x.customer
+  FROM ({_MAPPED}) x JOIN fiscal_year f ON x.posting_date BETWEEN f.year_start_date AND f.year_end_date),
+p AS ({PREVIOUS_FISCAL_YEAR_SQL})
+SELECT b.variety, b.fiscal_year, p.previous_year, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM b b2 WHERE b2.variety = b.variety
+                                       AND b2.fiscal_year = p.previous_year AND b2.customer = b.customer)) AS retained,
+       COUNT(*) - COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM b b2 WHERE b2.variety = b.variety
+                                       AND b2.fiscal_year = p.previous_year AND b2.customer = b.customer))
+         AS new_customers
+FROM b JOIN p ON p.fiscal_year = b.fiscal_year
+GROUP BY b.variety, b.fiscal_year, p.previous_year
+"""
