@@ -50,7 +50,7 @@ def sync_items(spark: SparkSession, tables_dir: str, settings: Settings = DEFAUL
                out_dir: str | None = None) -> DataFrame:
     """Mirror varieties into stock items; write the new item and variety snapshots and any missing group."""
     t = Tables(spark, tables_dir)
-    synced = catalog.sync_items(t.seed_variety, t.seed_class, t.stock_item, settings)
+    synced = catalog.sync_items(t.seed_variety, t.seed_class, t.stock_item, settings).checkpoint()
     out = out_dir or new_work_dir(spark, "sync_items")
     items = upsert_table(t.stock_item, catalog.item_changes(synced), ["item_code"],
                          update_columns=catalog.ITEM_UPDATE_COLUMNS)

@@ -23,8 +23,8 @@ def forecast_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_year_actuals(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Refresh every forecast line with last year's sales; write the refreshed forecasts as a snapshot."""
     t = Tables(spark, tables_dir)
-    lines = planning.last_year_actuals(t.sales_forecast, t.seed_variety, sales.posted_sales_lines(t.invoice_line, columns=_LINES),
-                                       t.fiscal_year)
+    sold = sales.posted_sales_lines(t.invoice_line, columns=_LINES)
+    lines = planning.last_year_actuals(t.sales_forecast, t.seed_variety, sold, t.fiscal_year).checkpoint()
     write_snapshot(planning.refreshed_forecasts(t.sales_forecast, lines),
                    snapshot_dir or new_work_dir(spark, "sales_forecast"))
     return lines
@@ -33,8 +33,8 @@ def last_year_actuals(spark: SparkSession, tables_dir: str, snapshot_dir: str |
 def target_actuals(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Fill each target line with the variety's posted sales in the plan's year; write plans back."""
     t = Tables(spark, tables_dir)
-    lines = planning.target_actuals(t.target_plan, t.seed_variety, sales.posted_sales_lines(t.invoice_line, columns=_LINES),
-                                    t.fiscal_year)
+    sold = sales.posted_sales_lines(t.invoice_line, columns=_LINES)
+    lines = planning.target_actuals(t.target_plan, t.seed_variety, sold, t.fiscal_year).checkpoint()
     write_snapshot(_plans_with_actuals(t.target_plan, lines), snapshot_dir or new_work_dir(spark, "target_plan"))
     return lines
 
@@ -83,7 +83,7 @@ def consolidate_forecasts(spark: SparkSession, tables_dir: str, snapshot_dir: st
     """Roll each customer plan's posted forecasts into its lines; write the plans back."""
     t = Tables(spark, tables_dir)
     selection = planning.customer_plan_selection(t.target_plan, t.sales_forecast)
-    lines = planning.consolidate_forecasts(t.target_plan, t.sales_forecast, selection)
+    lines = planning.consolidate_forecasts(t.target_plan, t.sales_forecast, selection).checkpoint()
     write_snapshot(planning.consolidated_plans(t.target_plan, lines), snapshot_dir or new_work_dir(spark, "target_plan"))
     return lines
 

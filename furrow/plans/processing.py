@@ -152,8 +152,8 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
                        P.entry_name(F.col("name"), F.col("stock_entry")).alias("stock_entry"), "waste_qty",
                        "loss_percent", F.coalesce("conflicts", F.lit(0)).cast("int").alias("conflicts"),
                        status.alias("status")))
-    write_snapshot(summary, f"{out}/processing_run_status")
-    return summary
+    path = write_snapshot(summary, f"{out}/processing_run_status")
+    return spark.read.schema(summary.schema).parquet(path)
 
 
 def _rejected_runs(resolved: DataFrame, batches: DataFrame, blocked: DataFrame, max_rounds: int = 1000) -> DataFrame:
