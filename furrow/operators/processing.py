@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import blank_as_null, flag, is_blank, not_blank, operation_suffix
+from furrow.operators.documents import number_within_groups
 from furrow.operators.inventory import bin_contents
 
 DEC = "decimal(18,4)"
@@ -67,7 +68,8 @@ def allocate_output_batches(runs: DataFrame, batches: DataFrame) -> DataFrame:
     Candidates for a base are the base, then base1, base2, ... A base with r
     requests and t taken candidates needs at most r + t slots, so the slots
     are generated, taken ones removed by an anti-join, and the k-th request
-    of a base gets the k-th free slot.
+    of a base gets the k-th free slot. Both numberings are distributed, so a
+    base with very many requests is not one task.
     """
     req = active_runs(runs).where(is_blank("output_batch") & flag("auto_create_batch")).select(
         F.col("name").alias("run"), "seq",
@@ -83,9 +85,8 @@ def allocate_output_batches(runs: DataFrame, batches: DataFrame) -> DataFrame:
     slots = bases.join(t, "base", "left").select(
         "base", F.explode(F.sequence(F.lit(0).cast("long"),
                                      (F.col("r") + F.coalesce("t", F.lit(0)) - 1).cast("long"))).alias("slot"))
-    free = slots.join(taken, ["base", "slot"], "left_anti")
-    free = free.withColumn("k", F.row_number().over(Window.partitionBy("base").orderBy("slot")))
-    req = req.withColumn("k", F.row_number().over(Window.partitionBy("base").orderBy("seq")))
+    free = number_within_groups(slots.join(taken, ["base", "slot"], "left_anti"), ["base"], ["slot"], "k")
+    req = number_within_groups(req, ["base"], ["seq", "run"], "k")
     j = req.join(free, ["base", "k"])
     name = F.when(F.col("slot") == 0, F.col("base")).otherwise(F.concat(F.col("base"), F.col("slot").cast("string")))
     return j.select("run", "seq", name.alias("output_batch"))
@@ -167,19 +168,20 @@ def run_parents(resolved: DataFrame) -> DataFrame:
 
     ``out_parent`` is the previous writer of the output batch, ``in_parent``
     the latest writer of the input batch before this run (NULL: the batch
-    as stored). A run that reads and writes one batch reads the earlier version.
+    as stored). A run that reads and writes one batch reads the earlier
+    version. Writers per batch are few, so the input side is an as-of join of
+    every run against the writers of its input batch (a batch read by very
+    many runs is a skewed key that adaptive execution splits), followed by a
+    per-run ``max_by``; the output side is a window over each batch's writers.
     """
     r = resolved.where(F.col("out_batch").isNotNull()).select(
         F.col("name").alias("run"), "seq", "operation_type", F.col("input_batch").alias("in_batch"), "out_batch")
-    events = r.select(F.col("out_batch").alias("batch"), "seq", F.lit(1).alias("kind"),
-                      F.col("run").alias("writer"), F.lit(None).cast("string").alias("reader")).unionByName(
-        r.select(F.col("in_batch").alias("batch"), "seq", F.lit(0).alias("kind"),
-                 F.lit(None).cast("string").alias("writer"), F.col("run").alias("reader")))
-    w = Window.partitionBy("batch").orderBy("seq", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    ev = events.withColumn("prev_writer", F.last("writer", ignorenulls=True).over(w))
-    in_parent = ev.where(F.col("kind") == 0).select(F.col("reader").alias("run"), F.col("prev_writer").alias("in_parent"))
-    out_parent = ev.where(F.col("kind") == 1).select(F.col("writer").alias("run"),
-                                                     F.col("prev_writer").alias("out_parent"))
+    writers = r.select(F.col("out_batch").alias("w_batch"), F.col("seq").alias("w_seq"), F.col("run").alias("writer"))
+    earlier = r.select("run", "seq", "in_batch").join(
+        writers, (F.col("in_batch") == F.col("w_batch")) & (F.col("w_seq") < F.col("seq")))
+    in_parent = earlier.groupBy("run").agg(F.max_by("writer", "w_seq").alias("in_parent"))
+    w = Window.partitionBy("out_batch").orderBy("seq")
+    out_parent = r.select("run", F.lag("run").over(w).alias("out_parent"))
     return r.join(in_parent, "run", "left").join(out_parent, "run", "left")
 
 

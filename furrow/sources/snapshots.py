@@ -83,7 +83,11 @@ class SnapshotTable:
         return reader.parquet(path)
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version (it may read the current one)."""
-        v = self.versions()
-        path = f"{self.root}/v{(v[-1] + 1 if v else 1):06d}"
+        """Write ``df`` as the next version (it may read the current one).
+
+        The number follows every version folder present, complete or not, so
+        a folder left by a failed attempt is never written into again.
+        """
+        taken = [int(n[1:]) for n in list_dir(self.spark, self.root) if n.startswith("v") and n[1:].isdigit()]
+        path = f"{self.root}/v{(max(taken) + 1 if taken else 1):06d}"
         return write_snapshot(df, path, partition_by)
