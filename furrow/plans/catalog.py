@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow.operators import catalog, planning
 from furrow.session import new_work_dir
 from furrow.settings import DEFAULT_SETTINGS, Settings
+from furrow.sources.ingest import import_documents
 from furrow.sources.snapshots import upsert_table, write_snapshot
 from furrow.sources.tables import Tables
 
@@ -88,7 +89,8 @@ def shared_linked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_varieties(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate variety records, quarantine the rejected ones and write the accepted catalog."""
     t = Tables(spark, tables_dir)
-    accepted, quarantine = catalog.import_varieties(t.seed_variety, t.seed_class)
+    records = import_documents(spark, t.path("seed_variety"), "seed_variety", defaults={"lifecycle_stage": "R&D"})
+    accepted, quarantine = catalog.import_varieties(records, t.seed_class)
     out = out_dir or new_work_dir(spark, "import_varieties")
     write_snapshot(quarantine, f"{out}/quarantine")
     path = write_snapshot(accepted, f"{out}/seed_variety")

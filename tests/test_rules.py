@@ -294,3 +294,16 @@ def test_post_runs_blocks_conflicting_output_and_skips_its_writes(spark, tmp_pat
     assert block == {"R1": "posted", "R2": "blocked", "R3": "posted"}
     warn = {r.run: r.status for r in plans.post_processing_runs(spark, folder, policy="Warning").collect()}
     assert warn == {"R1": "posted", "R2": "warned", "R3": "posted"}
+
+
+def test_import_documents_applies_schema_defaults_and_code(spark, tmp_path):
+    from furrow.sources.ingest import import_documents
+    path = tmp_path / "varieties.json"
+    path.write_text('[{"variety_identifier": "01-01-004-000-X1", "variety_code": "X1", "lifecycle_stage": ""},'
+                    ' {"name": "keep", "variety_identifier": "01-01-004-000-X2", "lifecycle_stage": "Trial",'
+                    '  "unknown_field": 1}]')
+    df = import_documents(spark, str(path), "seed_variety", "json", defaults={"lifecycle_stage": "R&D"},
+                          code_field="variety_identifier")
+    got = sorted((r.name, r.lifecycle_stage) for r in df.collect())
+    assert got == [("01-01-004-000-X1", "R&D"), ("keep", "Trial")]
+    assert df.columns == SCHEMAS["seed_variety"].fieldNames()
