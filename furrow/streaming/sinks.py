@@ -1,20 +1,23 @@
 """Idempotent keyed sinks for ``foreachBatch``.
 
-Each micro-batch writes its rows to its own folder ``batch=<id>``, replacing
-whatever an earlier attempt of the same batch left there, so a batch that is
-re-run after a failure or restart writes the same data once. Readers take,
-per key, the row of the highest batch: the table always holds the latest
-value of every key. Writes cost the size of the micro-batch, not of the
-table.
+Each attempt of a micro-batch writes its rows to a fresh folder
+``batch=<id>/attempt=<uid>``; nothing is ever overwritten. A batch that is
+re-run after a failure or restart produces the same rows again, and readers
+use exactly one committed attempt per batch, so every batch counts once.
+Readers then take, per key, the row of the highest batch: the table holds the
+latest value of every key. Writes cost the size of the micro-batch, not of
+the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.session import list_dir
+from furrow.session import list_dir, path_exists
 
 
 class KeyedLogSink:
@@ -25,19 +28,29 @@ class KeyedLogSink:
         self.keys = keys
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
-            return
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
-
-    def batches(self, spark: SparkSession) -> list[str]:
-        return [n for n in list_dir(spark, self.root) if n.startswith("batch=")]
-
-    def read(self, spark: SparkSession, schema) -> DataFrame:
+        """Write one micro-batch's rows in a single pass to a new attempt folder."""
+        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+
+    def committed(self, spark: SparkSession) -> list[str]:
+        """One committed attempt folder per batch (the first in name order)."""
+        paths = []
+        for b in list_dir(spark, self.root):
+            if not b.startswith("batch="):
+                continue
+            for a in list_dir(spark, f"{self.root}/{b}"):
+                if a.startswith("attempt=") and path_exists(spark, f"{self.root}/{b}/{a}/_SUCCESS"):
+                    paths.append(f"{self.root}/{b}/{a}")
+                    break
+        return paths
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Latest row per key; empty (with ``schema``) before the first batch."""
-        if not self.batches(spark):
+        paths = self.committed(spark)
+        if not paths:
             return spark.createDataFrame([], schema)
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        rows = spark.read.schema(with_batch).parquet(self.root)
-        values = [c for c in schema.fieldNames() if c not in self.keys and c != "batch"]
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
+                                                         T.StructField("attempt", T.StringType())])
+        rows = spark.read.schema(with_batch).option("basePath", self.root).parquet(*paths)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

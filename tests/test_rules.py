@@ -307,3 +307,27 @@ def test_import_documents_applies_schema_defaults_and_code(spark, tmp_path):
     got = sorted((r.name, r.lifecycle_stage) for r in df.collect())
     assert got == [("01-01-004-000-X1", "R&D"), ("keep", "Trial")]
     assert df.columns == SCHEMAS["seed_variety"].fieldNames()
+
+
+def test_output_batch_names_match_sequential_model(spark):
+    import random
+    rnd = random.Random(11)
+    ops = ["Cleaning", "Grading", "Priming", "Pelleting", "Chemical Treatment", "Packaging", "Drying"]
+    suffix = {"Cleaning": "C", "Grading": "G", "Priming": "PR", "Pelleting": "PL", "Chemical Treatment": "T",
+              "Packaging": "PK"}
+    existing, runs = set(), []
+    for i in range(60):
+        lot, op = f"LOT-{i:03d}", rnd.choice(ops)
+        base = f"{lot}-{suffix.get(op, 'P')}"
+        existing.add(lot)
+        for tail in rnd.sample(["", "1", "2", "3", "5", "01", "0", "10", "-1", "x"], rnd.randrange(0, 5)):
+            existing.add(base + tail)
+        for _ in range(rnd.randrange(1, 6)):
+            runs.append(_run(f"R{len(runs):03d}", rnd.randrange(10 ** 6) * 1000 + len(runs), op, lot,
+                             out=rnd.choice([None, None, None, "", f"{lot}-EXPLICIT"]),
+                             auto=rnd.random() < 0.85, docstatus=rnd.choice([0, 1, 1, 2])))
+    expected = allocate(runs, existing)
+    b = rows(spark, "seed_batch", [{"name": n, "item": "I"} for n in sorted(existing)])
+    got = {r.run: r.output_batch for r in processing.allocate_output_batches(rows(spark, "processing_run", runs), b)
+           .collect()}
+    assert got == expected
