@@ -109,6 +109,18 @@ def keep_one_default(varieties: DataFrame) -> DataFrame:
                     new.alias("is_default"), (new != flag("e.is_default")).alias("changed"))
 
 
+def renamed_varieties(varieties: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Varieties with the refreshed name and default applied (rows in error keep theirs)."""
+    ok = refreshed.where(F.col("outcome") != "error").select(
+        F.col("name").alias("_n"), "new_variety_name", "new_default")
+    v = varieties.join(ok, F.col("name") == F.col("_n"), "left")
+    hit = F.col("_n").isNotNull()
+    return v.withColumn("variety_name", F.when(hit, F.col("new_variety_name")).otherwise(F.col("variety_name"))) \
+            .withColumn("default_commercial_name",
+                        F.when(hit, F.col("new_default")).otherwise(F.col("default_commercial_name"))) \
+            .select(*varieties.columns)
+
+
 def refresh_variety_names(varieties: DataFrame) -> DataFrame:
     """Varieties whose name or default would change under the default-name rule, plus errors."""
     v = apply_default_name(varieties)
@@ -149,14 +161,17 @@ def missing_item_groups(resolved: DataFrame) -> DataFrame:
 
 
 def sync_items(varieties: DataFrame, classes: DataFrame, items: DataFrame,
-               settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+               settings: Settings = DEFAULT_SETTINGS, names: DataFrame | None = None) -> DataFrame:
     """Item changes that mirror the catalog: 'update' linked items, 'insert' the rest.
 
     One row per item: item_code, variety, action, item_name, description,
     item_group, stock_uom. An item linked by several varieties follows the
-    lowest variety name. Syncing again on the result changes nothing.
+    lowest variety name. ``names`` (a ``name`` column) limits the sync to a
+    selection of varieties. Syncing again on the result changes nothing.
     """
     v = varieties.where(not_blank("variety_identifier"))
+    if names is not None:
+        v = v.join(names.select("name").distinct(), "name", "left_semi")
     v = with_description(resolve_item_group(v, classes, items, settings), classes)
     known = items.select(F.col("item_code").alias("_ic"), F.col("stock_uom").alias("_uom"))
     v = v.join(known, F.col("linked_item") == F.col("_ic"), "left")

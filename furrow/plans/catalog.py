@@ -35,9 +35,24 @@ def keep_one_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.keep_one_default(Tables(spark, tables_dir).seed_variety)
 
 
-def refresh_variety_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Varieties whose name or default changes under the rule, plus errors."""
-    return catalog.refresh_variety_names(Tables(spark, tables_dir).seed_variety)
+def refresh_variety_names(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS,
+                          out_dir: str | None = None) -> DataFrame:
+    """Varieties whose name or default changes under the rule, plus errors.
+
+    The changed varieties are written back and fed to the item sync, whose
+    item changes are written as a new stock item snapshot.
+    """
+    t = Tables(spark, tables_dir)
+    refreshed = catalog.refresh_variety_names(t.seed_variety).checkpoint()
+    out = out_dir or new_work_dir(spark, "refresh_variety_names")
+    varieties = catalog.renamed_varieties(t.seed_variety, refreshed)
+    write_snapshot(varieties, f"{out}/seed_variety")
+    changed = refreshed.where(F.col("outcome") != "error").select("name")
+    synced = catalog.sync_items(varieties, t.seed_class, t.stock_item, settings, names=changed)
+    items = upsert_table(t.stock_item, catalog.item_changes(synced), ["item_code"],
+                         update_columns=catalog.ITEM_UPDATE_COLUMNS)
+    write_snapshot(items, f"{out}/stock_item")
+    return refreshed
 
 
 def resolve_item_group(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
