@@ -59,9 +59,13 @@ def all_violations(t: Tables) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all violations as one table; return counts per check, rule and severity."""
+    """Write all violations as one table; return counts per check, rule and severity.
+
+    The table has the shared violation columns (table, name, idx, rule,
+    severity, message) and is partitioned by the check that found them.
+    """
     t = Tables(spark, tables_dir)
-    path = write_snapshot(all_violations(t), out_dir or new_work_dir(spark, "violations"))
+    path = write_snapshot(all_violations(t), out_dir or new_work_dir(spark, "violations"), partition_by=["check"])
     written = spark.read.parquet(path)
     return validation.violation_counts(written)
 
