@@ -31,11 +31,11 @@ def check_hierarchy(varieties: DataFrame, classes: DataFrame) -> DataFrame:
     return bad_seg.unionByName(bad_sub)
 
 
-def _dangling(src: DataFrame, source: str, name_col: str, value_col: str, target: DataFrame,
-              target_col: str) -> DataFrame:
-    refs = src.where(not_blank(value_col)).select(F.col(name_col).alias("name"), F.col(value_col).alias("value"))
-    tgt = target.select(F.col(target_col).alias("value"))
-    return refs.join(tgt, "value", "left_anti").select(F.lit(source).alias("source"), "name", "value")
+def _refs(df: DataFrame, name_col: str, pairs: list[tuple[str, str]]) -> DataFrame:
+    """(source, name, value) for several reference columns of one table, from a single scan."""
+    refs = F.explode(F.array(*[F.struct(F.lit(src).alias("source"), F.col(c).alias("value")) for src, c in pairs]))
+    return df.select(F.col(name_col).alias("name"), refs.alias("r")).select(
+        F.col("r.source").alias("source"), "name", F.col("r.value").alias("value"))
 
 
 def entity_targets(customers: DataFrame, invoice_lines: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -49,31 +49,47 @@ def entity_targets(customers: DataFrame, invoice_lines: DataFrame, forecasts: Da
     return reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull()).distinct()
 
 
+ENTITY = "target_plan.target_entity"
+
+
 def check_links(varieties: DataFrame, classes: DataFrame, items: DataFrame, batches: DataFrame,
                 invoice_lines: DataFrame, customers: DataFrame, forecasts: DataFrame,
                 plans: DataFrame) -> DataFrame:
-    """Dangling references: one row per distinct (source, name, value)."""
-    codes = classes.select("code")
-    flines = unnest_lines(forecasts, "forecast_items")
+    """Dangling references: one row per distinct (source, name, value).
+
+    Every table is scanned once for all of its references; the references
+    are made distinct and anti-joined in one pass against the union of all
+    targets, keyed by (source, value). The plan's entity link carries its
+    target kind in the key.
+    """
+    lines = unnest_lines(forecasts, "forecast_items")
     tlines = unnest_lines(plans, "target_items")
-    v_names = varieties.select("name")
-    checks = [
-        _dangling(varieties, "seed_variety.linked_item", "name", "linked_item", items, "item_code"),
-        _dangling(varieties, "seed_variety.seed_crop", "name", "seed_crop", codes, "code"),
-        _dangling(varieties, "seed_variety.seed_segment", "name", "seed_segment", codes, "code"),
-        _dangling(varieties, "seed_variety.seed_subsegment", "name", "seed_subsegment", codes, "code"),
-        _dangling(batches, "seed_batch.item", "name", "item", items, "item_code"),
-        _dangling(invoice_lines, "invoice_line.customer", "invoice", "customer", customers, "name"),
-        _dangling(invoice_lines, "invoice_line.item_code", "invoice", "item_code", items, "item_code"),
-        _dangling(flines, "sales_forecast.seed_variety", "parent", "seed_variety", v_names, "name"),
-        _dangling(tlines, "target_plan.seed_variety", "parent", "seed_variety", v_names, "name"),
-    ]
-    targets = entity_targets(customers, invoice_lines, forecasts)
-    ent = plans.where(not_blank("target_entity")).select(
-        "name", "target_for", F.col("target_entity").alias("value"))
-    checks.append(ent.join(targets, ["target_for", "value"], "left_anti").select(
-        F.lit("target_plan.target_entity").alias("source"), "name", "value"))
-    return reduce(DataFrame.unionByName, checks).distinct()
+    refs = reduce(DataFrame.unionByName, [
+        _refs(varieties, "name", [("seed_variety.linked_item", "linked_item"), ("seed_variety.seed_crop", "seed_crop"),
+                                  ("seed_variety.seed_segment", "seed_segment"),
+                                  ("seed_variety.seed_subsegment", "seed_subsegment")]),
+        _refs(batches, "name", [("seed_batch.item", "item")]),
+        _refs(invoice_lines, "invoice", [("invoice_line.customer", "customer"), ("invoice_line.item_code", "item_code")]),
+        _refs(lines, "parent", [("sales_forecast.seed_variety", "seed_variety")]),
+        _refs(tlines, "parent", [("target_plan.seed_variety", "seed_variety")]),
+    ]).withColumn("key", F.col("source"))
+    entity = plans.select(F.lit(ENTITY).alias("source"), "name", F.col("target_entity").alias("value"),
+                          F.concat(F.lit(ENTITY + ":"), F.coalesce("target_for", F.lit(""))).alias("key"))
+    refs = refs.unionByName(entity).where(not_blank("value")).distinct()
+    item_codes = items.select(F.col("item_code").alias("value"))
+    codes = classes.select(F.col("code").alias("value"))
+    names = varieties.select(F.col("name").alias("value"))
+    targets = reduce(DataFrame.unionByName, [
+        *[item_codes.withColumn("key", F.lit(k)) for k in
+          ("seed_variety.linked_item", "seed_batch.item", "invoice_line.item_code")],
+        *[codes.withColumn("key", F.lit(k)) for k in
+          ("seed_variety.seed_crop", "seed_variety.seed_segment", "seed_variety.seed_subsegment")],
+        customers.select(F.col("name").alias("value")).withColumn("key", F.lit("invoice_line.customer")),
+        *[names.withColumn("key", F.lit(k)) for k in ("sales_forecast.seed_variety", "target_plan.seed_variety")],
+        entity_targets(customers, invoice_lines, forecasts).select(
+            "value", F.concat(F.lit(ENTITY + ":"), F.col("target_for")).alias("key")),
+    ]).where(F.col("value").isNotNull())
+    return refs.join(targets, ["key", "value"], "left_anti").select("source", "name", "value")
 
 
 def _row(table: str, name: Column, idx: Column | None, rule: str, column: str) -> list[Column]:
