@@ -92,53 +92,61 @@ def check_links(varieties: DataFrame, classes: DataFrame, items: DataFrame, batc
     return refs.join(targets, ["key", "value"], "left_anti").select("source", "name", "value")
 
 
-def _row(table: str, name: Column, idx: Column | None, rule: str, column: str) -> list[Column]:
-    return [F.lit(table).alias("table"), name.alias("name"),
-            (idx if idx is not None else F.lit(None)).cast("int").alias("idx"),
-            F.lit(rule).alias("rule"), F.lit(column).alias("column")]
+def _failures(df: DataFrame, table: str, name: str, checks: list[tuple[str, str, Column]],
+              idx: str | None = None) -> DataFrame:
+    """(table, name, idx, rule, column) for every failing check of every row, from one scan of ``df``."""
+    fails = F.array_compact(F.array(*[
+        F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"))) for rule, column, bad in checks]))
+    idx_col = (F.col(idx) if idx else F.lit(None)).cast("int")
+    return df.select(F.col(name).alias("name"), idx_col.alias("idx"), F.explode(fails).alias("f")).select(
+        F.lit(table).alias("table"), "name", "idx", F.col("f.rule").alias("rule"), F.col("f.column").alias("column"))
 
 
-def _required(df: DataFrame, table: str, cols: list[str], idx: str | None = None, name: str = "name") -> list[DataFrame]:
-    out = []
-    for c in cols:
-        blank = F.col(c).isNull() if dict(df.dtypes)[c] != "string" else is_blank(c)
-        out.append(df.where(blank).select(*_row(table, F.col(name), F.col(idx) if idx else None, "required", c)))
-    return out
+def _required(df: DataFrame, cols: list[str]) -> list[tuple[str, str, Column]]:
+    types = dict(df.dtypes)
+    return [("required", c, F.col(c).isNull() if types[c] != "string" else is_blank(c)) for c in cols]
 
 
-def _allowed(df: DataFrame, table: str, col: str, values: list[str], blank_ok: bool = False,
-             idx: str | None = None, name: str = "name") -> DataFrame:
+def _allowed(col: str, values: list[str], blank_ok: bool = False) -> tuple[str, str, Column]:
     ok = F.coalesce(F.col(col).isin(*values), F.lit(False))
     if blank_ok:
         ok = ok | is_blank(col)
-    return df.where(~ok).select(*_row(table, F.col(name), F.col(idx) if idx else None, "allowed", col))
+    return ("allowed", col, ~ok)
+
+
+def _no_lines(col: str) -> tuple[str, str, Column]:
+    return ("no_lines", col, F.size(F.coalesce(F.col(col), F.array())) == 0)
 
 
 def check_constraints(varieties: DataFrame, forecasts: DataFrame, plans: DataFrame, runs: DataFrame) -> DataFrame:
-    """Required fields, unique identifiers, allowed values and required child lines."""
+    """Required fields, unique identifiers, allowed values and required child lines.
+
+    Each table (and each flattened child table) is scanned once; all of its
+    row checks are evaluated together and only the failures are exploded.
+    """
     names = unnest_lines(varieties, "commercial_names")
     flines = unnest_lines(forecasts, "forecast_items")
     tlines = unnest_lines(plans, "target_items")
-    parts: list[DataFrame] = []
-    parts += _required(varieties, "seed_variety", ["variety_code", "variety_name", "seed_crop", "seed_segment"])
-    parts += _required(names, "seed_variety", ["country", "commercial_name"], idx="idx", name="parent")
-    parts += _required(forecasts, "sales_forecast", ["fiscal_year", "customer"])
-    parts += _required(flines, "sales_forecast", ["seed_variety", "suggested_qty"], idx="idx", name="parent")
-    parts += _required(plans, "target_plan", ["fiscal_year", "target_entity"])
-    parts += _required(tlines, "target_plan", ["seed_variety"], idx="idx", name="parent")
-    parts += _required(runs, "processing_run", ["input_batch", "input_qty", "output_qty"])
     ident = varieties.where(not_blank("variety_identifier"))
     shared = ident.groupBy("variety_identifier").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    parts.append(ident.join(shared, "variety_identifier", "left_semi").select(
-        *_row("seed_variety", F.col("name"), None, "unique", "variety_identifier")))
-    parts.append(_allowed(varieties, "seed_variety", "lifecycle_stage", LIFECYCLE_STAGES))
-    parts.append(_allowed(plans, "target_plan", "status", PLAN_STATUSES))
-    parts.append(_allowed(plans, "target_plan", "target_for", TARGET_FOR))
-    parts.append(_allowed(tlines, "target_plan", "month", MONTHS, blank_ok=True, idx="idx", name="parent"))
-    parts.append(_allowed(runs, "processing_run", "operation_type", OPERATION_TYPES))
-    for df, table, col in [(forecasts, "sales_forecast", "forecast_items"), (plans, "target_plan", "target_items")]:
-        parts.append(df.where(F.size(F.coalesce(F.col(col), F.array())) == 0).select(
-            *_row(table, F.col("name"), None, "no_lines", col)))
+    parts = [
+        _failures(varieties, "seed_variety", "name",
+                  _required(varieties, ["variety_code", "variety_name", "seed_crop", "seed_segment"])
+                  + [_allowed("lifecycle_stage", LIFECYCLE_STAGES)]),
+        _failures(names, "seed_variety", "parent", _required(names, ["country", "commercial_name"]), idx="idx"),
+        _failures(forecasts, "sales_forecast", "name",
+                  _required(forecasts, ["fiscal_year", "customer"]) + [_no_lines("forecast_items")]),
+        _failures(flines, "sales_forecast", "parent", _required(flines, ["seed_variety", "suggested_qty"]), idx="idx"),
+        _failures(plans, "target_plan", "name",
+                  _required(plans, ["fiscal_year", "target_entity"])
+                  + [_allowed("status", PLAN_STATUSES), _allowed("target_for", TARGET_FOR), _no_lines("target_items")]),
+        _failures(tlines, "target_plan", "parent",
+                  _required(tlines, ["seed_variety"]) + [_allowed("month", MONTHS, blank_ok=True)], idx="idx"),
+        _failures(runs, "processing_run", "name",
+                  _required(runs, ["input_batch", "input_qty", "output_qty"]) + [_allowed("operation_type", OPERATION_TYPES)]),
+        _failures(ident.join(shared, "variety_identifier", "left_semi"), "seed_variety", "name",
+                  [("unique", "variety_identifier", F.lit(True))]),
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
