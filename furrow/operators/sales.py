@@ -218,27 +218,21 @@ def variety_yoy_growth(lines: DataFrame, items: DataFrame, varieties: DataFrame,
 
 
 def approx_variety_reach(lines: DataFrame, items: DataFrame, varieties: DataFrame,
-                         fiscal_years: DataFrame, rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
-    """Distinct customers per (year, territory, variety): a HyperLogLog estimate, exact for small groups.
-
-    The sketch is mergeable, so it is built per item with map-side partial
-    aggregation and never holds a group's rows. ``rsd`` 0.015 gives 2^13
-    registers (about 1.15% standard error), so for large groups a 5%
-    relative error is more than four standard errors away. For small groups
-    a single register collision is already a large relative error, so
-    groups estimated below ``exact_below`` are recounted exactly with a
-    distinct aggregation over just their lines (at most ``exact_below``
-    customers per group).
+                         fiscal_years: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct customers per (year, territory, variety), estimated with an HLL sketch.
+
+    The DataSketches HLL sketch keeps the exact list of hashed customers
+    while a group is small and switches to 2^``lg_config_k`` registers when
+    it grows (about 0.8% standard error at 14), so small groups are counted
+    essentially exactly and large ones stay well inside a 5% relative error.
+    Sketches merge, so they are built per item with map-side partial
+    aggregation and never hold a group's rows; only then are they fanned out
+    to varieties.
     """
-    keys = ["fiscal_year", "territory", "item_code"]
-    tagged = tag_fiscal_year(lines, fiscal_years).select(*keys, "customer")
-    per_item = tagged.groupBy(*keys).agg(F.approx_count_distinct("customer", rsd).alias("est"))
-    small = per_item.where(F.col("est") < exact_below).select(*keys)
-    exact = (tagged.join(small, [tagged[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-             .distinct().groupBy(*keys).agg(F.count("customer").alias("exact")))
-    both = per_item.join(exact, [per_item[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[per_item[k] for k in keys], F.coalesce(exact["exact"], per_item["est"]).alias("customers"))
-    out = attach_varieties(both, items, varieties)
+    tagged = tag_fiscal_year(lines, fiscal_years)
+    per_item = tagged.groupBy("fiscal_year", "territory", "item_code").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_config_k)).alias("customers"))
+    out = attach_varieties(per_item, items, varieties)
     return out.select("fiscal_year", "territory", "variety",
                       F.greatest(F.col("customers"), F.lit(1)).cast("bigint").alias("customers"))
 
