@@ -249,19 +249,21 @@ def batch_closure(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
     """(batch, ancestor, depth): every ancestor reaching a batch, with the fewest edges.
 
     Semi-naive breadth-first expansion: each round extends only the pairs
-    found in the previous round, with a checkpoint between rounds.
+    found in the previous round. Every round is checkpointed once and kept;
+    the known pairs are the union of the kept rounds.
     """
     e = edges.select("src", "dst").distinct().checkpoint()
-    known = e.select(F.col("dst").alias("batch"), F.col("src").alias("ancestor"), F.lit(1).alias("depth"))
-    known = known.where(F.col("batch") != F.col("ancestor")).checkpoint()
-    frontier = known
+    frontier = e.select(F.col("dst").alias("batch"), F.col("src").alias("ancestor"), F.lit(1).alias("depth")).where(
+        F.col("batch") != F.col("ancestor")).distinct().checkpoint()
+    rounds = [frontier]
     for depth in range(2, max_depth + 2):
+        known = reduce(DataFrame.unionByName, rounds)
         step = frontier.join(e, frontier["ancestor"] == e["dst"]).select(
             "batch", F.col("src").alias("ancestor")).where(F.col("batch") != F.col("ancestor")).distinct()
         step = step.join(known, ["batch", "ancestor"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
         if step.isEmpty():
             return known
-        known = known.unionByName(step).checkpoint()
+        rounds.append(step)
         frontier = step
     raise ValueError("lineage deeper than max_depth")
 
