@@ -109,7 +109,7 @@ def run_output_mixing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | None = WARNING,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, check_after_inheritance: bool = False) -> DataFrame:
     """Whole submit of the runs: loss, output item, batch naming, entries, mixing check, inheritance, deltas.
 
     The mixing check looks at each output line as the run posts it: the
@@ -117,8 +117,10 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     no flags yet) against the bins of the current ledger. Under 'Block' a
     conflicting run is blocked; a later run whose input batch only a
     blocked or rejected run would have created is rejected. Blocked and
-    rejected runs write nothing. Writes runs, batches, entries and ledger
-    deltas as snapshots; returns one status row per active run.
+    rejected runs write nothing. With ``check_after_inheritance`` the
+    check looks at the output batch as the run leaves it (the stricter
+    order). Writes runs, batches, entries and ledger deltas as snapshots;
+    returns one status row per active run.
     """
     t = Tables(spark, tables_dir)
     resolved = P.validated_runs(_resolved(t)).cache()
@@ -128,7 +130,8 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     base = P.batch_state(t.seed_batch)
     pre = pre.join(base.select(F.col("batch").alias("out_batch"), F.col("state").alias("_bs")), "out_batch", "left")
     pre_state = pre.select("run", F.coalesce("_pv", "_bs").alias("state"))
-    checked = P.output_mixing_check(resolved, pre_state, t.stock_ledger, t.seed_batch)
+    checked_state = first.select("run", "state") if check_after_inheritance else pre_state
+    checked = P.output_mixing_check(resolved, checked_state, t.stock_ledger, t.seed_batch)
     conflicts = checked.groupBy("run").agg(F.count(F.lit(1)).alias("conflicts"))
     block = policy != WARNING
     blocked = conflicts.select("run") if block else conflicts.limit(0).select("run")

@@ -331,3 +331,23 @@ def test_output_batch_names_match_sequential_model(spark):
     got = {r.run: r.output_batch for r in processing.allocate_output_batches(rows(spark, "processing_run", runs), b)
            .collect()}
     assert got == expected
+
+
+def test_posting_then_cancelling_restores_balances(spark, data_root):
+    import os
+
+    from furrow.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    runs = t.processing_run
+    resolved = processing.resolve_output_batches(runs, processing.allocate_output_batches(runs, t.seed_batch))
+    entries = processing.repack_entries(resolved)
+    deltas = processing.ledger_deltas(entries).withColumn("entry_id", -F.monotonically_increasing_id() - 1)
+    posted = t.stock_ledger.unionByName(deltas, allowMissingColumns=True)
+    cancelled_runs = entries.select(F.col("run").alias("name"), "stock_entry").distinct().join(
+        runs.drop("stock_entry"), "name").withColumn("docstatus", F.lit(2))
+    _, after = processing.cancel_processing_runs(cancelled_runs, posted)
+
+    def balances(ledger):
+        return sorted(map(tuple, inventory.bin_contents(ledger, t.seed_batch).collect()), key=str)
+
+    assert balances(after) == balances(t.stock_ledger)
