@@ -33,8 +33,11 @@ def allocate(runs: list[dict], existing: set[str]) -> dict[str, str]:
     return out
 
 
-def inherit(runs: list[dict], batches: dict[str, dict]) -> dict[str, dict]:
-    """Apply runs in seq order; returns the final state of every batch some run wrote."""
+def inherit(runs: list[dict], batches: dict[str, dict], per_run: dict | None = None) -> dict[str, dict]:
+    """Apply runs in seq order; returns the final state of every batch some run wrote.
+
+    ``per_run``, when given, receives each run's (output batch, state after the run).
+    """
     alloc = allocate(runs, set(batches))
     state = {k: dict(v) for k, v in batches.items()}
 
@@ -63,6 +66,8 @@ def inherit(runs: list[dict], batches: dict[str, dict]) -> dict[str, dict]:
         if blank(out["treatment_name"]):
             out["treatment_name"] = inp["treatment_name"]
         written.add(out_b)
+        if per_run is not None:
+            per_run[r["name"]] = (out_b, dict(out))
     return {b: state[b] for b in written}
 
 

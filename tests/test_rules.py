@@ -351,3 +351,42 @@ def test_posting_then_cancelling_restores_balances(spark, data_root):
         return sorted(map(tuple, inventory.bin_contents(ledger, t.seed_batch).collect()), key=str)
 
     assert balances(after) == balances(t.stock_ledger)
+
+
+def test_output_mixing_check_matches_replay(spark, data_root):
+    import os
+
+    import pyarrow.parquet as pq
+
+    import furrow.plans.processing as plans
+    from compare import duck
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.001")
+    runs = pq.read_table(os.path.join(folder, "processing_run.parquet")).to_pylist()
+    base = {b["name"]: b for b in pq.read_table(os.path.join(folder, "seed_batch.parquet")).to_pylist()}
+    states: dict = {}
+    inherit(runs, base, states)
+    bins = duck(folder).execute("""
+        SELECT l.item_code, l.warehouse, l.batch_no, any_value(COALESCE(b.is_organic, false)),
+               any_value(COALESCE(b.is_chemically_treated, false)),
+               any_value(COALESCE(b.is_pelleted, false) OR COALESCE(b.is_primed, false) OR COALESCE(b.is_coated, false))
+        FROM stock_ledger l JOIN seed_batch b ON b.name = l.batch_no WHERE NOT COALESCE(l.is_cancelled, false)
+        GROUP BY ALL HAVING SUM(l.actual_qty) > 0""").fetchall()
+    expected = set()
+    for r in runs:
+        if r["name"] not in states:
+            continue
+        out_b, st = states[r["name"]]
+        item = r["output_item"] or r["input_item"]
+        org, chem = st["is_organic"], st["is_chemically_treated"]
+        phys = st["is_pelleted"] or st["is_primed"] or st["is_coated"]
+        for b_item, wh, batch, r_org, r_chem, r_phys in bins:
+            if b_item != item or wh != r["warehouse"] or batch == out_b:
+                continue
+            for rule, fires in (("R1", org and r_chem), ("R2", chem and r_org), ("R3", org and r_phys),
+                                ("R4", phys and r_org)):
+                if fires:
+                    expected.add((r["name"], batch, rule))
+    got = {(x.run, x.resident_batch, x.rule) for x in plans.run_output_mixing_check(spark, folder).collect()}
+    assert got == expected and expected
