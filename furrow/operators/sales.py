@@ -238,11 +238,14 @@ def approx_variety_reach(lines: DataFrame, items: DataFrame, varieties: DataFram
 
 
 def approx_price_quantiles(lines: DataFrame, items: DataFrame, varieties: DataFrame,
-                           fiscal_years: DataFrame, accuracy: int = 10000) -> DataFrame:
+                           fiscal_years: DataFrame, accuracy: int = 1000) -> DataFrame:
     """10th, 50th and 90th percentile of unit price per (year, variety).
 
     ``percentile_approx`` keeps a bounded quantile summary per group (rank
-    error at most lines / accuracy) and always returns an observed value.
+    error at most lines / accuracy, here 0.1% - ten times inside a 1% rank
+    tolerance - with a summary ten times smaller than the default) and
+    always returns an observed value. Summaries merge, so the hot item is
+    summarised per task and combined.
     """
     priced = lines.where((F.col("qty") > 0) & (F.col("amount") >= 0)).withColumn(
         "price", F.col("amount").cast("double") / F.col("qty").cast("double"))
