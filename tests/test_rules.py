@@ -390,3 +390,27 @@ def test_output_mixing_check_matches_replay(spark, data_root):
                     expected.add((r["name"], batch, rule))
     got = {(x.run, x.resident_batch, x.rule) for x in plans.run_output_mixing_check(spark, folder).collect()}
     assert got == expected and expected
+
+
+def test_fiscal_month_window_against_calendar(spark):
+    import calendar
+
+    from furrow.functions.columns import fiscal_month_window
+    from furrow.schemas import MONTHS
+    cases = []
+    for start in (dt.date(2024, 7, 1), dt.date(2024, 1, 1), dt.date(2023, 10, 15), dt.date(2024, 2, 29)):
+        end = dt.date(start.year + 1, start.month, 1) - dt.timedelta(days=1)
+        for month in MONTHS + ["", None, "january", "Febuary"]:
+            cases.append((month, start, end))
+    df = spark.createDataFrame(cases, "month string, s date, e date")
+    f, t, whole = fiscal_month_window(F.col("month"), F.col("s"), F.col("e"))
+    got = [(r.month, r.s, r.f, r.t, r.w) for r in df.select("month", "s", f.alias("f"), t.alias("t"),
+                                                             whole.alias("w")).collect()]
+    for month, start, first, last, w in got:
+        if month in MONTHS:
+            m = MONTHS.index(month) + 1
+            end = dt.date(start.year + 1, start.month, 1) - dt.timedelta(days=1)
+            year = start.year if m >= start.month else end.year
+            assert (first, last, w) == (dt.date(year, m, 1), dt.date(year, m, calendar.monthrange(year, m)[1]), False)
+        else:
+            assert w and first == start
