@@ -141,7 +141,11 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     versions = P.inherit_versions(posted, t.seed_batch)
     states = P.final_batch_states(versions)
     out = out_dir or new_work_dir(spark, "post_processing_runs")
-    changes = states.select(F.col("batch").alias("name"), *P.STATE)
+    # A batch a run creates belongs to the run's output item; existing batches keep theirs.
+    writers = versions.groupBy("out_batch").agg(F.max_by("run", "seq").alias("run")).join(
+        resolved.select(F.col("name").alias("run"), "output_item"), "run")
+    changes = states.join(writers.select(F.col("out_batch").alias("batch"), "output_item"), "batch").select(
+        F.col("batch").alias("name"), F.col("batch").alias("batch_id"), F.col("output_item").alias("item"), *P.STATE)
     write_snapshot(upsert_table(t.seed_batch, changes, ["name"], update_columns=P.STATE), f"{out}/seed_batch")
     entries = P.repack_entries(posted)
     write_snapshot(entries, f"{out}/stock_entry_item")

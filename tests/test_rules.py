@@ -414,3 +414,22 @@ def test_fiscal_month_window_against_calendar(spark):
             assert (first, last, w) == (dt.date(year, m, 1), dt.date(year, m, calendar.monthrange(year, m)[1]), False)
         else:
             assert w and first == start
+
+
+def test_post_runs_creates_batches_for_the_output_item(spark, tmp_path_factory):
+    import furrow.plans.processing as plans
+    from furrow.session import work_area
+    folder = f"{work_area(spark)}/post-items-{tmp_path_factory.mktemp('q').name}"
+    rows(spark, "seed_batch", [{"name": "L", "item": "I", "is_organic": True}]).write.parquet(
+        f"{folder}/seed_batch.parquet")
+    run = _run("R1", 1, "Priming", "L")
+    run["output_item"] = "J"
+    rows(spark, "processing_run", [run]).write.parquet(f"{folder}/processing_run.parquet")
+    rows(spark, "stock_ledger", []).write.parquet(f"{folder}/stock_ledger.parquet")
+    out = f"{folder}/out"
+    plans.post_processing_runs(spark, folder, out_dir=out).collect()
+    batches = {r.name: r for r in spark.read.parquet(f"{out}/seed_batch").collect()}
+    assert batches["L-PR"].item == "J" and batches["L-PR"].is_primed and batches["L-PR"].is_organic
+    assert batches["L"].item == "I"
+    deltas = sorted((r.batch_no, float(r.actual_qty)) for r in spark.read.parquet(f"{out}/stock_ledger_delta").collect())
+    assert deltas == [("L", -1.0), ("L-PR", 1.0)]
