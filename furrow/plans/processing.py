@@ -160,7 +160,19 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
                        "loss_percent", F.coalesce("conflicts", F.lit(0)).cast("int").alias("conflicts"),
                        status.alias("status")))
     path = write_snapshot(summary, f"{out}/processing_run_status")
-    return spark.read.schema(summary.schema).parquet(path)
+    written = spark.read.schema(summary.schema).parquet(path)
+    # Posted runs are submitted, with their loss, output item and batch, and entry name written back.
+    done = written.where(F.col("status").isin("posted", "warned")).select(
+        F.col("run").alias("name"), F.col("waste_qty").alias("_w"), F.col("loss_percent").alias("_l"),
+        F.col("output_item").alias("_oi"), F.col("output_batch").alias("_ob"), F.col("stock_entry").alias("_se"))
+    runs = t.processing_run.join(done, "name", "left")
+    hit = F.col("_se").isNotNull()
+    for col, new in [("waste_qty", "_w"), ("loss_percent", "_l"), ("output_item", "_oi"), ("output_batch", "_ob"),
+                     ("stock_entry", "_se")]:
+        runs = runs.withColumn(col, F.when(hit, F.col(new)).otherwise(F.col(col)))
+    runs = runs.withColumn("docstatus", F.when(hit, F.lit(1)).otherwise(F.col("docstatus")))
+    write_snapshot(runs.select(*t.processing_run.columns), f"{out}/processing_run")
+    return written
 
 
 def _rejected_runs(resolved: DataFrame, batches: DataFrame, blocked: DataFrame, max_rounds: int = 1000) -> DataFrame:
