@@ -1,0 +1 @@
+"""Typed scans, raw-export loaders and snapshot writes."""
