@@ -110,14 +110,22 @@ def test_ingest_rerun_leaves_same_table(spark, tables):
     assert all(r.reason for r in quarantine)
 
 
-def test_results_do_not_depend_on_partitioning(spark, small):
+@pytest.mark.parametrize("job", [
+    sales_plans.variety_performance, planning_plans.scoped_target_actuals, planning_plans.consolidate_forecasts,
+    catalog_plans.variety_identifier,
+])
+def test_results_do_not_depend_on_partitioning(spark, small, job):
     spark.conf.set("spark.sql.shuffle.partitions", "1")
     try:
-        one = sorted(map(tuple, sales_plans.variety_performance(spark, small).collect()), key=str)
+        one = sorted(map(tuple, job(spark, small).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        many = sorted(map(tuple, job(spark, small).collect()), key=str)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    eight = sorted(map(tuple, sales_plans.variety_performance(spark, small).collect()), key=str)
-    assert one == eight
+    assert one == many
 
 
 @pytest.mark.parametrize("job", [
