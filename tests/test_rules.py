@@ -433,3 +433,20 @@ def test_post_runs_creates_batches_for_the_output_item(spark, tmp_path_factory):
     assert batches["L"].item == "I"
     deltas = sorted((r.batch_no, float(r.actual_qty)) for r in spark.read.parquet(f"{out}/stock_ledger_delta").collect())
     assert deltas == [("L", -1.0), ("L-PR", 1.0)]
+
+
+def test_cancel_runs_counts_and_cancels_their_entries(spark):
+    runs = rows(spark, "processing_run", [
+        {**_run("R1", 1, "Cleaning", "L", docstatus=2), "stock_entry": "E1"},
+        {**_run("R2", 2, "Cleaning", "L", docstatus=2), "stock_entry": ""},
+        {**_run("R3", 3, "Cleaning", "L", docstatus=1), "stock_entry": "E3"}])
+    t0 = dt.datetime(2025, 1, 1)
+    ledger = rows(spark, "stock_ledger", [
+        {"entry_id": 1, "voucher_no": "E1", "actual_qty": D("-5"), "posting_datetime": t0},
+        {"entry_id": 2, "voucher_no": "E1", "actual_qty": D("4"), "posting_datetime": t0},
+        {"entry_id": 3, "voucher_no": "E1", "actual_qty": D("9"), "is_cancelled": True, "posting_datetime": t0},
+        {"entry_id": 4, "voucher_no": "E3", "actual_qty": D("1"), "posting_datetime": t0}])
+    per_run, new_ledger = processing.cancel_processing_runs(runs, ledger)
+    assert [(r.run, r.stock_entry, r.ledger_rows) for r in per_run.collect()] == [("R1", "E1", 2)]
+    flags = {r.entry_id: r.is_cancelled for r in new_ledger.collect()}
+    assert flags == {1: True, 2: True, 3: True, 4: None}
