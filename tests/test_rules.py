@@ -450,3 +450,36 @@ def test_cancel_runs_counts_and_cancels_their_entries(spark):
     assert [(r.run, r.stock_entry, r.ledger_rows) for r in per_run.collect()] == [("R1", "E1", 2)]
     flags = {r.entry_id: r.is_cancelled for r in new_ledger.collect()}
     assert flags == {1: True, 2: True, 3: True, 4: None}
+
+
+def test_hierarchy_shared_items_and_entity_links(spark):
+    from furrow.operators import validation
+    classes = rows(spark, "seed_class", [
+        {"code": "01", "level": "Crop"}, {"code": "02", "level": "Crop"},
+        {"code": "01-004", "level": "Segment", "seed_crop": "01"},
+        {"code": "01-004-01", "level": "Subsegment", "seed_segment": "01-004"},
+        {"code": "02-007", "level": "Segment", "seed_crop": "02"}])
+    varieties = rows(spark, "seed_variety", [
+        {"name": "ok", "seed_crop": "01", "seed_segment": "01-004", "seed_subsegment": "01-004-01", "linked_item": "I1"},
+        {"name": "crossed", "seed_crop": "02", "seed_segment": "01-004", "seed_subsegment": "", "linked_item": "I1"},
+        {"name": "wrong_sub", "seed_crop": "02", "seed_segment": "02-007", "seed_subsegment": "01-004-01",
+         "linked_item": "I2"},
+        {"name": "alone", "seed_crop": "01", "seed_segment": "01-004", "linked_item": ""}])
+    got = sorted(map(tuple, validation.check_hierarchy(varieties, classes).collect()))
+    assert got == [("crossed", "segment_not_in_crop", "01-004"), ("wrong_sub", "subsegment_not_in_segment", "01-004-01")]
+    shared = [(r.item_code, list(r.varieties), r["count"]) for r in catalog.shared_linked_items(varieties).collect()]
+    assert shared == [("I1", ["crossed", "ok"], 2)]
+    customers = rows(spark, "farm_customer", [{"name": "C1", "territory": "North"}])
+    lines = rows(spark, "invoice_line", [{"invoice": "S1", "idx": 1, "company": "Acme", "customer": "C1",
+                                          "item_code": "I1"}])
+    forecasts = rows(spark, "sales_forecast", [{"name": "F1", "sales_person": "Ann", "forecast_items": []}])
+    plans = rows(spark, "target_plan", [
+        {"name": f"P{i}", "target_for": kind, "target_entity": ent, "target_items": []}
+        for i, (kind, ent) in enumerate([("Customer", "C1"), ("Customer", "North"), ("Territory", "North"),
+                                         ("Company", "Acme"), ("Sales Person", "Ann"), ("Sales Person", "Bob")])])
+    items = rows(spark, "stock_item", [{"item_code": "I1"}, {"item_code": "I2"}])
+    batches = rows(spark, "seed_batch", [{"name": "B", "item": "I9"}])
+    links = sorted(map(tuple, validation.check_links(varieties, classes, items, batches, lines, customers, forecasts,
+                                                     plans).collect()))
+    assert links == [("seed_batch.item", "B", "I9"), ("target_plan.target_entity", "P1", "North"),
+                     ("target_plan.target_entity", "P5", "Bob")]
