@@ -483,3 +483,23 @@ def test_hierarchy_shared_items_and_entity_links(spark):
                                                      plans).collect()))
     assert links == [("seed_batch.item", "B", "I9"), ("target_plan.target_entity", "P1", "North"),
                      ("target_plan.target_entity", "P5", "Bob")]
+
+
+def test_consolidation_hand_case(spark):
+    from furrow.operators import planning
+    forecasts = rows(spark, "sales_forecast", [
+        {"name": "F1", "fiscal_year": "FY25", "customer": "C1", "docstatus": 1, "forecast_items": [
+            (1, "VA", None, None, D("12"), D("10"), None, None),
+            (2, "VB", None, None, D("4"), None, None, None),
+            (3, "VC", None, None, D("2"), D("5"), None, None)]}])
+    plans = rows(spark, "target_plan", [
+        {"name": "P1", "fiscal_year": "FY25", "target_for": "Customer", "target_entity": "C1", "docstatus": 0,
+         "target_items": [(1, "VA", None, "July", D("20"), D("200"), None, None),
+                          (2, "VA", None, "February", D("20"), D("200"), None, None)]}])
+    selection = planning.customer_plan_selection(plans, forecasts)
+    got = sorted((r.idx, r.seed_variety, r.month, float(r.target_qty), float(r.target_amount))
+                 for r in planning.consolidate_forecasts(plans, forecasts, selection).collect())
+    assert got == [(1, "VA", "July", 32.0, 320.0), (2, "VA", "February", 20.0, 200.0), (3, "VB", None, 4.0, 0.0),
+                   (4, "VC", None, 2.0, 10.0)]
+    doc = planning.consolidated_plans(plans, planning.consolidate_forecasts(plans, forecasts, selection)).first()
+    assert (float(doc.total_target_qty), float(doc.total_target_amount)) == (58.0, 530.0)
