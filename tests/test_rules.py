@@ -503,3 +503,56 @@ def test_consolidation_hand_case(spark):
                    (4, "VC", None, 2.0, 10.0)]
     doc = planning.consolidated_plans(plans, planning.consolidate_forecasts(plans, forecasts, selection)).first()
     assert (float(doc.total_target_qty), float(doc.total_target_amount)) == (58.0, 530.0)
+
+
+def _planning_case(spark):
+    def line(inv, idx, cust, terr, day, status, item, qty, amount):
+        return {"invoice": inv, "idx": idx, "docstatus": status, "company": "C", "customer": cust, "territory": terr,
+                "posting_date": day, "item_code": item, "qty": D(qty), "amount": D(amount)}
+    # Made-up invoices: S4 is a draft, S6 cancelled, IX has no variety, S5 falls in the year before.
+    lines = rows(spark, "invoice_line", [
+        line("S1", 1, "C1", "North", dt.date(2025, 7, 1), 1, "IA", "10", "100"),
+        line("S1", 2, "C1", "North", dt.date(2025, 7, 1), 1, "IB", "5", "200"),
+        line("S2", 1, "C2", "South", dt.date(2026, 2, 28), 1, "IA", "30", "360"),
+        line("S2", 2, "C2", "South", dt.date(2026, 2, 28), 1, "IX", "1", "999"),
+        line("S3", 1, "C1", "North", dt.date(2026, 6, 30), 1, "IB", "-5", "-150"),
+        line("S4", 1, "C1", "North", dt.date(2025, 9, 1), 0, "IA", "99", "990"),
+        line("S5", 1, "C1", "North", dt.date(2025, 6, 30), 1, "IA", "7", "63"),
+        line("S6", 1, "C1", "North", dt.date(2025, 10, 1), 2, "IA", "50", "500")])
+    fy = spark.createDataFrame([("FY24", dt.date(2024, 7, 1), dt.date(2025, 6, 30), False),
+                                ("FY25", dt.date(2025, 7, 1), dt.date(2026, 6, 30), False)], SCHEMAS["fiscal_year"])
+    v = rows(spark, "seed_variety", [{"name": "VA", "linked_item": "IA"}, {"name": "VB", "linked_item": "IB"},
+                                      {"name": "VC"}])
+    return sales.posted_sales_lines(lines), fy, v
+
+
+def test_last_year_and_target_actuals_hand_case(spark):
+    from furrow.operators import planning
+    sold, fy, v = _planning_case(spark)
+    items = [(1, "VA", D("1"), D("1"), D("12"), D("10"), None, None), (2, "VB", D("1"), D("1"), D("4"), None, None, None),
+             (3, "VC", D("1"), D("1"), D("2"), D("5"), None, None)]
+    forecasts = rows(spark, "sales_forecast", [
+        {"name": "F1", "fiscal_year": "FY25", "customer": "C1", "docstatus": 1, "forecast_items": items},
+        {"name": "F0", "fiscal_year": "FY24", "customer": "C1", "docstatus": 1, "forecast_items": items}])
+    got = {(r.forecast, r.seed_variety): (r.outcome, float(r.last_year_qty), float(r.last_year_amount))
+           for r in planning.last_year_actuals(forecasts, v, sold, fy).collect()}
+    assert got == {("F1", "VA"): ("computed", 7.0, 63.0), ("F1", "VB"): ("computed", 0.0, 0.0),
+                   ("F1", "VC"): ("kept", 1.0, 1.0), ("F0", "VA"): ("kept", 1.0, 1.0),
+                   ("F0", "VB"): ("kept", 1.0, 1.0), ("F0", "VC"): ("kept", 1.0, 1.0)}
+    totals = {r.forecast: (float(r.total_suggested_qty), float(r.total_expected_amount))
+              for r in planning.forecast_totals(forecasts).collect()}
+    assert totals["F1"] == (18.0, 130.0)
+    plans = rows(spark, "target_plan", [
+        {"name": "P1", "fiscal_year": "FY25", "target_for": "Territory", "target_entity": "North", "docstatus": 0,
+         "target_items": [(1, "VA", None, "July", D("20"), D("200"), None, None),
+                          (2, "VA", None, "February", D("20"), D("200"), None, None)]}])
+    plain = planning.target_actuals(plans, v, sold, fy)
+    assert sorted((r.idx, float(r.actual_qty), float(r.actual_amount)) for r in plain.collect()) == [
+        (1, 40.0, 460.0), (2, 40.0, 460.0)]
+    band = planning.target_achievement(plans, plain).first()
+    assert abs(band.achievement_percent - 230.0) < 1e-9 and (band.band, band.label) == ("green", "230.0%")
+    scoped = planning.scoped_target_actuals(plans, v, sold, fy)
+    assert sorted((r.idx, float(r.actual_qty), float(r.actual_amount)) for r in scoped.collect()) == [
+        (1, 10.0, 100.0), (2, 0.0, 0.0)]
+    band = planning.target_achievement(plans, scoped).first()
+    assert abs(band.achievement_percent - 25.0) < 1e-9 and band.band == "red"
