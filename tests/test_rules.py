@@ -556,3 +556,25 @@ def test_last_year_and_target_actuals_hand_case(spark):
         (1, 10.0, 100.0), (2, 0.0, 0.0)]
     band = planning.target_achievement(plans, scoped).first()
     assert abs(band.achievement_percent - 25.0) < 1e-9 and band.band == "red"
+
+
+def test_sync_inserts_for_missing_items_and_describes(spark):
+    classes = rows(spark, "seed_class", [{"code": "01", "class_name": "Tomato", "level": "Crop"},
+                                         {"code": "01-004", "class_name": "Cherry", "level": "Segment"}])
+    items = rows(spark, "stock_item", [{"item_code": "I1", "item_name": "old", "item_group": "Tomato",
+                                        "stock_uom": "Gram"}])
+    varieties = rows(spark, "seed_variety", [
+        {"name": "01-01-004-000-A", "variety_identifier": "01-01-004-000-A", "variety_name": "Alpha",
+         "seed_crop": "01", "seed_segment": "01-004", "lifecycle_stage": "Trial", "linked_item": "I1"},
+        {"name": "01-01-004-000-B", "variety_identifier": "01-01-004-000-B", "variety_name": "Beta",
+         "seed_crop": "01", "seed_segment": "01-004", "resistances": "", "linked_item": "GONE"},
+        {"name": "new-seed-variety-1", "variety_identifier": "", "variety_name": "Draft", "linked_item": "I1"}])
+    got = {r.item_code: r for r in catalog.sync_items(varieties, classes, items).collect()}
+    assert set(got) == {"I1", "01-01-004-000-B"}
+    assert got["I1"].action == "update" and got["I1"].stock_uom == "Gram" and got["I1"].item_group == "Tomato"
+    assert got["I1"].description == "Variety: Alpha\nCrop: Tomato\nSegment: Cherry\nStage: Trial"
+    new = got["01-01-004-000-B"]
+    assert (new.action, new.item_name, new.stock_uom, new.item_group) == ("insert", "Beta", "Kg", "Tomato")
+    relinked = {r.name: r.linked_item for r in catalog.relinked_varieties(
+        varieties, catalog.sync_items(varieties, classes, items)).collect()}
+    assert relinked["01-01-004-000-B"] == "01-01-004-000-B" and relinked["01-01-004-000-A"] == "I1"
