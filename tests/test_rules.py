@@ -578,3 +578,31 @@ def test_sync_inserts_for_missing_items_and_describes(spark):
     relinked = {r.name: r.linked_item for r in catalog.relinked_varieties(
         varieties, catalog.sync_items(varieties, classes, items)).collect()}
     assert relinked["01-01-004-000-B"] == "01-01-004-000-B" and relinked["01-01-004-000-A"] == "I1"
+
+
+def test_running_and_month_end_balances(spark):
+    t = dt.datetime
+    ledger = rows(spark, "stock_ledger", [
+        {"entry_id": 1, "item_code": "I", "batch_no": "B", "warehouse": "W", "actual_qty": D("5"),
+         "posting_datetime": t(2026, 1, 10, 9)},
+        {"entry_id": 3, "item_code": "I", "batch_no": "B", "warehouse": "W", "actual_qty": D("-8"),
+         "posting_datetime": t(2026, 1, 12, 9)},
+        {"entry_id": 2, "item_code": "I", "batch_no": "B", "warehouse": "W", "actual_qty": D("4"),
+         "posting_datetime": t(2026, 1, 12, 9)},
+        {"entry_id": 4, "item_code": "I", "batch_no": "B", "warehouse": "W", "actual_qty": D("-2"),
+         "posting_datetime": t(2026, 4, 2, 9)},
+        {"entry_id": 5, "item_code": "I", "batch_no": "B", "warehouse": "W", "actual_qty": D("50"),
+         "is_cancelled": True, "posting_datetime": t(2026, 2, 1)},
+        {"entry_id": 6, "item_code": "I", "batch_no": "K", "warehouse": "W", "actual_qty": D("1"),
+         "posting_datetime": t(2026, 5, 1)},
+        {"entry_id": 7, "item_code": "I", "batch_no": "K", "warehouse": "W", "actual_qty": D("-1"),
+         "posting_datetime": t(2026, 5, 3)}])
+    neg = inventory.negative_bin_balances(ledger).collect()
+    assert [(r.batch_no, r.first_negative_at, float(r.min_balance), float(r.final_qty)) for r in neg] == [
+        ("B", t(2026, 4, 2, 9), -1.0, -1.0)]
+    batches = rows(spark, "seed_batch", [{"name": "B", "item": "I"}, {"name": "K", "item": "I"}])
+    closing = sorted((r.batch_no, r.month_end, float(r.closing_qty))
+                     for r in inventory.monthly_closing_stock(ledger, batches, "2026-06-01").collect())
+    assert closing == [("B", dt.date(2026, 1, 31), 1.0), ("B", dt.date(2026, 2, 28), 1.0),
+                       ("B", dt.date(2026, 3, 31), 1.0), ("B", dt.date(2026, 4, 30), -1.0),
+                       ("B", dt.date(2026, 5, 31), -1.0), ("B", dt.date(2026, 6, 30), -1.0)]
