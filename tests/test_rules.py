@@ -606,3 +606,18 @@ def test_running_and_month_end_balances(spark):
     assert closing == [("B", dt.date(2026, 1, 31), 1.0), ("B", dt.date(2026, 2, 28), 1.0),
                        ("B", dt.date(2026, 3, 31), 1.0), ("B", dt.date(2026, 4, 30), -1.0),
                        ("B", dt.date(2026, 5, 31), -1.0), ("B", dt.date(2026, 6, 30), -1.0)]
+
+
+def test_series_names_continue_from_highest(spark):
+    from furrow.operators import search
+    t = dt.datetime
+    docs = rows(spark, "sales_forecast", [
+        {"name": "SF-2024-00007", "docstatus": 1, "modified": t(2024, 1, 1)},
+        {"name": "SF-2024-123456", "docstatus": 2, "modified": t(2024, 1, 1)},
+        {"name": "SF-2023-00002", "docstatus": 1, "modified": t(2023, 1, 1)},
+        {"name": "draft-b", "docstatus": 0, "modified": t(2024, 3, 1)},
+        {"name": "draft-a", "docstatus": 0, "modified": t(2024, 3, 1)},
+        {"name": "draft-c", "docstatus": 0, "modified": t(2025, 1, 1)}])
+    got = {r.name: r.new_name for r in search.assign_series_names(
+        docs, "SF-", F.col("docstatus") == 0, F.col("modified")).collect()}
+    assert got == {"draft-a": "SF-2024-123457", "draft-b": "SF-2024-123458", "draft-c": "SF-2025-00001"}
