@@ -621,3 +621,21 @@ def test_series_names_continue_from_highest(spark):
     got = {r.name: r.new_name for r in search.assign_series_names(
         docs, "SF-", F.col("docstatus") == 0, F.col("modified")).collect()}
     assert got == {"draft-a": "SF-2024-123457", "draft-b": "SF-2024-123458", "draft-c": "SF-2025-00001"}
+
+
+def test_cooperative_member_findings(spark):
+    customers = rows(spark, "farm_customer", [
+        {"name": "COOP", "is_cooperative": True, "members": [("M1", "Member one", None)]},
+        {"name": "OTHER", "is_cooperative": True, "members": [("M9", "Member nine", None)]},
+        {"name": "FARM", "is_cooperative": None, "members": []}])
+    lines = rows(spark, "invoice_line", [
+        {"invoice": "A", "idx": 1, "customer": "COOP", "cooperative_member": ""},
+        {"invoice": "A", "idx": 2, "customer": "COOP", "cooperative_member": ""},
+        {"invoice": "B", "idx": 1, "customer": "COOP", "cooperative_member": "M9"},
+        {"invoice": "C", "idx": 1, "customer": "COOP", "cooperative_member": "M1"},
+        {"invoice": "D", "idx": 1, "customer": "FARM", "cooperative_member": "M1"},
+        {"invoice": "E", "idx": 1, "customer": "NOBODY", "cooperative_member": None}])
+    got = {r.invoice: (r.is_cooperative, r.finding, r.resolved_member)
+           for r in sales.cooperative_member_check(lines, customers).collect()}
+    assert got == {"A": (True, "missing_member", None), "B": (True, "foreign_member", None),
+                   "C": (True, "ok", "M1"), "D": (False, "cleared", None), "E": (False, "ok", None)}
