@@ -639,3 +639,18 @@ def test_cooperative_member_findings(spark):
            for r in sales.cooperative_member_check(lines, customers).collect()}
     assert got == {"A": (True, "missing_member", None), "B": (True, "foreign_member", None),
                    "C": (True, "ok", "M1"), "D": (False, "cleared", None), "E": (False, "ok", None)}
+
+
+def test_expired_batch_sales_flags_only_past_retest(spark):
+    b = rows(spark, "seed_batch", [{"name": "B1", "item": "I", "next_retest_date": dt.date(2025, 3, 1)},
+                                   {"name": "B2", "item": "I", "next_retest_date": None}])
+    lines = rows(spark, "invoice_line", [
+        {"invoice": "S1", "idx": 1, "docstatus": 1, "batch_no": "B1", "posting_date": dt.date(2025, 3, 11)},
+        {"invoice": "S1", "idx": 1, "docstatus": 1, "batch_no": "B1", "posting_date": dt.date(2025, 3, 11)},
+        {"invoice": "S2", "idx": 1, "docstatus": 1, "batch_no": "B1", "posting_date": dt.date(2025, 3, 1)},
+        {"invoice": "S3", "idx": 1, "docstatus": 1, "batch_no": "B2", "posting_date": dt.date(2025, 3, 11)},
+        {"invoice": "S4", "idx": 1, "docstatus": 0, "batch_no": "B1", "posting_date": dt.date(2025, 4, 1)},
+        {"invoice": "S5", "idx": 1, "docstatus": 1, "batch_no": "B9", "posting_date": dt.date(2025, 4, 1)}])
+    sold = sales.posted_sales_lines(lines, F.col("batch_no").isNotNull(), ["batch_no", "posting_date"])
+    got = [(r.invoice, r.days_overdue, r.severity) for r in sales.expired_batch_sales(sold, b, "Block").collect()]
+    assert got == [("S1", 10, "Block")]
