@@ -654,3 +654,19 @@ def test_expired_batch_sales_flags_only_past_retest(spark):
     sold = sales.posted_sales_lines(lines, F.col("batch_no").isNotNull(), ["batch_no", "posting_date"])
     got = [(r.invoice, r.days_overdue, r.severity) for r in sales.expired_batch_sales(sold, b, "Block").collect()]
     assert got == [("S1", 10, "Block")]
+
+
+def test_search_ignores_case_and_keeps_wildcards(spark):
+    from furrow.operators import search
+    v = rows(spark, "seed_variety", [{"name": "a", "variety_name": "Kalima"}, {"name": "b", "variety_code": "XKA1"},
+                                      {"name": "c", "variety_name": "Kálma"}, {"name": "d"}])
+    lower = sorted(r.name for r in search.search_master(v, "ka").collect())
+    upper = sorted(r.name for r in search.search_master(v, "KA").collect())
+    assert lower == upper == ["a", "b"]
+    b = rows(spark, "seed_batch", [{"name": f"LOT-{i:02d}", "batch_id": f"SUP_{i}", "item": "I"} for i in range(30)]
+             + [{"name": "LOT-99", "item": "J"}])
+    page = search.search_batches(b, "I", "lot-0", start=5, page_len=3).collect()
+    assert [(r.position, r.name) for r in page] == [(6, "LOT-05"), (7, "LOT-06"), (8, "LOT-07")]
+    assert search.search_batches(b, "I", "sup_2_", 0, 20).count() == 10
+    assert search.search_batches(b, "I", "sup__", 0, 20).count() == 20
+    assert search.search_batches(b, None, "lot", 0, 20).count() == 0
