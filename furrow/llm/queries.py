@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontamination, licenses, mixing, near_duplicates, quality, repeats, toxicity
+from furrow.llm import decontamination, embeddings, language_model, licenses, mixing, near_duplicates, pages, quality, repeats, toxicity
 from furrow.sources.tables import read_table
 
 
@@ -69,3 +69,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(documents).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of every embedding."""
+    return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = pages.main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a language model trained without fold 1."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold() != 1).alias("train"))
+    return language_model.score_texts(documents, train_column="train").select(
+        "doc_id", F.coalesce(fold() == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

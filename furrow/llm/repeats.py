@@ -28,7 +28,7 @@ from furrow.llm.collection_index import sorted_suffixes
 from furrow.llm.decontamination import merge_spans
 
 LENGTH = 100
-ANCHOR = 20
+ANCHOR = 36
 #: Texts are cut into slices of so many bytes, which overlap so that no window is lost.
 SLICE = 1 << 20
 #: Strings in one transform; an anchor with more different runs is spread over several.
