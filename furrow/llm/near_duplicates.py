@@ -124,16 +124,29 @@ def _elements(texts):
 
 
 def _link_group(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links that join the components of one block pair of a candidate group, found by exact comparison."""
+    """Links that join the components of one block pair of a candidate group, by exact similarity.
+
+    An inverted list from elements to documents gives what a document shares
+    with all earlier ones at once.
+    """
     rows = rows.sort_values("doc").drop_duplicates("doc")
     ids, labels = rows["doc"].to_numpy(), rows["component"].to_numpy().copy()
     sets = [np.frombuffer(x, np.uint64) for x in rows["elements"]]
     sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    code = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(code, kind="stable")]
+    counts = np.bincount(code)
+    starts = np.cumsum(counts) - counts
     found = []
     for i in range(1, len(ids)):
-        ratio = np.minimum(sizes[:i], sizes[i]) / np.maximum(sizes[:i], sizes[i])
-        for j in np.flatnonzero((labels[:i] != labels[i]) & (ratio >= threshold)):
-            if labels[j] != labels[i] and similarity(sets[i], sets[j]) >= threshold:
+        own = code[ends[i] - sizes[i]:ends[i]]
+        n = counts[own]
+        lists = np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)
+        shared = np.bincount(holders[lists], minlength=len(ids))[:i]
+        similar = shared / (sizes[:i] + sizes[i] - shared) >= threshold
+        for j in np.flatnonzero(similar & (labels[:i] != labels[i])):
+            if labels[j] != labels[i]:
                 found.append((ids[i], ids[j]))
                 labels[labels == labels[i]] = labels[j]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
