@@ -32,14 +32,15 @@ STATES = 8
 #: Frequent words with a class of their own, and classes that the others share.
 FREQUENT_WORDS = 2000
 ENDINGS = 1024
-#: Expectations are counted over pieces of so many tokens, so that many can be handled at once.
+#: Expectations are counted over pieces of so many tokens, so many pieces side by side.
 PIECE = 64
+PIECES = 1024
 #: Rounds over a fixed share of the training texts find a start; the last rounds count over all of them.
 FIRST_ROUNDS = 8
 FIRST_SHARE = 20
 FULL_ROUNDS = 2
 #: Bytes of text in a chunk, beyond a single text.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 16 << 20
 
 _TOKEN = re.compile(rb"[^\x20\x09-\x0D]+")
 _END = b"\n"  # ends every text and cannot be a word
@@ -89,7 +90,7 @@ class HiddenMarkovModel:
     def classes(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.frequent, hashes), max(len(self.frequent) - 1, 0))
         known = self.frequent[at] == hashes if len(self.frequent) else np.zeros(len(hashes), bool)
-        return np.where(known, at, len(self.frequent) + endings)
+        return np.where(known, at, len(self.frequent) + endings).astype(np.int32)
 
     def log_probability(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """log10 probability of each class sequence, by the scaled forward recursion over all of them side by side."""
@@ -166,8 +167,8 @@ def _round(chunks: DataFrame, model: HiddenMarkovModel, share: int) -> HiddenMar
                     continue
                 tokens = np.frombuffer(row["tokens"], np.int32)[np.repeat(used, sizes)]
                 pieces, lengths, first = _pieces(kinds[tokens], sizes[used])
-                for at in range(0, len(pieces), 4096):
-                    part = slice(at, at + 4096)
+                for at in range(0, len(pieces), PIECES):
+                    part = slice(at, at + PIECES)
                     found = np.concatenate([x.ravel() for x in model.expectations(pieces[part], lengths[part], first[part])])
                     total = found if total is None else total + found
         if total is not None:
