@@ -41,7 +41,7 @@ def _prediction(last: Column, prev2: Column, prev3: Column, blend: float, base:
 
 
 def yearly_history(yearly: DataFrame) -> DataFrame:
-    """(customer, variety, hist): map of fiscal-year start year to quantity (bounded by the calendar)."""
+    """(customer, variety, hist): map of the fiscal year's place in the calendar to quantity (bounded by the calendar)."""
     return yearly.groupBy("customer", "variety").agg(
         F.map_from_entries(F.collect_list(F.struct("year", F.col("qty").cast("double")))).alias("hist"))
 
@@ -57,11 +57,14 @@ def _features(hist: DataFrame, target_year: int | Column) -> DataFrame:
         F.coalesce(F.try_element_at(h, t), F.lit(0.0)).alias("actual"))
 
 
-def fit(hist: DataFrame, target_year: int, backtest_years: int = 3) -> DemandModel:
-    """Choose the candidate with the lowest total absolute error on the years before ``target_year``."""
+def fit(hist: DataFrame, target_year: int) -> DemandModel:
+    """Choose the candidate with the lowest total absolute error on all years before ``target_year`` that follow another."""
+    first = hist.agg(F.min(F.array_min(F.map_keys("hist")))).first()[0]
+    if first is None or first + 1 >= target_year:
+        return DemandModel(1.0, "mean2", 1.0)
     rows = None
-    for back in range(1, backtest_years + 1):
-        f = _features(hist, target_year - back)
+    for year in range(first + 1, target_year):
+        f = _features(hist, year)
         rows = f if rows is None else rows.unionByName(f)
     candidates = [(b, base, lv) for b in BLENDS for base in BASES for lv in LEVELS]
     l, p2, p3, a = F.col("last"), F.col("prev2"), F.col("prev3"), F.col("actual")

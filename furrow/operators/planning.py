@@ -80,9 +80,7 @@ def last_year_actuals(forecasts: DataFrame, varieties: DataFrame, sales_lines: D
                      | F.col("previous_year").isNull(), F.lit("kept"))
                .otherwise(F.lit("computed")))
     lines = lines.withColumn("outcome", outcome)
-    wanted = lines.where(F.col("outcome") == "computed").select(
-        "customer", F.col("linked_item").alias("item_code")).distinct()
-    sums = (tag_fiscal_year(sales_lines.join(wanted, ["customer", "item_code"], "left_semi"), fiscal_years)
+    sums = (tag_fiscal_year(sales_lines, fiscal_years)
             .groupBy("customer", "item_code", "fiscal_year")
             .agg(F.sum("qty").alias("s_qty"), F.sum("amount").alias("s_amount"))
             .withColumnRenamed("item_code", "linked_item").withColumnRenamed("fiscal_year", "previous_year"))
@@ -155,8 +153,8 @@ def target_actuals(plans: DataFrame, varieties: DataFrame, sales_lines: DataFram
     monthly lines gets the annual sum on each.
     """
     lines = _plan_lines(plans, varieties, fiscal_years)
-    items = lines.where(F.col("outcome") == "computed").select(F.col("linked_item").alias("item_code")).distinct()
-    sums = (tag_fiscal_year(sales_lines.join(items, "item_code", "left_semi"), fiscal_years)
+    # Summed first: the join below only keeps the items of some line.
+    sums = (tag_fiscal_year(sales_lines, fiscal_years)
             .groupBy("item_code", "fiscal_year").agg(F.sum("qty").alias("s_qty"), F.sum("amount").alias("s_amount"))
             .withColumnRenamed("item_code", "linked_item"))
     return _finish_actuals(lines.join(sums, ["linked_item", "fiscal_year"], "left"))
@@ -179,15 +177,14 @@ def scoped_target_actuals(plans: DataFrame, varieties: DataFrame, sales_lines: D
         "period", F.when(whole, F.concat(F.lit("Y:"), F.col("fiscal_year")))
         .otherwise(F.concat(F.lit("M:"), F.date_format(from_date, "yyyy-MM"))))
     wanted = lines.where(F.col("outcome") == "computed")
-    items = wanted.select(F.col("linked_item").alias("item_code")).distinct()
-    needed = sales_lines.join(items, "item_code", "left_semi")
     # Each sale feeds a fiscal-year period (once per year containing it) and its calendar month.
-    by_year = tag_fiscal_year(needed, fiscal_years).select(
+    by_year = tag_fiscal_year(sales_lines, fiscal_years).select(
         "item_code", "customer", "territory", "qty", "amount",
         F.concat(F.lit("Y:"), F.col("fiscal_year")).alias("period"))
-    by_month = needed.select("item_code", "customer", "territory", "qty", "amount",
+    by_month = sales_lines.select("item_code", "customer", "territory", "qty", "amount",
                              F.concat(F.lit("M:"), F.date_format("posting_date", "yyyy-MM")).alias("period"))
-    s = by_year.unionByName(by_month)
+    s = by_year.unionByName(by_month).groupBy("item_code", "customer", "territory", "period").agg(
+        F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
     # ... and three scopes; only the keys some line asks for are aggregated.
     s = s.select("item_code", "qty", "amount", "period", F.explode(F.array(
         F.struct(F.lit("all").alias("scope"), F.lit("").alias("entity")),
@@ -293,7 +290,7 @@ def consolidate_forecasts(plans: DataFrame, forecasts: DataFrame, selection: Dat
 
 
 def consolidated_plans(plans: DataFrame, consolidated_lines: DataFrame) -> DataFrame:
-    """Plan documents rebuilt from consolidated lines, with recomputed target totals."""
+    """Plan documents rebuilt from consolidated lines, with all their totals recomputed; other plans are unchanged."""
     old = target_lines(plans).select(F.col("parent").alias("plan"), "idx", "seed_crop", "actual_qty", "actual_amount")
     lines = consolidated_lines.join(old, ["plan", "idx"], "left").select(
         "plan", "idx", "seed_variety", "seed_crop", "month",
@@ -301,10 +298,14 @@ def consolidated_plans(plans: DataFrame, consolidated_lines: DataFrame) -> DataF
         F.col("target_amount").cast("decimal(18,4)").alias("target_amount"), "actual_qty", "actual_amount")
     nested = lines.groupBy("plan").agg(F.array_sort(F.collect_list(F.struct(*TARGET_LINE_FIELDS))).alias("_items"))
     j = plans.join(nested, plans["name"] == nested["plan"], "left")
-    items = F.coalesce("_items", "target_items")
-    out = j.withColumn("target_items", items)
-    out = out.withColumn("total_target_qty", array_sum("target_items", "target_qty", "decimal(18,4)")) \
-             .withColumn("total_target_amount", array_sum("target_items", "target_amount", "decimal(18,4)"))
+    rebuilt = F.col("_items").isNotNull()
+    out = j.withColumn("target_items", F.coalesce("_items", "target_items"))
+    for kind in ("target_qty", "target_amount", "actual_qty", "actual_amount"):
+        out = out.withColumn(f"total_{kind}", F.when(rebuilt, array_sum("target_items", kind, "decimal(18,4)"))
+                             .otherwise(F.col(f"total_{kind}")))
+    target, actual = F.col("total_target_amount").cast("double"), F.col("total_actual_amount").cast("double")
+    out = out.withColumn("achievement_percent", F.when(~rebuilt, F.col("achievement_percent"))
+                         .when(target != 0, actual / target * 100.0).otherwise(0.0))
     return out.select(*plans.columns)
 
 
@@ -337,8 +338,7 @@ def forecast_accuracy(forecasts: DataFrame, varieties: DataFrame, sales_lines: D
     lines = forecast_lines(docs, ["fiscal_year", "customer"]).withColumnRenamed("parent", "forecast")
     lines = lines.join(_variety_items(varieties), "seed_variety", "left")
     has_item = F.col("linked_item").isNotNull()
-    wanted = lines.where(has_item).select("customer", F.col("linked_item").alias("item_code")).distinct()
-    sums = (tag_fiscal_year(sales_lines.join(wanted, ["customer", "item_code"], "left_semi"), fiscal_years)
+    sums = (tag_fiscal_year(sales_lines, fiscal_years)
             .groupBy("customer", "item_code", "fiscal_year").agg(F.sum("qty").alias("s_qty"))
             .withColumnRenamed("item_code", "linked_item"))
     j = lines.join(sums, ["customer", "linked_item", "fiscal_year"], "left")

@@ -17,6 +17,7 @@ runs create, so some questions are order-dependent:
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,7 +186,7 @@ def run_parents(resolved: DataFrame) -> DataFrame:
     return r.join(in_parent, "run", "left").join(out_parent, "run", "left")
 
 
-def inherit_versions(resolved: DataFrame, batches: DataFrame, max_waves: int = 1000) -> DataFrame:
+def inherit_versions(resolved: DataFrame, batches: DataFrame) -> DataFrame:
     """(run, seq, out_batch, state): every run's version of its output batch, resolved in waves.
 
     Each wave is checkpointed once and kept; the resolved set is the union
@@ -201,9 +202,7 @@ def inherit_versions(resolved: DataFrame, batches: DataFrame, max_waves: int = 1
     remaining = pend.count()
     waves: list[DataFrame] = []
     state_type = pend.schema["in_base"].dataType.simpleString()
-    for _ in range(max_waves):
-        if remaining == 0:
-            break
+    while remaining:
         done = reduce(DataFrame.unionByName, waves) if waves else spark.createDataFrame(
             [], f"run string, seq long, out_batch string, state {state_type}")
         d_in = done.select(F.col("run").alias("in_parent"), F.col("state").alias("in_v"))
@@ -223,8 +222,6 @@ def inherit_versions(resolved: DataFrame, batches: DataFrame, max_waves: int = 1
         remaining -= resolved_now
         if remaining:
             pend = pend.join(new.select("run"), "run", "left_anti").checkpoint()
-    else:
-        raise ValueError("processing chains are deeper than max_waves")
     if not waves:
         return spark.createDataFrame([], f"run string, seq long, out_batch string, state {state_type}")
     return reduce(DataFrame.unionByName, waves)
@@ -239,13 +236,38 @@ def final_batch_states(versions: DataFrame) -> DataFrame:
                                                                      "treatment_name"]])
 
 
+def state_before(reads: DataFrame, versions: DataFrame, batches: DataFrame) -> DataFrame:
+    """(run, state): the state of each read's batch as left by the latest version before its ``seq``, else as stored.
+
+    ``reads`` has (run, seq, batch). One ordered pass over a batch's reads and
+    writes answers all of them; a run reads before it writes. A batch that
+    does not exist yet has a NULL state.
+    """
+    kind = versions.schema["state"].dataType.simpleString()
+    events = reads.select("batch", "seq", F.lit(0).alias("write"), "run", F.expr(f"cast(NULL AS {kind})").alias("state")).unionByName(
+        versions.select(F.col("out_batch").alias("batch"), "seq", F.lit(1).alias("write"), F.lit(None).cast("string").alias("run"), "state"))
+    earlier = Window.partitionBy("batch").orderBy("seq", "write").rowsBetween(Window.unboundedPreceding, -1)
+    seen = events.withColumn("state", F.last("state", ignorenulls=True).over(earlier)).where(F.col("write") == 0)
+    stored = batch_state(batches).select("batch", F.col("state").alias("stored"))
+    return seen.join(stored, "batch", "left").select("run", F.coalesce("state", "stored").alias("state"))
+
+
+def state_after(runs: DataFrame, versions: DataFrame, batches: DataFrame) -> DataFrame:
+    """(run, state): the state that each run would leave its output batch in, given the versions of posted runs."""
+    r = runs.where(F.col("out_batch").isNotNull()).select(F.col("name").alias("run"), "seq", "operation_type", "input_batch", "out_batch")
+    inp = state_before(r.select("run", "seq", F.col("input_batch").alias("batch")), versions, batches)
+    out = state_before(r.select("run", "seq", F.col("out_batch").alias("batch")), versions, batches)
+    j = r.join(inp.withColumnRenamed("state", "inp"), "run").join(out.withColumnRenamed("state", "out"), "run")
+    return j.select("run", _apply(F.col("operation_type"), F.coalesce("inp", _empty_state()), F.coalesce("out", _empty_state())).alias("state"))
+
+
 def lineage_edges(resolved: DataFrame) -> DataFrame:
     """(run, src, dst): input batch to output batch, self-loops left out."""
     return resolved.where(F.col("out_batch").isNotNull() & (F.col("input_batch") != F.col("out_batch"))).select(
         F.col("name").alias("run"), F.col("input_batch").alias("src"), F.col("out_batch").alias("dst"))
 
 
-def batch_closure(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
+def batch_closure(edges: DataFrame) -> DataFrame:
     """(batch, ancestor, depth): every ancestor reaching a batch, with the fewest edges.
 
     Semi-naive breadth-first expansion: each round extends only the pairs
@@ -256,7 +278,7 @@ def batch_closure(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
     frontier = e.select(F.col("dst").alias("batch"), F.col("src").alias("ancestor"), F.lit(1).alias("depth")).where(
         F.col("batch") != F.col("ancestor")).distinct().checkpoint()
     rounds = [frontier]
-    for depth in range(2, max_depth + 2):
+    for depth in count(2):
         known = reduce(DataFrame.unionByName, rounds)
         step = frontier.join(e, frontier["ancestor"] == e["dst"]).select(
             "batch", F.col("src").alias("ancestor")).where(F.col("batch") != F.col("ancestor")).distinct()
@@ -265,7 +287,6 @@ def batch_closure(edges: DataFrame, max_depth: int = 1000) -> DataFrame:
             return known
         rounds.append(step)
         frontier = step
-    raise ValueError("lineage deeper than max_depth")
 
 
 def batch_lineage(edges: DataFrame, closure: DataFrame) -> DataFrame:

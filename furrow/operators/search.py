@@ -50,16 +50,17 @@ def list_documents(df: DataFrame, columns: list[str], order: list, **filters) ->
 def assign_series_names(docs: DataFrame, prefix: str, new_condition, year_col) -> DataFrame:
     """Series names for new documents: prefix, year and a counter after the highest one used.
 
-    Counters are zero-padded to five digits and never cut.
+    Counters are zero-padded to five digits and never cut; one of more than 38
+    digits stops the job.
     """
-    digits = r"^" + prefix.replace("-", r"\-") + r"([0-9]+)-([0-9]{1,18})$"
+    digits = r"^" + prefix.replace("-", r"\-") + r"([0-9]+)-([0-9]+)$"
     existing = docs.where(~new_condition).select(
         F.regexp_extract("name", digits, 1).alias("year"),
         F.regexp_extract("name", digits, 2).alias("n")).where(F.col("n") != "")
-    highest = existing.groupBy("year").agg(F.max(F.col("n").cast("long")).alias("top"))
+    highest = existing.groupBy("year").agg(F.max(F.col("n").cast("decimal(38,0)")).alias("top"))
     new = docs.where(new_condition).select("name", "modified", F.year(year_col).cast("string").alias("year"))
     numbered = number_within_groups(new, ["year"], ["modified", "name"], "rn")
     j = numbered.join(highest, "year", "left")
-    counter = (F.coalesce("top", F.lit(0)) + F.col("rn")).cast("string")
+    counter = (F.coalesce("top", F.lit(0)) + F.col("rn")).cast("decimal(38,0)").cast("string")
     padded = F.when(F.length(counter) >= 5, counter).otherwise(F.lpad(counter, 5, "0"))
     return j.select("name", F.concat(F.lit(prefix), F.col("year"), F.lit("-"), padded).alias("new_name"))

@@ -46,12 +46,15 @@ def refresh_variety_names(spark: SparkSession, tables_dir: str, settings: Settin
     refreshed = catalog.refresh_variety_names(t.seed_variety).checkpoint()
     out = out_dir or new_work_dir(spark, "refresh_variety_names")
     varieties = catalog.renamed_varieties(t.seed_variety, refreshed)
-    write_snapshot(varieties, f"{out}/seed_variety")
     changed = refreshed.where(F.col("outcome") != "error").select("name")
-    synced = catalog.sync_items(varieties, t.seed_class, t.stock_item, settings, names=changed)
+    synced = catalog.sync_items(varieties, t.seed_class, t.stock_item, settings, names=changed).checkpoint()
+    write_snapshot(catalog.relinked_varieties(varieties, synced), f"{out}/seed_variety")
     items = upsert_table(t.stock_item, catalog.item_changes(synced), ["item_code"],
                          update_columns=catalog.ITEM_UPDATE_COLUMNS)
     write_snapshot(items, f"{out}/stock_item")
+    resolved = catalog.resolve_item_group(varieties.join(changed, "name", "left_semi").where(F.col("variety_identifier") != ""),
+                                          t.seed_class, t.stock_item, settings)
+    write_snapshot(catalog.missing_item_groups(resolved), f"{out}/item_group")
     return refreshed
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.operators import planning, sales
@@ -55,7 +55,10 @@ def _plans_with_actuals(plans: DataFrame, lines: DataFrame) -> DataFrame:
                    "achievement_percent").join(totals, F.col("name") == F.col("_p"))
     for c in ["total_target_qty", "total_target_amount", "total_actual_qty", "total_actual_amount"]:
         out = out.withColumn(c, F.col(c).cast("decimal(18,4)"))
-    return out.select(*plans.columns)
+    # A plan whose fiscal year is unknown fails before it is saved.
+    failed = lines.where(F.col("outcome") == "error").select(F.col("plan").alias("name")).distinct()
+    return out.select(*plans.columns).join(failed, "name", "left_anti").select(*plans.columns).unionByName(
+        plans.join(failed, "name", "left_semi").select(*plans.columns))
 
 
 def scoped_target_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,8 +345,9 @@ def demand_forecast(spark: SparkSession, tables_dir: str, forecast_year: str = "
     lines = sales.posted_sales_lines(t.invoice_line, F.col("posting_date") < F.lit(start),
                                      ["customer", "item_code", "posting_date", "qty"])
     yearly = sales.customer_variety_year_qty(lines, t.stock_item, t.seed_variety, fy)
-    years = fy.select(F.col("name").alias("fiscal_year"), F.year("year_start_date").alias("year"))
+    # The calendar is a dozen rows; places in it also tell apart two short years that start in one calendar year.
+    years = fy.select(F.col("name").alias("fiscal_year"), F.row_number().over(Window.orderBy("year_start_date")).alias("year"))
     hist = demand.yearly_history(yearly.join(F.broadcast(years), "fiscal_year")).checkpoint()
-    target = start.year
+    target = years.where(F.col("fiscal_year") == forecast_year).first()["year"]
     model = demand.fit(hist, target)
     return demand.predict(hist, model, target)

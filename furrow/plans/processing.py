@@ -124,21 +124,28 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     """
     t = Tables(spark, tables_dir)
     resolved = P.validated_runs(_resolved(t)).cache()
-    first = P.inherit_versions(resolved, t.seed_batch)
-    parents = P.run_parents(resolved)
-    pre = parents.join(first.select(F.col("run").alias("out_parent"), F.col("state").alias("_pv")), "out_parent", "left")
-    base = P.batch_state(t.seed_batch)
-    pre = pre.join(base.select(F.col("batch").alias("out_batch"), F.col("state").alias("_bs")), "out_batch", "left")
-    pre_state = pre.select("run", F.coalesce("_pv", "_bs").alias("state"))
-    checked_state = first.select("run", "state") if check_after_inheritance else pre_state
-    checked = P.output_mixing_check(resolved, checked_state, t.stock_ledger, t.seed_batch)
-    conflicts = checked.groupBy("run").agg(F.count(F.lit(1)).alias("conflicts"))
     block = policy != WARNING
-    blocked = conflicts.select("run") if block else conflicts.limit(0).select("run")
-    rejected = _rejected_runs(resolved, t.seed_batch, blocked)
-    stopped = blocked.unionByName(rejected).distinct()
-    posted = resolved.join(stopped.select(F.col("run").alias("name")), "name", "left_anti")
-    versions = P.inherit_versions(posted, t.seed_batch)
+    reads = resolved.where(F.col("out_batch").isNotNull()).select(
+        F.col("name").alias("run"), "seq", F.col("out_batch").alias("batch"))
+    # A verdict depends on earlier runs only, so each round settles at least the next run of every chain.
+    nothing = resolved.select(F.col("name").alias("run")).limit(0)
+    rejected = _rejected_runs(resolved, t.seed_batch, nothing)
+    stopped = rejected.distinct().checkpoint()
+    while True:
+        posted = resolved.join(stopped.select(F.col("run").alias("name")), "name", "left_anti")
+        versions = P.inherit_versions(posted, t.seed_batch)
+        state = (P.state_after(resolved, versions, t.seed_batch) if check_after_inheritance
+                 else P.state_before(reads, versions, t.seed_batch))
+        checked = P.output_mixing_check(resolved, state, t.stock_ledger, t.seed_batch)
+        conflicts = checked.groupBy("run").agg(F.count(F.lit(1)).alias("conflicts")).checkpoint()
+        if not block:
+            break
+        blocked = conflicts.select("run")
+        rejected = _rejected_runs(resolved, t.seed_batch, blocked)
+        now = blocked.unionByName(rejected).distinct().checkpoint()
+        if now.exceptAll(stopped).isEmpty() and stopped.exceptAll(now).isEmpty():
+            break
+        stopped = now
     states = P.final_batch_states(versions)
     out = out_dir or new_work_dir(spark, "post_processing_runs")
     # A batch a run creates belongs to the run's output item; existing batches keep theirs.
@@ -175,7 +182,7 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     return written
 
 
-def _rejected_runs(resolved: DataFrame, batches: DataFrame, blocked: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _rejected_runs(resolved: DataFrame, batches: DataFrame, blocked: DataFrame) -> DataFrame:
     """Runs whose input batch exists only as the output of a blocked or rejected earlier run."""
     known = batches.select(F.col("name").alias("input_batch"))
     producers = resolved.where(F.col("out_batch").isNotNull()).select(
@@ -184,7 +191,7 @@ def _rejected_runs(resolved: DataFrame, batches: DataFrame, blocked: DataFrame,
         F.col("name").alias("run"), "input_batch", "seq").checkpoint()
     stopped = blocked.checkpoint()
     rejected = needy.limit(0).select("run")
-    for _ in range(max_rounds):
+    while True:
         live = producers.join(stopped.select(F.col("run").alias("producer")), "producer", "left_anti")
         ok = needy.join(live, "input_batch").where(F.col("pseq") < F.col("seq")).select("run").distinct()
         now = needy.select("run").join(ok, "run", "left_anti").join(stopped, "run", "left_anti").checkpoint()
@@ -192,7 +199,6 @@ def _rejected_runs(resolved: DataFrame, batches: DataFrame, blocked: DataFrame,
             return rejected
         rejected = rejected.unionByName(now).checkpoint()
         stopped = stopped.unionByName(now).checkpoint()
-    return rejected
 
 
 PROCESSING_RUN_VALIDATION_SQL = """

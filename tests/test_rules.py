@@ -670,3 +670,56 @@ def test_search_ignores_case_and_keeps_wildcards(spark):
     assert search.search_batches(b, "I", "sup_2_", 0, 20).count() == 10
     assert search.search_batches(b, "I", "sup__", 0, 20).count() == 20
     assert search.search_batches(b, None, "lot", 0, 20).count() == 0
+
+
+def test_blocked_run_leaves_its_batch_as_it_was_for_later_runs(spark, tmp_path_factory):
+    import furrow.plans.processing as plans
+    from furrow.session import work_area
+    # B is organic and shares its bin with treated stock. R1 would make it neutral, but is blocked.
+    base = [{"name": "B", "item": "I", "is_organic": True}, {"name": "N", "item": "I"},
+            {"name": "T", "item": "I", "is_chemically_treated": True}]
+    runs = [_run("R1", 1, "Cleaning", "N", out="B"), _run("R2", 2, "Cleaning", "N", out="B")]
+    ledger = [{"entry_id": 1, "item_code": "I", "batch_no": "T", "warehouse": "W", "actual_qty": D("4"),
+               "company": "C", "posting_datetime": dt.datetime(2024, 1, 1), "voucher_no": "V", "voucher_type": "S",
+               "creation": dt.datetime(2024, 1, 1)}]
+    folder = f"{work_area(spark)}/post-{tmp_path_factory.mktemp('p').name}"
+    rows(spark, "seed_batch", base).write.parquet(f"{folder}/seed_batch.parquet")
+    rows(spark, "processing_run", runs).write.parquet(f"{folder}/processing_run.parquet")
+    rows(spark, "stock_ledger", ledger).write.parquet(f"{folder}/stock_ledger.parquet")
+    status = {r.run: r.status for r in plans.post_processing_runs(spark, folder, policy="Block").collect()}
+    assert status == {"R1": "blocked", "R2": "blocked"}
+    status = {r.run: r.status for r in plans.post_processing_runs(spark, folder, policy="Warning").collect()}
+    assert status == {"R1": "warned", "R2": "posted"}
+
+
+def test_json_lines_load_every_record(spark, tmp_path):
+    from furrow.sources.ingest import import_documents
+    path = tmp_path / "varieties.json"
+    path.write_text("".join(f'{{"name": "V{i}", "lifecycle_stage": "Trial"}}\n' for i in range(5)))
+    assert import_documents(spark, str(path), "seed_variety", "json").count() == 5
+
+
+def test_csv_leaves_lists_null(spark, tmp_path):
+    from furrow.sources.ingest import import_documents
+    path = tmp_path / "varieties.csv"
+    flat = [f.name for f in SCHEMAS["seed_variety"] if f.name != "commercial_names"]
+    path.write_text(",".join(flat) + "\n" + ",".join(["V1"] + [""] * (len(flat) - 1)) + "\n")
+    row = import_documents(spark, str(path), "seed_variety", "csv").first()
+    assert (row.name, row.commercial_names) == ("V1", None)
+
+
+def test_consolidation_recomputes_totals_of_chosen_plans_only(spark):
+    from furrow.operators import planning
+    plans = rows(spark, "target_plan", [
+        {"name": "P1", "total_actual_qty": D("0"), "achievement_percent": 0.0, "target_items": [
+            (1, "VA", None, None, D("1"), D("190"), D("5"), D("50"))]},
+        {"name": "P2", "total_target_qty": D("7"), "total_target_amount": D("8"), "target_items": [
+            (1, "VA", None, None, D("10"), D("100"), None, None)]}])
+    forecasts = rows(spark, "sales_forecast", [{"name": "F", "forecast_items": [
+        (1, "VA", None, None, D("1"), D("10"), None, None)]}])
+    selection = spark.createDataFrame([("P1", "F", "F")], "plan string, forecast string, seq string")
+    docs = {r.name: r for r in planning.consolidated_plans(
+        plans, planning.consolidate_forecasts(plans, forecasts, selection)).collect()}
+    totals = [docs["P1"][f"total_{k}"] for k in ("target_qty", "target_amount", "actual_qty", "actual_amount")]
+    assert [float(t) for t in totals] == [2.0, 200.0, 5.0, 50.0] and docs["P1"].achievement_percent == 25.0
+    assert (docs["P2"].total_target_qty, docs["P2"].total_target_amount) == (D("7"), D("8"))
