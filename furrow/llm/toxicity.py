@@ -29,10 +29,10 @@ from furrow.llm.words import words_of
 STEMS = (4, 5, 6)
 MAX_TERMS = 4000
 #: A term needs this chi-squared value, and so many toxic examples, to be used.
-MIN_CHI_SQUARED = 20.0
+MIN_CHI_SQUARED = 30.0
 MIN_TOXIC_EXAMPLES = 5
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 1024
 #: Weight of the base rate in a vote, in examples.
 PRIOR_VOTES = 0.5
 
@@ -113,23 +113,23 @@ class ExampleIndex:
         if not query:
             return []
         bound = sum(w * self.block_max[t] for t, w in query)
-        best: list[tuple[float, int]] = []
-        floor = 0.0
+        entries, cosines, floor = np.zeros(0, np.int64), np.zeros(0), 1e-9
         for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or bound[block] < floor - 1e-9:
+            if bound[block] < floor - 1e-9:
                 break
             scores = np.zeros(BLOCK)
             for t, w in query:
                 a, b = self.starts[t][block:block + 2]
                 scores[self.ids[t][a:b] - block * BLOCK] += w * self.weights[t][a:b]
-            best += [(-scores[i], int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores > max(floor - 1e-9, 0))]
-            best.sort()
-            held = np.cumsum(self.votes[[i for _, i in best]])
-            cut = int(np.searchsorted(held, neighbours))
-            if cut < len(best):
-                floor = -best[cut][0]
-                best = best[:cut + 1]
-        return [(i, -s) for s, i in best]
+            found = np.flatnonzero(scores >= floor - 1e-12)
+            entries, cosines = np.append(entries, found + block * BLOCK), np.append(cosines, scores[found])
+            order = np.lexsort((entries, -cosines))
+            cut = int(np.searchsorted(np.cumsum(self.votes[entries[order]]), neighbours))
+            if cut < len(order):
+                order = order[:cut + 1]
+                floor = cosines[order[-1]]
+            entries, cosines = entries[order], cosines[order]
+        return list(zip(entries.tolist(), cosines.tolist(), strict=True))
 
 
 def unit(counts: dict[int, int], idf: np.ndarray) -> dict[int, float]:
