@@ -67,20 +67,17 @@ pairs AS (
 SELECT document, idx, item_code, warehouse, incoming_batch, resident_batch, rule FROM ({_RULES})
 """
 
-_RULE_TEXT_SQL = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mixing.RULE_TEXT.items())
-
 MIXING_VERDICT_SQL = f"""
 WITH c AS ({MIXING_CONFLICTS_SQL}),
 p AS (
   SELECT document, idx, resident_batch,
-         'Stock Mixing Conflict in ' || any_value(warehouse) || chr(10) || chr(10)
-         || string_agg('• Batch ' || incoming_batch || ': ' || CASE rule {_RULE_TEXT_SQL} END, chr(10) ORDER BY rule)
-         || chr(10) || 'Existing batch in bin: ' || resident_batch AS msg
+         any_value(warehouse) || ': ' || any_value(incoming_batch) || ' may not join ' || resident_batch
+         || ' (' || string_agg(rule, ', ' ORDER BY rule) || ')' AS msg
   FROM c GROUP BY document, idx, resident_batch),
 d AS (SELECT DISTINCT document FROM ({_INCOMING}) x),
 agg AS (
   SELECT document, COUNT(*) AS pairs, MIN((idx, resident_batch)) AS first,
-         string_agg(msg, chr(10) || chr(10) ORDER BY idx, resident_batch) AS message
+         string_agg(msg, chr(10) ORDER BY idx, resident_batch) AS message
   FROM p GROUP BY document)
 SELECT d.document, CASE WHEN agg.pairs IS NULL THEN 'pass' ELSE 'warn' END AS verdict,
        CAST(COALESCE(agg.pairs, 0) AS INTEGER) AS pairs, agg.first[1] AS first_line, agg.first[2] AS first_resident,
