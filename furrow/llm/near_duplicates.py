@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SIZE = 5
-#: Candidate groups are compared in blocks of so many documents; larger groups are split into pairs of blocks.
+#: Candidate groups are compared in blocks of so many documents.
 GROUP_BLOCK = 1000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -124,12 +124,12 @@ def _elements(texts):
 
 
 def _link_group(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links that join the components of one block pair of a candidate group, by exact similarity.
+    """Links that join the components of a candidate group, between its outside documents and one block of all of them.
 
-    An inverted list from elements to documents gives what a document shares
-    with all earlier ones at once.
+    An inverted list from elements to documents gives what an outside document
+    shares with all others at once.
     """
-    rows = rows.sort_values("doc").drop_duplicates("doc")
+    rows = rows.sort_values(["doc", "outside"], ascending=[True, False]).drop_duplicates(["doc", "elements"])
     ids, labels = rows["doc"].to_numpy(), rows["component"].to_numpy().copy()
     sets = [np.frombuffer(x, np.uint64) for x in rows["elements"]]
     sizes = np.array([len(s) for s in sets])
@@ -139,13 +139,13 @@ def _link_group(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     counts = np.bincount(code)
     starts = np.cumsum(counts) - counts
     found = []
-    for i in range(1, len(ids)):
+    for i in np.flatnonzero(rows["outside"]):
         own = code[ends[i] - sizes[i]:ends[i]]
         n = counts[own]
         lists = np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)
-        shared = np.bincount(holders[lists], minlength=len(ids))[:i]
-        similar = shared / (sizes[:i] + sizes[i] - shared) >= threshold
-        for j in np.flatnonzero(similar & (labels[:i] != labels[i])):
+        shared = np.bincount(holders[lists], minlength=len(ids))
+        similar = shared / (sizes + sizes[i] - shared) >= threshold
+        for j in np.flatnonzero(similar & (labels != labels[i])):
             if labels[j] != labels[i]:
                 found.append((ids[i], ids[j]))
                 labels[labels == labels[i]] = labels[j]
@@ -164,8 +164,9 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     several texts belongs to the groups of all of them.
 
     Equal texts are one node from the start. Each band's candidates are first
-    compared with the smallest of them; only candidates that this leaves in
-    different components are compared with each other.
+    compared with the smallest of them. Where this leaves a group in several
+    components, the documents outside its largest component are compared with
+    all of the group.
     """
     spark = documents.sparkSession
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -195,14 +196,18 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     # Groups of candidates that still lie in several components.
     labelled = candidates.join(components, candidates["doc"] == components["node"], "left").select(
         "band", "key", "doc", F.coalesce("component", "doc").alias("component"))
-    mixed = labelled.groupBy("band", "key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
-    blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    spread = (labelled.join(mixed.select("band", "key", blocks.alias("blocks")), ["band", "key"])
-              .withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("band", "key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc", "component"))
+    held = labelled.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    mixed = held.groupBy("band", "key").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where(F.col("n") > F.col("main.n"))
+    blocks = lambda n: F.ceil(n / GROUP_BLOCK).cast("int")
+    block = lambda n: F.pmod(F.xxhash64("doc"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    members = labelled.join(mixed.select("band", "key", F.col("main.component").alias("main"), blocks(F.col("n") - F.col("main.n")).alias("xs"),
+                                         blocks(F.col("n")).alias("ys")), ["band", "key"])
+    outside = members.where(F.col("component") != F.col("main")).select(
+        "band", "key", block(F.col("xs")).alias("x"), every(F.col("ys")).alias("y"), "doc", "component", F.lit(True).alias("outside"))
+    spread = outside.unionByName(members.select(
+        "band", "key", every(F.col("xs")).alias("x"), block(F.col("ys")).alias("y"), "doc", "component", F.lit(False).alias("outside")))
     more = spread.join(texts, "doc").groupBy("band", "key", "x", "y").applyInPandas(
         lambda rows: _link_group(rows, threshold), "a bigint, b bigint")
     # Rows that share an id join the texts they hold.
