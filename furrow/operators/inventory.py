@@ -80,10 +80,10 @@ def stock_balance(ledger: DataFrame, batches: DataFrame, items: DataFrame, varie
     """
     rows = filter_stock(uncancelled(ledger).where(F.col("batch_no").isNotNull()),
                         company=company, warehouse=warehouse)
-    rows = rows.join(items.select("item_code"), "item_code", "left_semi")
     bins = (rows.groupBy("batch_no", "warehouse", "item_code")
             .agg(F.sum("actual_qty").cast(DEC38).alias("qty"))
-            .where(F.col("qty") > 0))
+            .where(F.col("qty") > 0)
+            .join(items.select("item_code"), "item_code", "left_semi"))
     b = filter_batches(batches, organic_only=organic_only, untreated_only=untreated_only,
                        retest_due=retest_due, as_of=as_of)
     b = b.select(F.col("name").alias("batch_no"), "germination_percent", "purity_percent",
@@ -143,11 +143,11 @@ def monthly_closing_stock(ledger: DataFrame, batches: DataFrame, through_month:
     each month's closing carries forward until the bin's next active month.
     """
     last = F.lit(through_month).cast("date")
-    rows = uncancelled(ledger).join(batches.select(F.col("name").alias("batch_no")), "batch_no", "left_semi")
-    monthly = (rows.withColumn("month", F.trunc(F.to_date("posting_datetime"), "month"))
+    monthly = (uncancelled(ledger).withColumn("month", F.trunc(F.to_date("posting_datetime"), "month"))
                .where(F.col("month") <= last)
                .groupBy("batch_no", "warehouse", "month")
-               .agg(F.sum("actual_qty").alias("net")))
+               .agg(F.sum("actual_qty").alias("net"))
+               .join(batches.select(F.col("name").alias("batch_no")), "batch_no", "left_semi"))
     w = Window.partitionBy("batch_no", "warehouse").orderBy("month")
     running = monthly.select(
         "batch_no", "warehouse", "month",

@@ -14,7 +14,7 @@ from furrow.operators import fiscal, sales
 from furrow.sources.tables import Tables
 
 COMPANY = "Quillmere Seeds"
-# Line columns the sales facts read; de-duplication runs over these only.
+# Columns of the line-level report; the other jobs name their own, as de-duplication runs over what is passed.
 LINE_FACT = ["posting_date", "company", "customer", "territory", "item_code", "qty", "amount"]
 FISCAL_YEAR = "2024-2025"
 
@@ -85,43 +85,43 @@ def previous_fiscal_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def territory_crop_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by fiscal year, territory and crop with territory and year subtotals."""
     t = Tables(spark, tables_dir)
-    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["posting_date", "territory", "item_code", "qty", "amount"])
     return sales.territory_crop_sales_rollup(lines, t.stock_item, t.seed_variety, t.fiscal_year)
 
 
 def customer_item_year_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted sales per customer, item and fiscal year."""
     t = Tables(spark, tables_dir)
-    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["posting_date", "customer", "item_code", "qty", "amount"])
     return sales.customer_item_year_sales(lines, t.fiscal_year)
 
 
 def monthly_variety_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted sales per variety, territory and calendar month."""
     t = Tables(spark, tables_dir)
-    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["posting_date", "customer", "territory", "item_code", "qty", "amount"])
     return sales.monthly_variety_sales(lines, t.stock_item, t.seed_variety)
 
 
 def variety_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year sales growth per variety."""
     t = Tables(spark, tables_dir)
-    return sales.variety_yoy_growth(sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT), t.stock_item,
-                                    t.seed_variety, t.fiscal_year)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["posting_date", "item_code", "amount"])
+    return sales.variety_yoy_growth(lines, t.stock_item, t.seed_variety, t.fiscal_year)
 
 
 def approx_variety_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per fiscal year, territory and variety."""
     t = Tables(spark, tables_dir)
-    return sales.approx_variety_reach(sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT), t.stock_item,
-                                      t.seed_variety, t.fiscal_year)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["posting_date", "customer", "territory", "item_code"])
+    return sales.approx_variety_reach(lines, t.stock_item, t.seed_variety, t.fiscal_year)
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate unit-price percentiles per fiscal year and variety."""
     t = Tables(spark, tables_dir)
-    return sales.approx_price_quantiles(sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT), t.stock_item,
-                                        t.seed_variety, t.fiscal_year)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["posting_date", "item_code", "qty", "amount"])
+    return sales.approx_price_quantiles(lines, t.stock_item, t.seed_variety, t.fiscal_year)
 
 
 def expired_batch_sales(spark: SparkSession, tables_dir: str, policy: str = "Warning") -> DataFrame:
@@ -140,7 +140,7 @@ def cooperative_member_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cooperative_member_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted sales per cooperative, member and fiscal year."""
     t = Tables(spark, tables_dir)
-    lines = sales.posted_sales_lines(t.invoice_line, columns=LINE_FACT + ["cooperative_member"])
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["posting_date", "customer", "cooperative_member", "qty", "amount"])
     return sales.cooperative_member_sales(lines, t.farm_customer, t.fiscal_year)
 
 
