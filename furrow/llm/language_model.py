@@ -72,7 +72,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches, rows=1):
         for row in batch.to_pylist():
             hashes = np.frombuffer(row["hashes"], np.int64)
             yield pa.RecordBatch.from_arrays([
@@ -158,7 +158,7 @@ def _round(chunks: DataFrame, model: HiddenMarkovModel, share: int) -> HiddenMar
 
     def count(batches):
         model, total = held.value, None
-        for batch in batches:
+        for batch in bounded(batches, rows=1):
             for row in batch.to_pylist():
                 kinds = model.classes(np.frombuffer(row["hashes"], np.int64), np.frombuffer(row["endings"], np.int32))
                 sizes = np.array(row["sizes"], np.int64)
