@@ -17,6 +17,13 @@ from furrow.operators.documents import number_within_groups
 # Declared search fields of the variety master.
 VARIETY_SEARCH_FIELDS = ["name", "variety_name", "variety_code", "variety_identifier", "seed_crop",
                          "seed_segment", "default_commercial_name"]
+# Those of the class masters, by level, and of a cooperative's members.
+CLASS_SEARCH_FIELDS = {
+    "Crop": ["class_name", "code", "scientific_name"],
+    "Segment": ["class_name", "code", "seed_crop"],
+    "Subsegment": ["class_name", "code", "seed_segment", "seed_crop"],
+}
+MEMBER_SEARCH_FIELDS = ["member_name", "member_code", "customer"]
 
 
 def search_master(df: DataFrame, text: str, fields: list[str] = VARIETY_SEARCH_FIELDS) -> DataFrame:
@@ -26,6 +33,18 @@ def search_master(df: DataFrame, text: str, fields: list[str] = VARIETY_SEARCH_F
     return df.where(cond)
 
 
+def search_all_masters(classes: DataFrame, varieties: DataFrame, customers: DataFrame, text: str) -> DataFrame:
+    """Distinct (master, name, title) of every crop, segment, subsegment, variety and member that holds ``text``."""
+    members = customers.select(F.col("name").alias("customer"), F.explode("members").alias("m")).select("customer", "m.*")
+    masters = [(level.lower(), classes.where(F.col("level") == level), fields, "code", "class_name")
+               for level, fields in CLASS_SEARCH_FIELDS.items()]
+    masters += [("variety", varieties, VARIETY_SEARCH_FIELDS, "name", "variety_name"),
+                ("member", members, MEMBER_SEARCH_FIELDS, "member_code", "member_name")]
+    found = [search_master(rows, text, fields).select(F.lit(master).alias("master"), F.col(name).alias("name"), F.col(title).alias("title"))
+             for master, rows, fields, name, title in masters]
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def search_batches(batches: DataFrame, item: str | None, text: str, start: int = 0, page_len: int = 20) -> DataFrame:
     """One page of an item's batches whose name or batch id matches ``%text%`` (wildcards kept)."""
     if not item:

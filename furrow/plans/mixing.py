@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import inventory, mixing
+from furrow.operators import bin_history, inventory, mixing
 from furrow.settings import WARNING
 from furrow.sources.tables import Tables
 
@@ -32,6 +34,19 @@ def resident_mixing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.resident_mixing_audit(inventory.bin_contents(t.stock_ledger, t.seed_batch))
 
 
+def bin_mixing_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a bin held organic and treated stock together, for organic certification audits."""
+    t = Tables(spark, tables_dir)
+    return bin_history.bin_mixing_periods(t.stock_ledger, t.seed_batch)
+
+
+def stock_transfer_conflicts(spark: SparkSession, tables_dir: str, first_day=dt.date(2024, 7, 1),
+                             last_day=dt.date(2026, 6, 30)) -> DataFrame:
+    """Mixing rules broken by batches that moved between field depots."""
+    t = Tables(spark, tables_dir)
+    return bin_history.stock_transfer_conflicts(t.depot_ledger, t.seed_batch, first_day, last_day)
+
+
 _FLAGS = """COALESCE(is_organic, false) AS org, COALESCE(is_chemically_treated, false) AS chem,
        (COALESCE(is_pelleted, false) OR COALESCE(is_primed, false) OR COALESCE(is_coated, false)) AS phys"""
 
@@ -95,3 +110,45 @@ SELECT item_code, warehouse, batch_a, batch_b, rule, CAST(qty_a AS DECIMAL(38,4)
        CAST(qty_b AS DECIMAL(38,4)) AS qty_b
 FROM ({_RULES})
 """
+
+BIN_MIXING_PERIODS_SQL = f"""
+WITH entries AS (
+  SELECT l.item_code, l.warehouse, l.batch_no, l.posting_datetime AS moment, SUM(l.actual_qty) AS qty, b.org, b.chem OR b.phys AS treated
+  FROM stock_ledger l JOIN (SELECT name, {_FLAGS} FROM seed_batch) b ON b.name = l.batch_no
+  WHERE l.is_cancelled IS NOT TRUE AND (b.org OR b.chem OR b.phys) GROUP BY ALL),
+balances AS (
+  SELECT *, SUM(qty) OVER by_batch AS balance, LEAD(moment) OVER by_batch AS until FROM entries
+  WINDOW by_batch AS (PARTITION BY item_code, warehouse, batch_no ORDER BY moment)),
+moments AS (SELECT DISTINCT item_code, warehouse, moment FROM entries),
+held AS (
+  SELECT m.item_code, m.warehouse, m.moment, COUNT(*) FILTER (WHERE b.org) > 0 AND COUNT(*) FILTER (WHERE b.treated) > 0
+         AND COUNT(*) > 1 AS mixed, SUM(b.balance) FILTER (WHERE b.org) AS organic_qty, SUM(b.balance) FILTER (WHERE b.treated) AS treated_qty
+  FROM moments m LEFT JOIN balances b ON b.item_code = m.item_code AND b.warehouse = m.warehouse AND b.balance > 0
+                                     AND b.moment <= m.moment AND (b.until IS NULL OR b.until > m.moment)
+  GROUP BY ALL),
+turns AS (
+  SELECT * FROM (SELECT *, LAG(mixed, 1, false) OVER (PARTITION BY item_code, warehouse ORDER BY moment) AS was FROM held)
+  WHERE mixed <> was),
+periods AS (SELECT *, LEAD(moment) OVER (PARTITION BY item_code, warehouse ORDER BY moment) AS ended_at FROM turns)
+SELECT item_code, warehouse, moment AS started_at, ended_at, organic_qty, treated_qty FROM periods WHERE mixed
+"""
+
+STOCK_TRANSFER_CONFLICTS_SQL = f"""
+WITH entries AS (
+  SELECT l.*, b.org, b.chem, b.phys FROM depot_ledger l JOIN (SELECT name, {_FLAGS} FROM seed_batch) b ON b.name = l.batch_no
+  WHERE l.is_cancelled IS NOT TRUE),
+arrived AS (
+  SELECT a.*, (SELECT MIN(s.warehouse) FROM entries s WHERE s.voucher_no = a.voucher_no AND s.item_code = a.item_code
+               AND s.batch_no = a.batch_no AND s.warehouse <> a.warehouse AND s.actual_qty < 0) AS from_warehouse
+  FROM entries a WHERE a.actual_qty > 0 AND a.posting_datetime::DATE BETWEEN DATE '2024-07-01' AND DATE '2026-06-30'),
+pairs AS (
+  SELECT a.entry_id, a.voucher_no, a.posting_datetime, a.item_code, a.batch_no, a.from_warehouse, a.warehouse,
+         a.org AS i_org, a.chem AS i_chem, a.phys AS i_phys, r.batch_no AS resident, r.org AS r_org, r.chem AS r_chem, r.phys AS r_phys,
+         SUM(r.actual_qty) AS qty
+  FROM arrived a JOIN entries r ON r.item_code = a.item_code AND r.warehouse = a.warehouse AND r.batch_no <> a.batch_no
+                               AND r.posting_datetime < a.posting_datetime
+  WHERE a.from_warehouse IS NOT NULL GROUP BY ALL HAVING SUM(r.actual_qty) > 0)
+SELECT entry_id, rule, voucher_no, posting_datetime, item_code, batch_no, from_warehouse, warehouse,
+       COUNT(*) AS residents, SUM(qty) AS resident_qty
+FROM ({_RULES}) GROUP BY ALL
+"""

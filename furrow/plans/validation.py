@@ -80,6 +80,12 @@ def search_master(spark: SparkSession, tables_dir: str, text: str = "ka") -> Dat
     return search.search_master(v, text).select("name", "variety_name")
 
 
+def search_all_masters(spark: SparkSession, tables_dir: str, text: str = "to") -> DataFrame:
+    """Crops, segments, subsegments, varieties and cooperative members matching one search text."""
+    t = Tables(spark, tables_dir)
+    return search.search_all_masters(t.seed_class, t.seed_variety, t.farm_customer, text)
+
+
 def search_batches(spark: SparkSession, tables_dir: str, item: str = "ITM-00000007", text: str = "lot-0",
                    start: int = 0, page_len: int = 20) -> DataFrame:
     """One page of the batch picker for an item."""
@@ -250,3 +256,21 @@ UNION ALL SELECT 'check_input_batch', reason, 'warning', COUNT(*) FROM i GROUP B
 
 
 DATA_QUALITY_REPORT_SQL = _quality_sql()
+
+SEARCH_ALL_MASTERS_SQL = """
+WITH found AS (
+  SELECT lower(level) AS master, code AS name, class_name AS title,
+         CASE level WHEN 'Crop' THEN [class_name, code, scientific_name]
+                    WHEN 'Segment' THEN [class_name, code, seed_crop]
+                    WHEN 'Subsegment' THEN [class_name, code, seed_segment, seed_crop] END AS fields
+  FROM seed_class
+  UNION ALL
+  SELECT 'variety', name, variety_name, [name, variety_name, variety_code, variety_identifier, seed_crop, seed_segment,
+                                         default_commercial_name]
+  FROM seed_variety
+  UNION ALL
+  SELECT 'member', m.member_code, m.member_name, [m.member_name, m.member_code, name]
+  FROM (SELECT name, unnest(members) AS m FROM farm_customer))
+SELECT DISTINCT master, name, title FROM found
+WHERE len(list_filter(fields, lambda f: contains(lower(f), 'to'))) > 0
+"""

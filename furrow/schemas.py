@@ -40,6 +40,12 @@ STOCK_ENTRY_ITEM = _struct(
     ("idx", I), ("item_code", S), ("qty", DEC), ("s_warehouse", S), ("t_warehouse", S),
     ("batch_no", S), ("is_finished_item", B))
 
+ORDER_ITEM = _struct(("idx", I), ("item_code", S), ("qty", DEC), ("rate", DEC))
+
+DELIVERY_ITEM = _struct(
+    ("idx", I), ("item_code", S), ("batch_no", S), ("qty", DEC), ("warehouse", S),
+    ("sales_order", S), ("order_idx", I))
+
 MEMBER = _struct(("member_code", S), ("member_name", S), ("details", S))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -98,7 +104,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("name", S), ("doctype", S), ("stock_entry_type", S), ("company", S),
         ("posting_date", D), ("docstatus", I), ("seed_processing", S), ("modified", TS),
         ("items", T.ArrayType(STOCK_ENTRY_ITEM))),
+    "sales_order": _struct(
+        ("name", S), ("company", S), ("customer", S), ("transaction_date", D), ("delivery_date", D),
+        ("docstatus", I), ("cooperative_member", S), ("modified", TS), ("items", T.ArrayType(ORDER_ITEM))),
+    "delivery_note": _struct(
+        ("name", S), ("company", S), ("customer", S), ("posting_date", D), ("docstatus", I),
+        ("is_return", B), ("cooperative_member", S), ("modified", TS), ("items", T.ArrayType(DELIVERY_ITEM))),
 }
+# The field depots keep a ledger of the same form.
+SCHEMAS["depot_ledger"] = SCHEMAS["stock_ledger"]
 
 # Violations of every check share one shape.
 VIOLATION = _struct(

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["seed_class", "fiscal_year", "seed_variety", "stock_item", "seed_batch", "stock_ledger",
           "farm_customer", "invoice_line", "sales_forecast", "target_plan", "processing_run",
-          "stock_entry"]
+          "stock_entry", "sales_order", "delivery_note", "depot_ledger"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same, duck
 
-MODULES = ["sales", "inventory", "mixing", "planning", "catalog", "processing", "validation", "ingest"]
+MODULES = ["sales", "inventory", "mixing", "planning", "catalog", "processing", "validation", "ingest", "orders"]
 ORDERED = {"variety_performance", "top_varieties", "stock_balance", "organic_untreated_stock", "retest_due_stock",
            "search_batches", "list_documents"}
 
