@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from furrow.operators.inventory import DEC38, item_variety, uncancelled
 from furrow.operators.running import running_values
 
 #: Sorts rows without a date after all others.
-NO_DATE = F.lit("9999-12-31").cast("date")
+NO_DATE = dt.date(9999, 12, 31)
 #: A (company, item) pair's quantities are matched in so many parts.
 PARTS = 4096
 
@@ -41,7 +43,7 @@ def usable_supplies(ledger: DataFrame, batches: DataFrame, as_of) -> DataFrame:
 
 def _stretches(rows: DataFrame, date: str, order: list[str], qty: str) -> DataFrame:
     """Lay a pair's quantities end to end: each row covers the stretch from ``start`` to ``end``."""
-    dated = rows.withColumn("_date", F.coalesce(F.col(date), NO_DATE))
+    dated = rows.withColumn("_date", F.coalesce(F.col(date), F.lit(NO_DATE)))
     laid = running_values(dated, ["company", "item_code"], "_date", order, sums=(qty,))
     end = F.col(f"{qty}_so_far").cast(DEC38)
     return laid.withColumn("end", end).withColumn("start", (end - F.col(qty)).cast(DEC38))
