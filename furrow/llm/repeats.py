@@ -16,6 +16,7 @@ earlier: in a document of smaller id, or earlier in the same document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -228,7 +229,7 @@ def _cut(texts, runs):
     return (out,)
 
 
-def _remove(texts, runs):
+def _remove(texts, runs, whole_characters=False):
     sizes, removed, spans, kept = [], [], [], []
     for text, wanted in zip(texts, runs, strict=True):
         data = (text or "").encode("utf-8", "surrogatepass")
@@ -237,7 +238,11 @@ def _remove(texts, runs):
             if start < end:
                 pieces.append(data[at:start])
                 at, n = end, n + 1
-        rest = b"".join([*pieces, data[at:]])
+        pieces.append(data[at:])
+        if whole_characters and n:
+            # Each piece by itself: halves from both sides of a cut could make another character.
+            pieces = [p.decode("utf-8", "ignore").encode() for p in pieces]
+        rest = b"".join(pieces)
         sizes.append(len(data))
         removed.append(len(data) - len(rest))
         spans.append(n)
@@ -245,13 +250,15 @@ def _remove(texts, runs):
     return sizes, removed, spans, kept
 
 
-def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the UTF-8 bytes that stay of each text, and drop the text.
 
     Missing texts are empty. Rows without an id keep their bytes and repeat
     nothing. Rows of one id are versions of one document: equal places in them
-    do not repeat each other, and what goes from one goes from all. Existing
-    columns with the new names are replaced.
+    do not repeat each other, and what goes from one goes from all. With
+    ``whole_characters`` the rest of a character that is cut in two goes as
+    well. Existing columns with the new names are replaced.
     """
     spark = documents.sparkSession
     new = ("n_bytes", "n_removed", "n_spans", "kept")
@@ -282,13 +289,13 @@ def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_colu
                .unionByName(later.select("id", "start", "n")))
     removed = removed.groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("start", "n")).alias(runs))
     return with_python_columns(rows.join(removed, key, "left"), [text_column, runs],
-                               "n_bytes long, n_removed long, n_spans long, kept binary", _remove,
+                               "n_bytes long, n_removed long, n_spans long, kept binary", partial(_remove, whole_characters=whole_characters),
                                drop=(text_column, runs, key))
 
 
 def without_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with repeated passages cut from their text; a character that is cut in two goes as well."""
     row = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias("row"))
-    kept = remove_repeats(row, id_column="id")
-    text = F.when(F.col(f"row.{text_column}").isNull(), None).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
+    kept = remove_repeats(row, id_column="id", whole_characters=True)
+    text = F.when(F.col(f"row.{text_column}").isNull(), None).otherwise(F.col("kept").cast("string"))
     return kept.select(*[text.alias(c) if c == text_column else F.col(f"row.`{c}`") for c in documents.columns])
