@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import saved, with_python_columns
+from furrow.llm.batches import free_name, saved, with_python_columns
 from furrow.llm.components import connected_components
 from furrow.llm.words import words_of
 
@@ -223,7 +223,20 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
 
 def drop_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                          threshold: float = SIMILARITY) -> DataFrame:
-    """One document of each group, with its own columns; of repeated rows of one id and text, one stays."""
-    groups = near_duplicates(documents, id_column=id_column, text_column=text_column, threshold=threshold)
-    dropped = groups.where(~F.col("kept")).select(F.col(id_column).alias("_dropped_id"))
-    return documents.join(dropped, documents[id_column] == F.col("_dropped_id"), "left_anti")
+    """One document of each group, that of smallest id, with its own columns.
+
+    Each text of an id is a document of its own here. Of repeated rows of one
+    id and text one stays, also without words; rows without an id all stay.
+    """
+    spark = documents.sparkSession
+    key, n = free_name(documents, "_key"), free_name(documents, "_n")
+    rows = documents.withColumn(key, F.when(F.col(id_column).isNotNull(), F.xxhash64(id_column, text_column)))
+    held = rows.where(F.col(key).isNotNull())
+    groups = near_duplicates(held, id_column=key, text_column=text_column, threshold=threshold)
+    counts = held.groupBy(key).agg(F.min(id_column).alias("id"), F.count("*").alias(n))
+    chosen = groups.join(counts, key).groupBy("group_id").agg(F.min(F.struct("id", key, n)).alias("first"))
+    chosen = saved(spark, chosen.select(f"first.{key}", f"first.{n}"), "chosen")
+    single = held.join(chosen.where(F.col(n) == 1), key, "left_semi")
+    repeated = held.join(chosen.where(F.col(n) > 1), key, "left_semi").dropDuplicates([key])
+    return rows.where(F.col(key).isNull()).unionByName(single).unionByName(repeated).select(
+        *[F.col(f"`{c}`") for c in documents.columns])
