@@ -8,6 +8,7 @@ each of its documents to be kept. Everything is DataFrame work.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,10 @@ TOPIC_PATTERNS = {
 }
 #: Target shares are the present shares raised to this power: 1 keeps a margin, 0 makes its values equal.
 TEMPERATURE = {"source": 0.5, "lang": 0.7, "topic": 0.9}
-#: Fitting ends when no margin is further from its target than this share, or no longer moves.
+#: Fitting ends when no margin is further from its target than this share.
 TOLERANCE = 1e-4
+#: It also ends when no cell grows by more than this part of itself or shrinks by more than this share.
+STILL = 1e-5
 NO_VALUE = "(none)"
 
 
@@ -52,27 +55,33 @@ def target_shares(cells: DataFrame, margin: str, targets: Mapping[str, float] |
 def rake(cells: DataFrame, margins: Mapping[str, Mapping[str, float] | float], tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``weight`` to cells with ``tokens``, so that each margin's weights have its target shares of 1.
 
-    Ends when the largest miss of a sweep is below ``tolerance`` or has
-    stopped shrinking, as with targets that no weights can meet together.
+    Ends when the largest miss of a sweep is below ``tolerance``, or when the
+    weights stand still, as with targets that no weights can meet together; a
+    warning then states the miss that is left. A cell that is still tiny may
+    be what the targets need, so its growth counts in proportion to itself.
     """
     spark = cells.sparkSession
     cells = saved(spark, cells, "cells")
     shares = {m: saved(spark, target_shares(cells, m, t), "shares") for m, t in margins.items()}
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    last = float("inf")
     while True:
-        fitted = fitted.withColumn("miss", F.lit(0.0))
+        fitted = fitted.withColumns({"miss": F.lit(0.0), "old": F.col("weight")})
         for margin, share in shares.items():
             sums = fitted.groupBy(margin).agg(F.sum("weight").alias("sum")).join(share, margin)
             factor = F.when(F.col("sum") > 0, F.col("share") / F.col("sum")).otherwise(0.0)
             fitted = fitted.join(sums, margin).select(
-                *cells.columns, (F.col("weight") * factor).alias("weight"),
+                *cells.columns, "old", (F.col("weight") * factor).alias("weight"),
                 F.greatest("miss", F.abs(F.col("sum") - F.col("share"))).alias("miss"))
         fitted = saved(spark, fitted, "fitted")
-        miss = fitted.agg(F.max("miss")).first()[0] or 0.0
-        if miss < tolerance or miss > 0.98 * last:
-            return fitted.drop("miss")
-        last = miss
+        change = F.col("weight") - F.col("old")
+        miss, growth, loss = (x or 0.0 for x in fitted.agg(
+            F.max("miss"), F.max(F.when(F.col("old") > 0, change / F.col("old"))), F.max(-change)).first())
+        fitted = fitted.drop("miss", "old")
+        if miss < tolerance:
+            return fitted
+        if growth < STILL and loss < STILL:
+            warnings.warn(f"The target shares are not met together: a share is off by {miss:.4f}.", stacklevel=2)
+            return fitted
 
 
 def mix_documents(documents: DataFrame, *, margins: Mapping[str, Mapping[str, float] | float] = TEMPERATURE,
