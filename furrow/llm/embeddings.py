@@ -46,6 +46,33 @@ def _same_width(a: np.ndarray, width: int) -> np.ndarray:
     return np.pad(a, ((0, 0), (0, max(0, width - a.shape[1]))))[:, :width]
 
 
+def spaced_pivots(unit: np.ndarray, block: int = 512) -> np.ndarray:
+    """The rows that do not link with an earlier one that is kept, so that a group of copies gives one pivot."""
+    kept = unit[:0]
+    for at in range(0, len(unit), block):
+        rows = unit[at:at + block]
+        rows = rows[(rows @ kept.T < COSINE).all(axis=1)]
+        close = rows @ rows.T >= COSINE
+        free = np.ones(len(rows), bool)
+        for i in range(len(rows)):
+            if free[i]:
+                free[i + 1:] &= ~close[i, i + 1:]
+        kept = np.concatenate([kept, rows[free]])
+    return kept
+
+
+def nearest_pivots(unit: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Numbers of the nearest pivots of each row, nearest first; of equally near ones, those of smallest number."""
+    # Rounding makes ties of cosines that differ by the order of their sums only.
+    far = -np.round(_same_width(unit, pivots.shape[1]) @ pivots.T, 9)
+    count = min(NEAREST, len(pivots))
+    top = np.sort(np.argpartition(far, count - 1, axis=1)[:, :count], axis=1)
+    last = np.take_along_axis(far, top, 1).max(axis=1, keepdims=True)
+    tied = np.flatnonzero((far <= last).sum(axis=1) > count)
+    top[tied] = np.sort(np.argsort(far[tied], axis=1, kind="stable")[:, :count], axis=1)
+    return np.take_along_axis(top, np.argsort(np.take_along_axis(far, top, 1), axis=1, kind="stable"), 1)
+
+
 def _link_lists(table: pa.Table) -> pa.Table:
     """Links within one pair of list blocks: per vector its number of links and the smallest id it connects to."""
     pivot, low, high = (table.column(c)[0].as_py() for c in ("pivot", "x", "y"))
@@ -89,18 +116,14 @@ def near_duplicate_vectors(vectors: DataFrame, *, id_column: str = "vec_id", vec
     wanted = min(MAX_PIVOTS, max(32, math.ceil(PIVOTS_PER_ROOT * math.sqrt(n))))
     chosen = rows.where(F.col("vector").isNotNull()).orderBy(F.xxhash64("id"), "id").limit(wanted).collect()
     reference, _ = unit_vectors([r["vector"] for r in chosen])
-    held = spark.sparkContext.broadcast(reference)
+    held = spark.sparkContext.broadcast(spaced_pivots(reference))
 
     def describe(batches):
         for batch in bounded(batches):
             unit, usable = unit_vectors(batch.column(1).to_pylist())
             if not len(usable):
                 continue
-            pivots = held.value
-            near = _same_width(unit, pivots.shape[1]) @ pivots.T
-            count = min(NEAREST, len(pivots))
-            top = np.argpartition(-near, count - 1, axis=1)[:, :count]
-            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), axis=1, kind="stable"), 1)
+            top = nearest_pivots(unit, held.value)
             picked = batch.take(pa.array(usable))
             yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(top.tolist(), pa.list_(pa.int32()))],
                                              names=["id", "vector", "pivots"])
