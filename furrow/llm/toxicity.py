@@ -27,9 +27,9 @@ from furrow.llm.words import words_of
 
 #: Lengths of the word beginnings that count as terms, in characters.
 STEMS = (4, 5, 6)
-MAX_TERMS = 4000
-#: A term needs this chi-squared value, and so many toxic examples, to be used.
-MIN_CHI_SQUARED = 30.0
+#: A term needs this chi-squared value, and so many toxic examples, to be used. Fewest errors in cross-validation; over all
+#: words, the neighbours share a subject rather than a label.
+MIN_CHI_SQUARED = 2.0
 MIN_TOXIC_EXAMPLES = 5
 NEIGHBOURS = 15
 BLOCK = 1024
@@ -226,7 +226,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, label_column: str =
     chi = n * F.pow(a * d - b * c, 2.0) / F.greatest((a + b) * (c + d) * float(max(toxic, 1)) * float(max(clean, 1)), F.lit(1.0))
     chosen = (_term_statistics(examples).where((a >= MIN_TOXIC_EXAMPLES) & (a * clean > b * toxic))
               .withColumn("chi", chi).where(F.col("chi") >= MIN_CHI_SQUARED)
-              .orderBy(F.desc("chi"), "term").limit(MAX_TERMS).select("term").collect())
+              .select("term").collect())
     terms = sorted(r["term"] for r in chosen)
     size, held = _document_frequencies(documents, text_column, terms)
     idf = np.array([math.log((size + 1) / (held.get(i, 0) + 0.5)) for i in range(len(terms))])
