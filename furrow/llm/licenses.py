@@ -8,6 +8,8 @@ work.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ _ISC_WARRANTY = (
     "WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE "
     "USE OR PERFORMANCE OF THIS SOFTWARE.")
 
-#: Full texts of short licences, without their copyright lines.
+#: Full texts, short ones without their copyright lines; the others are files.
 LICENSE_TEXTS = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -41,6 +43,7 @@ LICENSE_TEXTS = {
     "0BSD": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted. " + _ISC_WARRANTY),
+    **{path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))},
 }
 
 #: Names under which notices mention a licence.
@@ -67,9 +70,12 @@ NOTICES = ["{}", "Licensed under {}", "Released under {}", "Distributed under {}
            "SPDX-License-Identifier: {}"]
 
 #: Equivalent spellings, applied in this order to lower-case words between spaces.
-SPELLINGS = [(" licence", " license"), (" non infringement ", " noninfringement "), (" sub license ", " sublicense "),
+SPELLINGS = [(" licence", " license"), (" https ", " http "), (" non infringement ", " noninfringement "), (" sub license ", " sublicense "),
              (" license ", " "), (" the ", " "), (" a ", " "), (" an ", " "), (" terms of ", " "), (" version ", " ")]
 
+#: Lines of copyright owners; other lines that begin with the word are prose that was wrapped there.
+_OWNER_LINE = r"^copyright(?! (holders?|notices?|owners?|and|or|on|to|in|then|also|laws?|disclaimer|interest)\b)|^all rights reserved$"
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in lower case and one spelling, without punctuation and copyright lines."""
@@ -80,18 +86,23 @@ def canonical_lines(text: Column) -> Column:
     for written, spelling in SPELLINGS:
         text = F.replace(text, F.lit(written), F.lit(spelling))
     lines = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
-    return F.filter(lines, lambda x: (x != "") & ~x.startswith("copyright"))
+    return F.filter(lines, lambda x: (x != "") & ~x.rlike(_OWNER_LINE))
 
 
 def digest(canonical: Column) -> Column:
     return F.sha2(canonical.cast("binary"), 256)
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """Columns ``digest`` and ``license``: full texts, and notices built from the names and beginnings above."""
-    texts = list(LICENSE_TEXTS.items())
+def known_licenses(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
+    """Columns ``digest`` and ``license``: full texts, and notices built from the names and beginnings above.
+
+    ``texts`` adds full texts of other licences, in columns ``license`` and ``text``.
+    """
+    more, texts = texts, list(LICENSE_TEXTS.items())
     texts += [(key, notice.format(name)) for key, names in LICENSE_NAMES.items() for name in names for notice in NOTICES]
     known = spark.createDataFrame(texts, "license string, text string")
+    if more is not None:
+        known = known.unionByName(more.select("license", "text"))
     whole = F.array_join(canonical_lines(F.col("text")), " ")
     return known.select(digest(whole).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
 
