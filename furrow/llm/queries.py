@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import decontamination, embeddings, language_model, licenses, mixing, near_duplicates, pages, quality, repeats, toxicity
+from furrow.llm import (chat_windows, conversation_repair, decontamination, divergence, embeddings, language_model, licenses, mixing,
+                        near_duplicates, pages, quality, repeats, toxicity)
 from furrow.sources.tables import read_table
 
 
@@ -87,3 +88,38 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold() != 1).alias("train"))
     return language_model.score_texts(documents, train_column="train").select(
         "doc_id", F.coalesce(fold() == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance between the vocabularies of the sources of each language, and the terms each source uses most beyond it."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def _conversation_digest(lines: Column, order: Column) -> Column:
+    """Digest of the lines of a conversation in order, as one text."""
+    ordered = F.array_sort(F.collect_list(F.struct(order.alias("order"), lines.alias("line"))))
+    return F.sha2(F.array_join(F.transform(ordered, lambda x: x["line"]), "\n").cast("binary"), 256)
+
+
+def conversation_repairs(conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest repair and a digest of the repaired turns."""
+    report, repaired = conversation_repair.repair_conversations(conversations)
+    digests = repaired.groupBy(F.col("conv").alias("_conv")).agg(
+        _conversation_digest(F.concat("role", F.lit(":"), "text"), F.col("place")).alias("digest"))
+    return report.join(digests, F.col("conv").eqNullSafe(F.col("_conv")), "left").select(
+        F.col("conv").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def chat_texts(conversations: DataFrame) -> DataFrame:
+    """What the formatted windows of each conversation hold: its turns and the texts to learn, read back from them."""
+    windows = chat_windows.chat_windows(conversations)
+    read = chat_windows.read_windows(windows).groupBy("conv").agg(
+        F.array_sort(F.collect_list(F.struct("first", "turns", "targets"))).alias("windows"), F.sum(F.char_length("chat")).alias("formatted_chars"))
+    turns = F.flatten(F.transform("windows", lambda w: w["turns"]))
+    said = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = F.array_join(F.flatten(F.transform("windows", lambda w: w["targets"])), "")
+    return read.select(F.col("conv").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(said, "").cast("binary"), 256).alias("turns_sha256"),
+                       F.char_length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt.cast("binary"), 256).alias("loss_sha256"),
+                       "formatted_chars")
