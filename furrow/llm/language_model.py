@@ -35,10 +35,10 @@ ENDINGS = 1024
 #: Expectations are counted over pieces of so many tokens, so many pieces side by side.
 PIECE = 64
 PIECES = 1024
-#: Rounds over a fixed share of the training texts find a start; the last rounds count over all of them.
-FIRST_ROUNDS = 8
-FIRST_SHARE = 20
-FULL_ROUNDS = 2
+#: A piece from within a text first reads so many tokens before it, which settles the state that it starts in.
+LEAD = 8
+#: Rounds of Baum-Welch, each over all training texts.
+ROUNDS = 4
 #: Bytes of text in a chunk, beyond a single text.
 CHUNK_BYTES = 16 << 20
 
@@ -110,15 +110,19 @@ class HiddenMarkovModel:
         out[order] = total
         return out
 
-    def expectations(self, pieces: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Expected starts, transitions and emissions over rows of classes, by the forward-backward recursion."""
+    def expectations(self, pieces: np.ndarray, lengths: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Expected starts, transitions and emissions over rows of classes, by the forward-backward recursion.
+
+        The first ``lead`` classes of a row only lead up to the others: another row counts them.
+        """
         rows, width = pieces.shape
         seen = np.arange(width) < lengths[:, None]
+        counted = seen & (np.arange(width) >= lead[:, None])
         likely = np.where(seen[:, :, None], self.emission[pieces], 1.0)
         share = likely.mean(axis=2, keepdims=True)
         likely = likely / share
         forward = np.empty_like(likely)
-        state = self.start * likely[:, 0]  # pieces from within a text start like texts
+        state = self.start * likely[:, 0]
         scales = np.empty((rows, width))
         for t in range(width):
             if t:
@@ -131,28 +135,29 @@ class HiddenMarkovModel:
         posterior[:, -1] = forward[:, -1]
         for t in range(width - 1, 0, -1):
             ahead = likely[:, t] * backward / scales[:, t, None]
-            live = seen[:, t]
+            live = counted[:, t]
             moves += forward[live, t - 1].T @ ahead[live]
             backward = ahead @ self.transition.T
             posterior[:, t - 1] = forward[:, t - 1] * backward
         posterior /= posterior.sum(axis=2, keepdims=True)
-        flat = pieces[seen]
-        emitted = np.stack([np.bincount(flat, posterior[:, :, k][seen], len(self.emission)) for k in range(len(self.start))], axis=1)
-        return posterior[first, 0].sum(axis=0), moves * self.transition, emitted
+        flat = pieces[counted]
+        emitted = np.stack([np.bincount(flat, posterior[:, :, k][counted], len(self.emission)) for k in range(len(self.start))], axis=1)
+        return posterior[lead == 0, 0].sum(axis=0), moves * self.transition, emitted
 
 
 def _pieces(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sequences cut into rows of ``PIECE`` classes: rows, their lengths, and which begin a sequence."""
+    """Sequences cut into rows of ``PIECE`` classes after up to ``LEAD`` before them: rows, their lengths and their leads."""
     parts = -(-sizes // PIECE)
     begins = np.repeat(np.cumsum(sizes) - sizes, parts)
     within = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * PIECE
-    lengths = np.minimum(np.repeat(sizes, parts) - within, PIECE)
-    places = np.minimum((begins + within)[:, None] + np.arange(PIECE), max(len(classes) - 1, 0))
-    return classes[places], lengths, within == 0
+    lead = np.where(within > 0, LEAD, 0)
+    lengths = np.minimum(np.repeat(sizes, parts) - within, PIECE) + lead
+    places = np.minimum((begins + within - lead)[:, None] + np.arange(PIECE + LEAD), max(len(classes) - 1, 0))
+    return classes[places], lengths, lead
 
 
-def _round(chunks: DataFrame, model: HiddenMarkovModel, share: int) -> HiddenMarkovModel:
-    """One Baum-Welch round over the training texts (one in ``share`` of them, by the hash of their place in the chunk)."""
+def _round(chunks: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
+    """One Baum-Welch round over the training texts."""
     held = chunks.sparkSession.sparkContext.broadcast(model)
     states = len(model.start)
 
@@ -162,14 +167,14 @@ def _round(chunks: DataFrame, model: HiddenMarkovModel, share: int) -> HiddenMar
             for row in batch.to_pylist():
                 kinds = model.classes(np.frombuffer(row["hashes"], np.int64), np.frombuffer(row["endings"], np.int32))
                 sizes = np.array(row["sizes"], np.int64)
-                used = np.array(row["train"], bool) & (np.arange(len(sizes)) % share == 0)
+                used = np.array(row["train"], bool)
                 if not used.any():
                     continue
                 tokens = np.frombuffer(row["tokens"], np.int32)[np.repeat(used, sizes)]
-                pieces, lengths, first = _pieces(kinds[tokens], sizes[used])
+                pieces, lengths, lead = _pieces(kinds[tokens], sizes[used])
                 for at in range(0, len(pieces), PIECES):
                     part = slice(at, at + PIECES)
-                    found = np.concatenate([x.ravel() for x in model.expectations(pieces[part], lengths[part], first[part])])
+                    found = np.concatenate([x.ravel() for x in model.expectations(pieces[part], lengths[part], lead[part])])
                     total = found if total is None else total + found
         if total is not None:
             place = np.flatnonzero(total)
@@ -230,8 +235,8 @@ def score_texts(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     np.fill_diagonal(transition, stay)
     model = HiddenMarkovModel(hashes, np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
     if total:
-        for share in [FIRST_SHARE] * FIRST_ROUNDS + [1] * FULL_ROUNDS:
-            model = _round(chunks, model, share)
+        for _ in range(ROUNDS):
+            model = _round(chunks, model)
 
     held = spark.sparkContext.broadcast((model, class_counts, class_words))
 
