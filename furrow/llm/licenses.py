@@ -8,7 +8,7 @@ work.
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ LICENSE_TEXTS = {
     "0BSD": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted. " + _ISC_WARRANTY),
-    **{path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))},
+    **{file.name.removesuffix(".txt"): file.read_text("utf-8")
+       for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)},
 }
 
 #: Names under which notices mention a licence.
