@@ -192,9 +192,13 @@ def source_divergence(documents: DataFrame, *, lang_column: str = "lang", source
 
     found = index.mapInArrow(lambda batches: _walk(held.value, top_terms, batches),
                              "lang string, source string, part string, item string, value long")
-    found = found.groupBy("lang", "source", "part", "item").agg(F.sum(F.col("value").cast("decimal(38,0)")).cast("long").alias("value"))
+    found = saved(spark, found.groupBy("lang", "source", "part", "item").agg(
+        F.sum(F.col("value").cast("decimal(38,0)")).cast("long").alias("value")), "divergences")
     alike = spark.createDataFrame([(lang, s) for lang, x in languages.items() if not x.terms for s in x.sources], "lang string, source string")
     others = alike.join(alike.withColumnRenamed("source", "item"), "lang").where("source <> item")
-    found = found.unionByName(others.select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value")))
-    rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
-    return found.withColumn("rank", rank).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    pairs = found.where("part = 'pair'").unionByName(others.select(
+        "lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value")))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    # A rank limit of its own lets each task drop lower terms before they meet.
+    terms = found.where("part = 'term'").withColumn("rank", rank).where(F.col("rank") <= top_terms)
+    return pairs.withColumn("rank", rank).unionByName(terms)
