@@ -24,7 +24,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return path
 
 
-def _key_match(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+def key_match(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    """Condition that rows of two tables share a key; missing values are equal."""
     cond = None
     for k in keys:
         c = a[k].eqNullSafe(b[k])
@@ -44,11 +45,11 @@ def upsert_table(current: DataFrame, changes: DataFrame, keys: list[str],
     cols = current.columns
     update_columns = update_columns or [c for c in changes.columns if c not in keys]
     ch = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_columns]).withColumn("_hit", F.lit(True))
-    j = current.join(ch, _key_match(current, ch, keys), "left")
+    j = current.join(ch, key_match(current, ch, keys), "left")
     kept = j.select(*[
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(current[c]).alias(c) if c in update_columns
         else current[c] for c in cols])
-    inserts = changes.join(current.select(*keys), _key_match(changes, current, keys), "left_anti")
+    inserts = changes.join(current.select(*keys), key_match(changes, current, keys), "left_anti")
     inserts = inserts.select(*[
         (F.col(c) if c in changes.columns else F.lit(None)).cast(current.schema[c].dataType).alias(c) for c in cols])
     return kept.unionByName(inserts)
