@@ -6,12 +6,8 @@ runs create, so some questions are order-dependent:
 
 * output batch naming takes the first free name per base name, which is a
   set computation (free slots numbered against requests) - no loop;
-* attribute inheritance is resolved in *waves*: every run is a new version
-  of its output batch whose two parents (the latest earlier versions of its
-  input and output batches) are known up front; each wave resolves the runs
-  whose parents are resolved, with a checkpoint between waves. The number of
-  waves is the depth of the processing chains, not the number of runs;
-* lineage is a transitive closure computed the same way.
+* attribute inheritance follows the versions of batches (``inheritance``);
+* lineage is a transitive closure, one round per generation.
 """
 
 from __future__ import annotations
@@ -19,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import blank_as_null, flag, is_blank, not_blank, operation_suffix
@@ -29,14 +25,6 @@ from furrow.operators.inventory import bin_contents
 DEC = "decimal(18,4)"
 DEC38 = "decimal(38,4)"
 
-COPIED = ["germination_percent", "purity_percent", "moisture_percent", "seed_vigor", "lab_test_date",
-          "next_retest_date", "is_organic", "is_gspp"]
-TREATMENT_FLAGS = ["is_pelleted", "is_primed", "is_chemically_treated", "is_coated"]
-STATE = COPIED + TREATMENT_FLAGS + ["treatment_name"]
-
-# Treatment flag each operation sets on its output.
-OPERATION_FLAG = {"Pelleting": "is_pelleted", "Priming": "is_primed", "Chemical Treatment": "is_chemically_treated"}
-
 
 def validated_runs(runs: DataFrame) -> DataFrame:
     """Adds the recomputed ``waste_qty`` / ``loss_percent``, ``recomputed`` and the defaulted ``output_item``.
@@ -134,133 +122,6 @@ def ledger_deltas(entries: DataFrame) -> DataFrame:
         F.lit(False).alias("is_cancelled"))
 
 
-def batch_state(batches: DataFrame) -> DataFrame:
-    """(batch, state) with the attributes inheritance reads; NULL flags as false."""
-    fields = [F.col(c) for c in COPIED if c not in ("is_organic", "is_gspp")] + [
-        flag("is_organic").alias("is_organic"), flag("is_gspp").alias("is_gspp")] + [
-        flag(c).alias(c) for c in TREATMENT_FLAGS] + [F.col("treatment_name")]
-    return batches.select(F.col("name").alias("batch"), F.struct(*fields).alias("state"))
-
-
-def _empty_state() -> Column:
-    return F.struct(*[F.lit(None).cast(t).alias(c) for c, t in [
-        ("germination_percent", "double"), ("purity_percent", "double"), ("moisture_percent", "double"),
-        ("seed_vigor", "string"), ("lab_test_date", "date"), ("next_retest_date", "date")]]
-        + [F.lit(False).alias(c) for c in ["is_organic", "is_gspp"] + TREATMENT_FLAGS]
-        + [F.lit(None).cast("string").alias("treatment_name")])
-
-
-def _apply(op: Column, inp: Column, out: Column) -> Column:
-    """State of the output batch after one run."""
-    fields = [inp[c].alias(c) for c in COPIED]
-    for c in TREATMENT_FLAGS:
-        own = F.lit(False)
-        for operation, fl in OPERATION_FLAG.items():
-            if fl == c:
-                own = op == F.lit(operation)
-        fields.append((out[c] | inp[c] | own).alias(c))
-    fields.append(F.when(not_blank(out["treatment_name"]), out["treatment_name"])
-                  .otherwise(inp["treatment_name"]).alias("treatment_name"))
-    return F.struct(*fields)
-
-
-def run_parents(resolved: DataFrame) -> DataFrame:
-    """Runs with an output batch, each with the runs whose versions it reads.
-
-    ``out_parent`` is the previous writer of the output batch, ``in_parent``
-    the latest writer of the input batch before this run (NULL: the batch
-    as stored). A run that reads and writes one batch reads the earlier
-    version. Writers per batch are few, so the input side is an as-of join of
-    every run against the writers of its input batch (a batch read by very
-    many runs is a skewed key that adaptive execution splits), followed by a
-    per-run ``max_by``; the output side is a window over each batch's writers.
-    """
-    r = resolved.where(F.col("out_batch").isNotNull()).select(
-        F.col("name").alias("run"), "seq", "operation_type", F.col("input_batch").alias("in_batch"), "out_batch")
-    writers = r.select(F.col("out_batch").alias("w_batch"), F.col("seq").alias("w_seq"), F.col("run").alias("writer"))
-    earlier = r.select("run", "seq", "in_batch").join(
-        writers, (F.col("in_batch") == F.col("w_batch")) & (F.col("w_seq") < F.col("seq")))
-    in_parent = earlier.groupBy("run").agg(F.max_by("writer", "w_seq").alias("in_parent"))
-    w = Window.partitionBy("out_batch").orderBy("seq")
-    out_parent = r.select("run", F.lag("run").over(w).alias("out_parent"))
-    return r.join(in_parent, "run", "left").join(out_parent, "run", "left")
-
-
-def inherit_versions(resolved: DataFrame, batches: DataFrame) -> DataFrame:
-    """(run, seq, out_batch, state): every run's version of its output batch, resolved in waves.
-
-    Each wave is checkpointed once and kept; the resolved set is the union
-    of the kept waves, so no wave is recomputed or rewritten.
-    """
-    spark = resolved.sparkSession
-    base = batch_state(batches)
-    pend = run_parents(resolved)
-    pend = (pend.join(base.select(F.col("batch").alias("in_batch"), F.col("state").alias("in_base")), "in_batch", "left")
-            .join(base.select(F.col("batch").alias("out_batch"), F.col("state").alias("out_base")), "out_batch", "left"))
-    pend = pend.withColumn("in_base", F.coalesce("in_base", _empty_state())).withColumn(
-        "out_base", F.coalesce("out_base", _empty_state())).checkpoint()
-    remaining = pend.count()
-    waves: list[DataFrame] = []
-    state_type = pend.schema["in_base"].dataType.simpleString()
-    while remaining:
-        done = reduce(DataFrame.unionByName, waves) if waves else spark.createDataFrame(
-            [], f"run string, seq long, out_batch string, state {state_type}")
-        d_in = done.select(F.col("run").alias("in_parent"), F.col("state").alias("in_v"))
-        d_out = done.select(F.col("run").alias("out_parent"), F.col("state").alias("out_v"))
-        cand = pend.join(d_in, "in_parent", "left").join(d_out, "out_parent", "left")
-        ready = cand.where((F.col("in_parent").isNull() | F.col("in_v").isNotNull())
-                           & (F.col("out_parent").isNull() | F.col("out_v").isNotNull()))
-        new = ready.select("run", "seq", "out_batch", _apply(
-            F.col("operation_type"),
-            F.when(F.col("in_parent").isNull(), F.col("in_base")).otherwise(F.col("in_v")),
-            F.when(F.col("out_parent").isNull(), F.col("out_base")).otherwise(F.col("out_v"))).alias("state"))
-        new = new.checkpoint()
-        resolved_now = new.count()
-        if resolved_now == 0:
-            raise ValueError("processing runs form a cycle")
-        waves.append(new)
-        remaining -= resolved_now
-        if remaining:
-            pend = pend.join(new.select("run"), "run", "left_anti").checkpoint()
-    if not waves:
-        return spark.createDataFrame([], f"run string, seq long, out_batch string, state {state_type}")
-    return reduce(DataFrame.unionByName, waves)
-
-
-def final_batch_states(versions: DataFrame) -> DataFrame:
-    """Per written batch, the state left by its last writer."""
-    last = versions.groupBy("out_batch").agg(F.max_by("state", "seq").alias("state"))
-    return last.select(F.col("out_batch").alias("batch"), *[F.col(f"state.{c}").alias(c) for c in
-                                                           COPIED + ["is_pelleted", "is_primed",
-                                                                     "is_chemically_treated", "is_coated",
-                                                                     "treatment_name"]])
-
-
-def state_before(reads: DataFrame, versions: DataFrame, batches: DataFrame) -> DataFrame:
-    """(run, state): the state of each read's batch as left by the latest version before its ``seq``, else as stored.
-
-    ``reads`` has (run, seq, batch). One ordered pass over a batch's reads and
-    writes answers all of them; a run reads before it writes. A batch that
-    does not exist yet has a NULL state.
-    """
-    kind = versions.schema["state"].dataType.simpleString()
-    events = reads.select("batch", "seq", F.lit(0).alias("write"), "run", F.expr(f"cast(NULL AS {kind})").alias("state")).unionByName(
-        versions.select(F.col("out_batch").alias("batch"), "seq", F.lit(1).alias("write"), F.lit(None).cast("string").alias("run"), "state"))
-    earlier = Window.partitionBy("batch").orderBy("seq", "write").rowsBetween(Window.unboundedPreceding, -1)
-    seen = events.withColumn("state", F.last("state", ignorenulls=True).over(earlier)).where(F.col("write") == 0)
-    stored = batch_state(batches).select("batch", F.col("state").alias("stored"))
-    return seen.join(stored, "batch", "left").select("run", F.coalesce("state", "stored").alias("state"))
-
-
-def state_after(runs: DataFrame, versions: DataFrame, batches: DataFrame) -> DataFrame:
-    """(run, state): the state that each run would leave its output batch in, given the versions of posted runs."""
-    r = runs.where(F.col("out_batch").isNotNull()).select(F.col("name").alias("run"), "seq", "operation_type", "input_batch", "out_batch")
-    inp = state_before(r.select("run", "seq", F.col("input_batch").alias("batch")), versions, batches)
-    out = state_before(r.select("run", "seq", F.col("out_batch").alias("batch")), versions, batches)
-    j = r.join(inp.withColumnRenamed("state", "inp"), "run").join(out.withColumnRenamed("state", "out"), "run")
-    return j.select("run", _apply(F.col("operation_type"), F.coalesce("inp", _empty_state()), F.coalesce("out", _empty_state())).alias("state"))
-
-
 def lineage_edges(resolved: DataFrame) -> DataFrame:
     """(run, src, dst): input batch to output batch, self-loops left out."""
     return resolved.where(F.col("out_batch").isNotNull() & (F.col("input_batch") != F.col("out_batch"))).select(
@@ -378,7 +239,7 @@ def output_mixing_check(resolved: DataFrame, versions: DataFrame, ledger: DataFr
     from furrow.operators.mixing import FLAGS, _firing_pairs, _treated
     r = validated_runs(resolved).join(versions.select(F.col("run").alias("name"), "state"), "name").select(
         F.col("name").alias("run"), "seq", F.col("output_item").alias("item_code"), "warehouse",
-        F.col("out_batch").alias("output_batch"), *[F.col(f"state.{c}").alias(f"in_{c}") for c in FLAGS])
+        F.col("out_batch").alias("output_batch"), *[flag(f"state.{c}").alias(f"in_{c}") for c in FLAGS])
     r = r.where(F.col("in_is_organic") | _treated("in_"))
     bins = bin_contents(ledger, batches).select(
         F.col("item_code").alias("r_item"), F.col("warehouse").alias("r_wh"), F.col("batch_no").alias("resident_batch"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators import inheritance, sales
 from furrow.operators import processing as P
-from furrow.operators import sales
 from furrow.session import new_work_dir
 from furrow.settings import WARNING
-from furrow.sources.snapshots import upsert_table, write_snapshot
+from furrow.sources.snapshots import upsert_table, write_snapshot, written
 from furrow.sources.tables import Tables
 
 
@@ -50,8 +50,8 @@ def repack_entries(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def inherit_batch_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final attributes of every batch written by a run, applying runs in submission order."""
     t = Tables(spark, tables_dir)
-    versions = P.inherit_versions(_resolved(t), t.seed_batch)
-    return P.final_batch_states(versions)
+    versions = inheritance.inherit_versions(_resolved(t), t.seed_batch)
+    return inheritance.final_batch_states(versions)
 
 
 def batch_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def run_output_mixing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mixing conflicts of each run's output batch after inheritance, against its target bin."""
     t = Tables(spark, tables_dir)
     resolved = _resolved(t)
-    versions = P.inherit_versions(resolved, t.seed_batch)
+    versions = inheritance.inherit_versions(resolved, t.seed_batch)
     return P.output_mixing_check(resolved, versions, t.stock_ledger, t.seed_batch)
 
 
@@ -123,53 +123,39 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     returns one status row per active run.
     """
     t = Tables(spark, tables_dir)
-    resolved = P.validated_runs(_resolved(t)).cache()
+    resolved = written(P.validated_runs(_resolved(t)), "resolved-runs")
     block = policy != WARNING
-    reads = resolved.where(F.col("out_batch").isNotNull()).select(
-        F.col("name").alias("run"), "seq", F.col("out_batch").alias("batch"))
-    # A verdict depends on earlier runs only, so each round settles at least the next run of every chain.
-    nothing = resolved.select(F.col("name").alias("run")).limit(0)
-    rejected = _rejected_runs(resolved, t.seed_batch, nothing)
-    stopped = rejected.distinct().checkpoint()
-    while True:
-        posted = resolved.join(stopped.select(F.col("run").alias("name")), "name", "left_anti")
-        versions = P.inherit_versions(posted, t.seed_batch)
-        state = (P.state_after(resolved, versions, t.seed_batch) if check_after_inheritance
-                 else P.state_before(reads, versions, t.seed_batch))
-        checked = P.output_mixing_check(resolved, state, t.stock_ledger, t.seed_batch)
-        conflicts = checked.groupBy("run").agg(F.count(F.lit(1)).alias("conflicts")).checkpoint()
-        if not block:
-            break
-        blocked = conflicts.select("run")
-        rejected = _rejected_runs(resolved, t.seed_batch, blocked)
-        now = blocked.unionByName(rejected).distinct().checkpoint()
-        if now.exceptAll(stopped).isEmpty() and stopped.exceptAll(now).isEmpty():
-            break
-        stopped = now
-    states = P.final_batch_states(versions)
+
+    def conflicts(found: DataFrame) -> DataFrame:
+        checked = P.output_mixing_check(resolved, found, t.stock_ledger, t.seed_batch)
+        return checked.groupBy("run").agg(F.count(F.lit(1)).alias("conflicts"))
+
+    verdicts, versions = inheritance.settle_runs(resolved, t.seed_batch, conflicts, block, check_after_inheritance)
+    verdicts = written(verdicts, "run-verdicts")
+    posted = resolved.join(verdicts.where("stopped").select(F.col("run").alias("name")), "name", "left_anti")
+    states = inheritance.final_batch_states(versions)
     out = out_dir or new_work_dir(spark, "post_processing_runs")
     # A batch a run creates belongs to the run's output item; existing batches keep theirs.
     writers = versions.groupBy("out_batch").agg(F.max_by("run", "seq").alias("run")).join(
         resolved.select(F.col("name").alias("run"), "output_item"), "run")
     changes = states.join(writers.select(F.col("out_batch").alias("batch"), "output_item"), "batch").select(
-        F.col("batch").alias("name"), F.col("batch").alias("batch_id"), F.col("output_item").alias("item"), *P.STATE)
-    write_snapshot(upsert_table(t.seed_batch, changes, ["name"], update_columns=P.STATE), f"{out}/seed_batch")
+        F.col("batch").alias("name"), F.col("batch").alias("batch_id"), F.col("output_item").alias("item"), *inheritance.STATE)
+    write_snapshot(upsert_table(t.seed_batch, changes, ["name"], update_columns=inheritance.STATE), f"{out}/seed_batch")
     entries = P.repack_entries(posted)
     write_snapshot(entries, f"{out}/stock_entry_item")
     write_snapshot(P.ledger_deltas(entries), f"{out}/stock_ledger_delta")
-    status = (F.when(F.col("_rej").isNotNull(), F.lit("rejected"))
+    status = (F.when(F.col("rejected"), F.lit("rejected"))
               .when(F.col("conflicts").isNotNull() & F.lit(block), F.lit("blocked"))
               .when(F.col("conflicts").isNotNull(), F.lit("warned")).otherwise(F.lit("posted")))
-    summary = (resolved.join(conflicts.withColumnRenamed("run", "name"), "name", "left")
-               .join(rejected.select(F.col("run").alias("name"), F.lit(True).alias("_rej")), "name", "left")
+    summary = (resolved.join(verdicts.drop("seq").withColumnRenamed("run", "name"), "name")
                .select(F.col("name").alias("run"), "seq", "output_item", F.col("out_batch").alias("output_batch"),
                        P.entry_name(F.col("name"), F.col("stock_entry")).alias("stock_entry"), "waste_qty",
                        "loss_percent", F.coalesce("conflicts", F.lit(0)).cast("int").alias("conflicts"),
                        status.alias("status")))
     path = write_snapshot(summary, f"{out}/processing_run_status")
-    written = spark.read.schema(summary.schema).parquet(path)
+    result = spark.read.schema(summary.schema).parquet(path)
     # Posted runs are submitted, with their loss, output item and batch, and entry name written back.
-    done = written.where(F.col("status").isin("posted", "warned")).select(
+    done = result.where(F.col("status").isin("posted", "warned")).select(
         F.col("run").alias("name"), F.col("waste_qty").alias("_w"), F.col("loss_percent").alias("_l"),
         F.col("output_item").alias("_oi"), F.col("output_batch").alias("_ob"), F.col("stock_entry").alias("_se"))
     runs = t.processing_run.join(done, "name", "left")
@@ -179,26 +165,7 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
         runs = runs.withColumn(col, F.when(hit, F.col(new)).otherwise(F.col(col)))
     runs = runs.withColumn("docstatus", F.when(hit, F.lit(1)).otherwise(F.col("docstatus")))
     write_snapshot(runs.select(*t.processing_run.columns), f"{out}/processing_run")
-    return written
-
-
-def _rejected_runs(resolved: DataFrame, batches: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Runs whose input batch exists only as the output of a blocked or rejected earlier run."""
-    known = batches.select(F.col("name").alias("input_batch"))
-    producers = resolved.where(F.col("out_batch").isNotNull()).select(
-        F.col("name").alias("producer"), F.col("out_batch").alias("input_batch"), F.col("seq").alias("pseq"))
-    needy = resolved.join(known, "input_batch", "left_anti").select(
-        F.col("name").alias("run"), "input_batch", "seq").checkpoint()
-    stopped = blocked.checkpoint()
-    rejected = needy.limit(0).select("run")
-    while True:
-        live = producers.join(stopped.select(F.col("run").alias("producer")), "producer", "left_anti")
-        ok = needy.join(live, "input_batch").where(F.col("pseq") < F.col("seq")).select("run").distinct()
-        now = needy.select("run").join(ok, "run", "left_anti").join(stopped, "run", "left_anti").checkpoint()
-        if now.isEmpty():
-            return rejected
-        rejected = rejected.unionByName(now).checkpoint()
-        stopped = stopped.unionByName(now).checkpoint()
+    return result
 
 
 PROCESSING_RUN_VALIDATION_SQL = """

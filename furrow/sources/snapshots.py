@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.session import list_dir, path_exists
+from furrow.session import list_dir, new_work_dir, path_exists
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -24,6 +24,12 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the work area and read it back: later steps plan and run as if it were a stored table."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_snapshot(df, new_work_dir(spark, name)))
+
+
 def key_match(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
     """Condition that rows of two tables share a key; missing values are equal."""
     cond = None

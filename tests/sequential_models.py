@@ -44,9 +44,9 @@ def inherit(runs: list[dict], batches: dict[str, dict], per_run: dict | None = N
     def get(b):
         if b not in state:
             state[b] = {c: None for c in COPIED + ["treatment_name"]}
-            state[b].update({"is_organic": False, "is_gspp": False, **{f: False for f in FLAGS}})
+            state[b].update({f: False for f in FLAGS})
         s = state[b]
-        for f in FLAGS + ["is_organic", "is_gspp"]:
+        for f in FLAGS:
             s[f] = bool(s[f])
         return s
 
@@ -71,4 +71,28 @@ def inherit(runs: list[dict], batches: dict[str, dict], per_run: dict | None = N
     return {b: state[b] for b in written}
 
 
+def submit(runs: list[dict], batches: dict[str, dict], residents: list[str], after: bool = False) -> dict[str, str]:
+    """Status of each active run under the blocking policy, all runs working in one bin that holds ``residents``."""
+    alloc = allocate(runs, set(batches))
+    stored, posted, status = set(batches), [], {}
+
+    def kinds(b: dict) -> tuple[bool, bool]:
+        return bool(b.get("is_organic")), any(b.get(f) for f in FLAGS)
 
+    for r in sorted(runs, key=lambda r: r["seq"]):
+        if r["docstatus"] == 2:
+            continue
+        out = r["output_batch"] if not blank(r["output_batch"]) else alloc.get(r["name"])
+        one = {**r, "output_batch": out, "auto_create_batch": False}
+        left = inherit([*posted, *[one][:after]], batches)
+        organic, treated = kinds(left.get(out) or batches.get(out) or {})
+        met = [kinds(batches[b]) for b in residents if b != out]
+        if r["input_batch"] not in stored:
+            status[r["name"]] = "rejected"
+        elif out and any(organic and t or treated and o for o, t in met):
+            status[r["name"]] = "blocked"
+        else:
+            status[r["name"]] = "posted"
+            posted.append(one)
+            stored.add(out)
+    return status

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from furrow.operators import catalog, inventory, mixing, processing, sales
+from furrow.operators import catalog, inheritance, inventory, mixing, processing, sales
 from furrow.schemas import SCHEMAS
 from sequential_models import allocate, inherit
 
@@ -139,7 +139,7 @@ def test_inheritance_chain_keeps_organic(spark):
         _run("R1", 1, "Priming", "L"), _run("R2", 2, "Chemical Treatment", "L-PR"),
         _run("R3", 3, "Cleaning", "L-PR-T"), _run("R4", 4, "Cleaning", "L", out="X")])
     resolved = processing.resolve_output_batches(runs, processing.allocate_output_batches(runs, b))
-    states = {r.batch: r for r in processing.final_batch_states(processing.inherit_versions(resolved, b)).collect()}
+    states = {r.batch: r for r in inheritance.final_batch_states(inheritance.inherit_versions(resolved, b)).collect()}
     last = states["L-PR-T-C"]
     assert last.is_organic and last.is_primed and last.is_chemically_treated and not last.is_pelleted
     assert states["X"].germination_percent is None and states["X"].treatment_name == "X"
@@ -173,7 +173,7 @@ def test_inheritance_matches_sequential_model(spark):
     b = rows(spark, "seed_batch", list(base.values()))
     df = rows(spark, "processing_run", runs)
     resolved = processing.resolve_output_batches(df, processing.allocate_output_batches(df, b))
-    got = {r.batch: r.asDict() for r in processing.final_batch_states(processing.inherit_versions(resolved, b)).collect()}
+    got = {r.batch: r.asDict() for r in inheritance.final_batch_states(inheritance.inherit_versions(resolved, b)).collect()}
     assert set(got) == set(expected)
     for k, state in expected.items():
         for c, v in state.items():
