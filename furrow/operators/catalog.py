@@ -190,20 +190,14 @@ def sync_items(varieties: DataFrame, classes: DataFrame, items: DataFrame,
 ITEM_UPDATE_COLUMNS = ["item_name", "description", "item_group"]
 
 
-def item_changes(synced: DataFrame, stock_flags: bool = True) -> DataFrame:
-    """Sync results as stock_item rows.
-
-    Inserts carry the sync's fields and ``disabled`` false; with
-    ``stock_flags`` they also get the stock, batch and new-batch flags on
-    (as the sync creates items), otherwise those stay NULL.
-    """
+def item_changes(synced: DataFrame) -> DataFrame:
+    """Sync results as stock_item rows; inserts are stocked, have batches and create new ones."""
     ins = F.col("action") == "insert"
-    on = F.lit(True) if stock_flags else F.lit(None).cast("boolean")
+    on = F.when(ins, F.lit(True))
     return synced.select(
         "item_code", "item_name", "item_group", "description",
         F.when(ins, F.col("stock_uom")).alias("stock_uom"),
-        F.when(ins, on).alias("is_stock_item"), F.when(ins, on).alias("has_batch_no"),
-        F.when(ins, on).alias("create_new_batch"), F.when(ins, F.lit(False)).alias("disabled"))
+        on.alias("is_stock_item"), on.alias("has_batch_no"), on.alias("create_new_batch"), F.when(ins, F.lit(False)).alias("disabled"))
 
 
 def relinked_varieties(varieties: DataFrame, synced: DataFrame) -> DataFrame:

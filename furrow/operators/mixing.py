@@ -18,7 +18,7 @@ stock costs nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import flag, not_blank
@@ -98,34 +98,70 @@ def pair_message(warehouse, incoming, resident, rules) -> F.Column:
                     F.array_join(F.array_sort(rules), ", "), F.lit(")"))
 
 
-def mixing_verdict(incoming: DataFrame, conflicts: DataFrame, policy: str | None = WARNING) -> DataFrame:
+def count_conflicts(lines: DataFrame, bins: DataFrame) -> DataFrame:
+    """Lines with how many residents they conflict with (``pairs``) and how many rules these break (``broken``).
+
+    Counts of each kind of resident in a bin, less the line's own batch, give
+    both, so a crowded bin costs one row however many residents conflict.
+    """
+    b = bins.select("item_code", "warehouse", F.col("batch_no").alias("incoming_batch"), F.col("is_organic").alias("organic"),
+                    F.col("is_chemically_treated").alias("chemical"), _physical("").alias("physical"), _treated("").alias("treated"),
+                    (F.col("is_organic") & _treated("")).alias("both"))
+    kinds = ["organic", "chemical", "physical", "treated", "both"]
+    totals = b.where("organic OR treated").groupBy("item_code", "warehouse").agg(*[F.count_if(k).alias(f"n_{k}") for k in kinds])
+    counted = lines.join(totals, ["item_code", "warehouse"], "left").join(b, ["item_code", "warehouse", "incoming_batch"], "left")
+
+    def met(kind: str, when: F.Column) -> F.Column:
+        return F.when(when, F.coalesce(F.col(f"n_{kind}"), F.lit(0)) - flag(kind).cast("int")).otherwise(F.lit(0))
+
+    organic, chemical, physical, treated = F.col("in_is_organic"), F.col("in_is_chemically_treated"), _physical("in_"), _treated("in_")
+    return counted.select(
+        *lines.columns, (met("treated", organic) + met("organic", treated) - met("both", organic & treated)).alias("pairs"),
+        (met("chemical", organic) + met("organic", chemical) + met("physical", organic) + met("organic", physical)).alias("broken"))
+
+
+def first_conflicts(lines: DataFrame, bins: DataFrame) -> DataFrame:
+    """For each conflicting line, the resident of the lowest name that it conflicts with and the ``rules``.
+
+    A line's own batch is at most one of the residents, so the two lowest of
+    each kind are enough.
+    """
+    kinds = F.array_compact(F.array(F.when(F.col("is_organic"), F.lit("organic")), F.when(_treated(""), F.lit("treated"))))
+    near = bins.join(lines.select("item_code", "warehouse").distinct(), ["item_code", "warehouse"], "left_semi").withColumn("kind", F.explode(kinds))
+    rank = F.row_number().over(Window.partitionBy("item_code", "warehouse", "kind").orderBy("batch_no"))
+    lowest = near.withColumn("rank", rank).where(F.col("rank") <= 2).select(
+        "item_code", "warehouse", F.col("batch_no").alias("resident_batch"), *[F.col(c).alias(f"r_{c}") for c in FLAGS]).distinct()
+    met = lines.join(lowest, ["item_code", "warehouse"]).where(F.col("incoming_batch") != F.col("resident_batch")).withColumn("rules", _rules("in_", "r_"))
+    return met.where(F.size("rules") > 0).groupBy("document", "idx", "warehouse", "incoming_batch").agg(
+        F.min(F.struct("resident_batch", "rules")).alias("first")).select("document", "idx", "warehouse", "incoming_batch", "first.*")
+
+
+def mixing_verdict(incoming: DataFrame, bins: DataFrame, policy: str | None = WARNING) -> DataFrame:
     """Per document with incoming lines: pass, warn or block, with messages.
 
-    Under 'Warning' the message lists every pair in (idx, resident) order;
-    under 'Block' (also when settings are absent) only the first pair.
+    Verdict and number of pairs come from counts. Under 'Block' (also when
+    settings are absent) the message names the first pair, in (idx, resident)
+    order. Only under 'Warning', where it lists every pair, are pairs built,
+    and only for conflicting lines.
     """
     block = policy != WARNING
-    pairs = conflicts.groupBy("document", "idx", "resident_batch", "warehouse", "incoming_batch").agg(
-        F.collect_set("rule").alias("rules"))
-    pairs = pairs.withColumn("message", pair_message(F.col("warehouse"), F.col("incoming_batch"),
-                                                     F.col("resident_batch"), F.col("rules")))
-    per_doc = pairs.groupBy("document").agg(
-        F.count(F.lit(1)).cast("int").alias("pairs"),
-        F.min(F.struct("idx", "resident_batch", "message")).alias("first"),
-        *([] if block else [F.array_sort(F.collect_list(F.struct("idx", "resident_batch", "message")))
-                            .alias("all")]))
-    docs = incoming.select("document").distinct()
-    j = docs.join(per_doc, "document", "left")
-    has = F.coalesce(F.col("pairs"), F.lit(0)) > 0
-    verdict = F.when(~has, F.lit("pass")).otherwise(F.lit(BLOCK.lower() if block else "warn"))
+    counted = count_conflicts(incoming, bins)
+    conflicting = counted.where(F.col("pairs") > 0).drop("pairs", "broken")
     if block:
-        message = F.col("first.message")
+        named = first_conflicts(conflicting, bins)
     else:
-        message = F.array_join(F.transform("all", lambda p: p["message"]), "\n")
-    return j.select(
-        "document", verdict.alias("verdict"), F.coalesce("pairs", F.lit(0)).cast("int").alias("pairs"),
-        F.col("first.idx").alias("first_line"), F.col("first.resident_batch").alias("first_resident"),
-        F.when(has, message).alias("message"))
+        named = mixing_conflicts(conflicting, bins).groupBy("document", "idx", "resident_batch", "warehouse", "incoming_batch").agg(
+            F.collect_set("rule").alias("rules"))
+    pair = F.struct("idx", "resident_batch", pair_message(*[F.col(c) for c in (
+        "warehouse", "incoming_batch", "resident_batch", "rules")]).alias("message"))
+    listed = F.array(F.min(pair)) if block else F.array_sort(F.collect_list(pair))
+    messages = named.groupBy("document").agg(listed.alias("listed"))
+    found = counted.groupBy("document").agg(F.sum("pairs").cast("int").alias("pairs")).join(messages, "document", "left")
+    verdict = F.when(F.col("pairs") == 0, F.lit("pass")).otherwise(F.lit(BLOCK.lower() if block else "warn"))
+    first = F.get("listed", F.lit(0))
+    return found.select(
+        "document", verdict.alias("verdict"), "pairs", first["idx"].alias("first_line"), first["resident_batch"].alias("first_resident"),
+        F.array_join(F.transform("listed", lambda p: p["message"]), "\n").alias("message"))
 
 
 def resident_mixing_audit(bins: DataFrame) -> DataFrame:

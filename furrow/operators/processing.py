@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from furrow.functions.columns import blank_as_null, flag, is_blank, not_blank, operation_suffix
 from furrow.operators.documents import number_within_groups
 from furrow.operators.inventory import bin_contents
+from furrow.operators.mixing import FLAGS, mixing_conflicts
 
 DEC = "decimal(18,4)"
 DEC38 = "decimal(38,4)"
@@ -233,18 +234,17 @@ def processing_yield_summary(runs: DataFrame, varieties: DataFrame) -> DataFrame
     return g.withColumn("loss_percent", loss)
 
 
+def output_lines(resolved: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each run's output as an incoming stock line, with the flags that ``versions`` (run, state) give its batch."""
+    r = validated_runs(resolved).join(versions.select(F.col("run").alias("name"), "state"), "name")
+    return r.select(F.col("name").alias("run"), "seq", F.col("output_item").alias("item_code"), "warehouse",
+                    F.col("out_batch").alias("incoming_batch"), *[flag(f"state.{c}").alias(f"in_{c}") for c in FLAGS])
+
+
 def output_mixing_check(resolved: DataFrame, versions: DataFrame, ledger: DataFrame,
                         batches: DataFrame) -> DataFrame:
     """Conflicts of each run's output batch, as inherited, with other batches in its target bin."""
-    from furrow.operators.mixing import FLAGS, _firing_pairs, _treated
-    r = validated_runs(resolved).join(versions.select(F.col("run").alias("name"), "state"), "name").select(
-        F.col("name").alias("run"), "seq", F.col("output_item").alias("item_code"), "warehouse",
-        F.col("out_batch").alias("output_batch"), *[flag(f"state.{c}").alias(f"in_{c}") for c in FLAGS])
-    r = r.where(F.col("in_is_organic") | _treated("in_"))
-    bins = bin_contents(ledger, batches).select(
-        F.col("item_code").alias("r_item"), F.col("warehouse").alias("r_wh"), F.col("batch_no").alias("resident_batch"),
-        *[F.col(c).alias(f"r_{c}") for c in FLAGS])
-    bins = bins.where(F.col("r_is_organic") | _treated("r_"))
-    pairs = _firing_pairs(r, bins, ["item_code", "warehouse"], ["r_item", "r_wh"], "in_", "r_",
-                          "output_batch", "resident_batch")
-    return pairs.select("run", "seq", "item_code", "warehouse", "output_batch", "resident_batch", "rule")
+    lines = output_lines(resolved, versions).withColumnsRenamed({"run": "document", "seq": "idx"})
+    return mixing_conflicts(lines, bin_contents(ledger, batches)).select(
+        F.col("document").alias("run"), F.col("idx").alias("seq"), "item_code", "warehouse",
+        F.col("incoming_batch").alias("output_batch"), "resident_batch", "rule")

@@ -85,12 +85,12 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str, settings: Settings = D
                     out_dir: str | None = None) -> DataFrame:
     """The stock item table after applying the sync's changes, written as a new snapshot.
 
-    Updated items take the sync's name, description and group; new items
-    carry the sync's fields with ``disabled`` false and the other fields NULL.
+    Updated items take the sync's name, description and group; new items are
+    as the sync creates them, stocked in batches.
     """
     t = Tables(spark, tables_dir)
     synced = catalog.sync_items(t.seed_variety, t.seed_class, t.stock_item, settings)
-    items = upsert_table(t.stock_item, catalog.item_changes(synced, stock_flags=False), ["item_code"],
+    items = upsert_table(t.stock_item, catalog.item_changes(synced), ["item_code"],
                          update_columns=catalog.ITEM_UPDATE_COLUMNS)
     path = write_snapshot(items, out_dir or new_work_dir(spark, "stock_item"))
     return spark.read.schema(items.schema).parquet(path)
@@ -227,7 +227,7 @@ SELECT i.item_code, COALESCE(s.item_name, i.item_name) AS item_name,
        i.stock_uom, i.is_stock_item, i.has_batch_no, i.create_new_batch, i.disabled
 FROM stock_item i LEFT JOIN (SELECT * FROM s WHERE action = 'update') s ON s.item_code = i.item_code
 UNION ALL
-SELECT item_code, item_name, item_group, description, stock_uom, NULL, NULL, NULL, false
+SELECT item_code, item_name, item_group, description, stock_uom, true, true, true, false
 FROM s WHERE action = 'insert'
 """
 

@@ -11,21 +11,19 @@ from furrow.settings import WARNING
 from furrow.sources.tables import Tables
 
 
-def _conflicts(t: Tables):
-    incoming = mixing.incoming_lines(t.stock_entry, t.seed_batch)
-    bins = inventory.bin_contents(t.stock_ledger, t.seed_batch)
-    return incoming, mixing.mixing_conflicts(incoming, bins)
+def _incoming(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Incoming stock lines, and what the bins hold."""
+    return mixing.incoming_lines(t.stock_entry, t.seed_batch), inventory.bin_contents(t.stock_ledger, t.seed_batch)
 
 
 def mixing_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming stock lines that would mix organic and treated seed, one row per broken rule."""
-    return _conflicts(Tables(spark, tables_dir))[1]
+    return mixing.mixing_conflicts(*_incoming(Tables(spark, tables_dir)))
 
 
 def mixing_verdict(spark: SparkSession, tables_dir: str, policy: str | None = WARNING) -> DataFrame:
     """Pass, warn or block per stock document under the mixing policy."""
-    incoming, conflicts = _conflicts(Tables(spark, tables_dir))
-    return mixing.mixing_verdict(incoming, conflicts, policy)
+    return mixing.mixing_verdict(*_incoming(Tables(spark, tables_dir)), policy)
 
 
 def resident_mixing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import inheritance, sales
+from furrow.operators import inheritance, inventory, mixing, sales
 from furrow.operators import processing as P
 from furrow.session import new_work_dir
 from furrow.settings import WARNING
@@ -126,9 +126,11 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     resolved = written(P.validated_runs(_resolved(t)), "resolved-runs")
     block = policy != WARNING
 
+    bins = written(inventory.bin_contents(t.stock_ledger, t.seed_batch), "bins")
+
     def conflicts(found: DataFrame) -> DataFrame:
-        checked = P.output_mixing_check(resolved, found, t.stock_ledger, t.seed_batch)
-        return checked.groupBy("run").agg(F.count(F.lit(1)).alias("conflicts"))
+        counted = mixing.count_conflicts(P.output_lines(resolved, found), bins)
+        return counted.where(F.col("broken") > 0).select("run", F.col("broken").alias("conflicts"))
 
     verdicts, versions = inheritance.settle_runs(resolved, t.seed_batch, conflicts, block, check_after_inheritance)
     verdicts = written(verdicts, "run-verdicts")

@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from furrow.session import list_dir
 from furrow.sources.snapshots import SnapshotTable, key_match
 
+LISTED = "part string, folder string, origin string"
+
 
 class PartitionedTable:
     """A keyed table under ``root``, partitioned by the text column ``partition``."""
@@ -30,8 +32,15 @@ class PartitionedTable:
 
     def partitions(self) -> dict[str, str]:
         """Folder of each partition of the current version."""
-        listed = self.lists.read("part string, folder string")
-        return {} if listed is None else {r["part"]: r["folder"] for r in listed.collect()}
+        return {r["part"]: r["folder"] for r in self._listed() if r["folder"]}
+
+    def origins(self) -> dict[str, str]:
+        """What each partition was made from, where its writer noted it; also of partitions without rows."""
+        return {r["part"]: r["origin"] for r in self._listed()}
+
+    def _listed(self) -> list[Row]:
+        listed = self.lists.read(LISTED)
+        return [] if listed is None else listed.collect()
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions, with the partition column last."""
@@ -51,6 +60,7 @@ class PartitionedTable:
         columns = [*self.schema.names, self.partition]
         rows = rows.select(*columns)
         before = self.partitions()
+        changed = set()
         if before:
             # Only the keys of the whole table are read to find the partitions where these rows are now.
             keys = self.read().select(*self.keys, self.partition)
@@ -64,10 +74,21 @@ class PartitionedTable:
             rows = kept.join(rows, key_match(kept, rows, self.keys), "left_anti").unionByName(rows.drop("_from"))
             if not changed:
                 return changed
+        return self.replace(rows, changed)
+
+    def replace(self, rows: DataFrame, changed: Collection[str] = (), origins: dict[str, str] | None = None) -> set[str]:
+        """Write ``rows`` in place of the partitions ``changed`` and of those that ``rows`` fall in; returns all of these.
+
+        ``origins`` notes for each partition what it was made from.
+        """
+        before, noted = self.partitions(), self.origins()
         load = f"load={uuid4().hex}"
         # Each task writes one or two partitions; a large one is split over several tasks.
         rows.repartitionByRange(self.partition, *self.keys).write.partitionBy(self.partition).parquet(f"{self.data}/{load}")
         written = {name.split("=", 1)[1]: f"{load}/{name}" for name in list_dir(self.spark, f"{self.data}/{load}") if "=" in name}
-        after = {part: folder for part, folder in before.items() if part not in changed} | written if before else written
-        self.lists.write(self.spark.createDataFrame(list(after.items()), "part string, folder string").coalesce(1))
-        return changed if before else set(written)
+        changed = {*changed, *written}
+        after = {part: folder for part, folder in before.items() if part not in changed} | written
+        noted |= {part: (origins or {}).get(part) for part in changed}
+        listed = [(part, after.get(part), origin) for part, origin in noted.items() if part in after or origin]
+        self.lists.write(self.spark.createDataFrame(listed, LISTED).coalesce(1))
+        return changed

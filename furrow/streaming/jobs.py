@@ -112,7 +112,7 @@ def start_mixing_gate(documents: DataFrame, load_ledger: Callable[[], DataFrame]
         touched = incoming.select("item_code", "warehouse").distinct()
         ledger = load_ledger().join(touched, ["item_code", "warehouse"], "left_semi")
         bins = inventory.bin_contents(ledger, batches)
-        verdict = mixing.mixing_verdict(incoming, mixing.mixing_conflicts(incoming, bins), policy).cache()
+        verdict = mixing.mixing_verdict(incoming, bins, policy).cache()
         sink.write(verdict, batch_id)
         flagged = verdict.where(F.col("verdict") != "pass").select(
             F.lit("stock_entry").alias("table"), F.col("document").alias("name"), F.col("first_line").alias("idx"),

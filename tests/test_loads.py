@@ -7,9 +7,12 @@ import os
 
 import pytest
 from pyspark.sql.types import StructType
+from test_rules import D, rows
 
+from furrow.operators import inventory
 from furrow.session import new_work_dir
-from furrow.sources.ingest import import_damaged, import_documents
+from furrow.sources import balances
+from furrow.sources.ingest import import_damaged, import_documents, ingest_stock_ledger, ledger_table
 from furrow.sources.partitions import PartitionedTable
 
 SCHEMA = "k long, day date, note string"
@@ -78,3 +81,31 @@ def test_damaged_records_are_quarantined(spark, tmp_path):
     assert {(r.name, r.germination_percent, r.item) for r in records.collect()} == {("A", 90.5, None), ("D", None, "{}")}
     assert {tuple(r) for r in quarantine.collect()} == {
         ("B", "bad_value", lines[1]), (None, "broken", lines[2]), (None, "broken", lines[4]), (None, "broken", lines[6]), ("F", "bad_value", lines[7])}
+
+
+def test_kept_balances_follow_late_and_cancelled_entries(spark):
+    root = new_work_dir(spark, "ledger")
+    ledger, kept = ledger_table(spark, root), balances.balance_table(spark, root)
+    items = rows(spark, "stock_item", [{"item_code": "I"}])
+    batches = rows(spark, "seed_batch", [{"name": b, "item": "I"} for b in ("A", "B")])
+
+    def load(*entries):
+        ingest_stock_ledger(spark, rows(spark, "stock_ledger", [
+            {"entry_id": i, "posting_datetime": dt.datetime.fromisoformat(day), "item_code": "I", "batch_no": batch, "warehouse": "W",
+             "company": "C", "actual_qty": D(qty), "is_cancelled": cancelled} for i, day, batch, qty, cancelled in entries]), items, batches, root)
+
+    def stock():
+        found = inventory.bin_contents(balances.current_stock(ledger, kept), batches)
+        assert sorted(found.collect()) == sorted(inventory.bin_contents(ledger.read(), batches).collect())
+        return {r.batch_no: int(r.qty) for r in found.collect()}
+
+    assert stock() == {} and balances.update_balances(ledger, kept) == set()
+    load((1, "2026-01-05", "A", "10", False), (2, "2026-02-05", "A", "-4", None), (3, "2026-03-05", "B", "7", False))
+    assert stock() == {"A": 6, "B": 7}
+    assert balances.update_balances(ledger, kept) == {"2026-01", "2026-02", "2026-03"}
+    assert stock() == {"A": 6, "B": 7} and balances.stale_months(ledger, kept) == set()
+    # An entry of February arrives late, and March's only entry is cancelled.
+    load((4, "2026-02-20", "A", "5", False), (3, "2026-03-05", "B", "7", True))
+    assert stock() == {"A": 11} and balances.stale_months(ledger, kept) == {"2026-02", "2026-03"}
+    assert balances.update_balances(ledger, kept) == {"2026-02", "2026-03"}
+    assert stock() == {"A": 11} and balances.update_balances(ledger, kept) == set()

@@ -63,18 +63,41 @@ def test_mixing_cases_and_block_reports_first_pair(spark):
         {"name": "M4", "docstatus": 1, "items": [(1, "IA", D("1"), None, "W2", "B4", False)]},
         {"name": "M5", "docstatus": 2, "items": [(1, "IA", D("1"), None, "W2", "B1", False)]}])
     incoming = mixing.incoming_lines(docs, b)
-    conflicts = mixing.mixing_conflicts(incoming, inventory.bin_contents(ledger, b))
+    bins = inventory.bin_contents(ledger, b)
+    conflicts = mixing.mixing_conflicts(incoming, bins)
     got = sorted((r.document, r.resident_batch, r.rule) for r in conflicts.collect())
     assert got == [("M1", "B2", "R1"), ("M1", "B3", "R1"), ("M1", "B3", "R3"), ("M2", "B1", "R2"),
                    ("M2", "B1", "R4")]
-    blocked = {r.document: r for r in mixing.mixing_verdict(incoming, conflicts, "Block").collect()}
+    blocked = {r.document: r for r in mixing.mixing_verdict(incoming, bins, "Block").collect()}
     assert blocked["M1"].verdict == "block" and blocked["M1"].first_resident == "B2" and blocked["M1"].pairs == 2
     assert "B3" not in blocked["M1"].message
     assert blocked["M3"].verdict == "pass" and blocked["M3"].message is None
     assert "M5" not in blocked
-    warned = {r.document: r for r in mixing.mixing_verdict(incoming, conflicts, "Warning").collect()}
+    warned = {r.document: r for r in mixing.mixing_verdict(incoming, bins, "Warning").collect()}
     assert warned["M1"].verdict == "warn" and "B3" in warned["M1"].message
-    assert mixing.mixing_verdict(incoming, conflicts, None).where("verdict = 'block'").count() == 2
+    assert mixing.mixing_verdict(incoming, bins, None).where("verdict = 'block'").count() == 2
+
+
+def test_counted_conflicts_equal_the_listed_pairs(spark):
+    import random
+    chance = random.Random(3)
+    flags = mixing.FLAGS
+    b = rows(spark, "seed_batch", [{"name": f"B{i:02d}", "item": "I", **{f: chance.random() < 0.3 for f in flags}} for i in range(40)])
+    ledger = rows(spark, "stock_ledger", [
+        {"entry_id": i, "item_code": "I", "batch_no": f"B{chance.randrange(40):02d}", "warehouse": f"W{chance.randrange(3)}",
+         "actual_qty": D("2")} for i in range(60)])
+    docs = rows(spark, "stock_entry", [
+        {"name": f"M{d}", "docstatus": 1, "items": [(i, "I", D("1"), None, f"W{chance.randrange(4)}", f"B{chance.randrange(40):02d}", False)
+                                                    for i in range(1, 4)]} for d in range(30)])
+    incoming, bins = mixing.incoming_lines(docs, b), inventory.bin_contents(ledger, b)
+    listed = {}
+    for r in mixing.mixing_conflicts(incoming, bins).collect():
+        listed.setdefault((r.document, r.idx), []).append(r.resident_batch)
+    counted = {(r.document, r.idx): (r.pairs, r.broken) for r in mixing.count_conflicts(incoming, bins).collect()}
+    assert len(counted) == 90
+    assert counted == {line: (len(set(listed.get(line, []))), len(listed.get(line, []))) for line in counted}
+    first = {(r.document, r.idx): r.resident_batch for r in mixing.first_conflicts(incoming, bins).collect()}
+    assert first == {line: min(residents) for line, residents in listed.items()}
 
 
 def test_stock_balance_statuses(spark):
