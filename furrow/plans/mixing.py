@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import bin_history, inventory, mixing
 from furrow.settings import WARNING
+from furrow.sources.snapshots import written
 from furrow.sources.tables import Tables
 
 
@@ -23,7 +24,9 @@ def mixing_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixing_verdict(spark: SparkSession, tables_dir: str, policy: str | None = WARNING) -> DataFrame:
     """Pass, warn or block per stock document under the mixing policy."""
-    return mixing.mixing_verdict(*_incoming(Tables(spark, tables_dir)), policy)
+    incoming, bins = _incoming(Tables(spark, tables_dir))
+    # Read several times: summed from the ledger once.
+    return mixing.mixing_verdict(incoming, written(bins, "bins"), policy)
 
 
 def resident_mixing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
