@@ -207,13 +207,31 @@ def variety_stock_cover(balance: DataFrame, variety_lines_qty: DataFrame) -> Dat
     return j.select("variety", "stock", "weekly_sales", cover.alias("cover_weeks"))
 
 
-def as_date(value) -> Column:
-    return F.lit(value).cast("date")
-
-
 def stock_status_summary(balance: DataFrame) -> DataFrame:
     """Per warehouse and retest status: batches, quantity, and the organic and treated shares of it."""
     return balance.groupBy("warehouse", "status").agg(
         F.count_distinct("batch").alias("batches"), F.sum("qty").cast(DEC38).alias("qty"),
         F.sum(F.when(F.col("is_organic"), F.col("qty")).otherwise(F.lit(0))).cast(DEC38).alias("organic_qty"),
         F.sum(F.when(F.col("is_treated"), F.col("qty")).otherwise(F.lit(0))).cast(DEC38).alias("treated_qty"))
+
+
+def closing_stock_restatements(ledger: DataFrame, last_month) -> DataFrame:
+    """Month ends whose stock changed after the month was closed: the stock first reported, and as it stands now.
+
+    An entry that arrives after a month's end, but is posted in or before that
+    month, was missing from the report; so it was from those of all months up
+    to its arrival. ``last_month`` is the first day of the last month closed.
+    """
+    keys = ["item_code", "warehouse", "month"]
+    entries = uncancelled(ledger).select("item_code", "warehouse", "actual_qty", "creation", F.trunc("posting_datetime", "month").alias("month"))
+    last = F.lit(last_month).cast("date")
+    missed = F.least(F.add_months(F.trunc("creation", "month"), -1), last)
+    late = entries.where(F.col("month") <= missed).withColumn("month", F.explode(F.sequence("month", missed, F.expr("INTERVAL 1 MONTH"))))
+    late = late.groupBy(*keys).agg(F.sum("actual_qty").alias("late_qty"), F.count("*").alias("late_entries"), F.max("creation").alias("last_arrival"))
+    # One row per bin and month remains, so a busy bin has no more rows than months.
+    moved = entries.where(F.col("month") <= last).groupBy(*keys).agg(F.sum("actual_qty").alias("moved"))
+    restated = F.sum("moved").over(Window.partitionBy("item_code", "warehouse").orderBy("month"))
+    stock = moved.join(late, keys, "full").withColumn("restated", F.coalesce(restated, F.lit(0)))
+    return stock.where(F.col("late_qty") != 0).select(
+        "item_code", "warehouse", F.last_day("month").alias("month_end"), (F.col("restated") - F.col("late_qty")).cast(DEC38).alias("reported_qty"),
+        F.col("restated").cast(DEC38).alias("restated_qty"), "late_entries", "last_arrival")

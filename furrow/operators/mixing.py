@@ -164,6 +164,26 @@ def mixing_verdict(incoming: DataFrame, bins: DataFrame, policy: str | None = WA
         F.array_join(F.transform("listed", lambda p: p["message"]), "\n").alias("message"))
 
 
+def suggest_storage_bins(stock_entries: DataFrame, incoming: DataFrame, bins: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """For each conflicting line, the warehouse of its company where the batch may go: the one with most stock of the item.
+
+    ``warehouses`` has (company, warehouse). Ties go to the lowest name; there
+    may be no such warehouse. Lines of one company, item and batch share their
+    answer, so a busy item is judged once for each of its batches.
+    """
+    owners = stock_entries.select(F.col("name").alias("document"), "company").dropDuplicates(["document"])
+    lines = count_conflicts(incoming, bins).where(F.col("pairs") > 0).join(owners, "document")
+    case = ["company", "item_code", "incoming_batch"]
+    asked = lines.select(*case, *[f"in_{c}" for c in FLAGS]).distinct().join(warehouses, "company")
+    stock = bins.groupBy("item_code", "warehouse").agg(F.sum("qty").alias("stock_qty"))
+    free = count_conflicts(asked, bins).where(F.col("pairs") == 0).join(stock, ["item_code", "warehouse"], "left").withColumn(
+        "stock_qty", F.coalesce("stock_qty", F.lit(0)).cast("decimal(38,4)"))
+    best = free.groupBy(*case).agg(F.min(F.struct((-F.col("stock_qty")).alias("order"), "warehouse", "stock_qty")).alias("best"))
+    return lines.join(best, case, "left").select(
+        "document", "idx", "item_code", F.col("incoming_batch").alias("batch_no"), F.col("warehouse").alias("target_warehouse"),
+        F.col("best.warehouse").alias("suggested_warehouse"), F.col("best.stock_qty").alias("stock_qty"))
+
+
 def resident_mixing_audit(bins: DataFrame) -> DataFrame:
     """Bins already holding incompatible batches: ordered pairs (a, b) and the rules they break."""
     left = bins.select(F.col("item_code"), F.col("warehouse"), F.col("batch_no").alias("batch_a"),

@@ -84,6 +84,11 @@ def stock_status_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> D
     return inventory.stock_status_summary(balance)
 
 
+def closing_stock_restatements(spark: SparkSession, tables_dir: str, last_month=dt.date(2026, 6, 1)) -> DataFrame:
+    """Month-end stock that late entries changed after the month was closed, for valuation audits."""
+    return inventory.closing_stock_restatements(Tables(spark, tables_dir).stock_ledger, last_month)
+
+
 _LEDGER = """(SELECT l.*, b.* EXCLUDE (name), b.name AS batch
    FROM stock_ledger l JOIN seed_batch b ON b.name = l.batch_no
    WHERE NOT COALESCE(l.is_cancelled, false)
@@ -215,3 +220,15 @@ SELECT warehouse, status, COUNT(DISTINCT batch) AS batches, CAST(SUM(qty) AS DEC
        CAST(SUM(CASE WHEN is_treated THEN qty ELSE 0 END) AS DECIMAL(38,4)) AS treated_qty
 FROM b GROUP BY warehouse, status
 """
+
+CLOSING_STOCK_RESTATEMENTS_SQL = """
+WITH entries AS (SELECT * FROM stock_ledger WHERE is_cancelled IS NOT TRUE),
+closes AS (SELECT CAST(unnest(range(TIMESTAMP '2019-08-01', TIMESTAMP '2026-07-02', INTERVAL 1 MONTH)) AS TIMESTAMP) AS closed),
+stock AS (
+  SELECT item_code, warehouse, closed, SUM(actual_qty) AS restated, COALESCE(SUM(actual_qty) FILTER (WHERE creation < closed), 0) AS reported,
+         COUNT(*) FILTER (WHERE creation >= closed) AS late_entries, MAX(creation) FILTER (WHERE creation >= closed) AS last_arrival
+  FROM entries JOIN closes ON posting_datetime < closed GROUP BY ALL)
+SELECT item_code, warehouse, CAST(closed - INTERVAL 1 DAY AS DATE) AS month_end, CAST(reported AS DECIMAL(38,4)) AS reported_qty,
+       CAST(restated AS DECIMAL(38,4)) AS restated_qty, late_entries, last_arrival
+FROM stock WHERE reported <> restated
+"""

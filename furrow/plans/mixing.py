@@ -29,6 +29,13 @@ def mixing_verdict(spark: SparkSession, tables_dir: str, policy: str | None = WA
     return mixing.mixing_verdict(incoming, written(bins, "bins"), policy)
 
 
+def suggest_storage_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where incoming stock that would mix organic and treated seed can go instead."""
+    t = Tables(spark, tables_dir)
+    incoming, bins = _incoming(t)
+    return mixing.suggest_storage_bins(t.stock_entry, incoming, written(bins, "bins"), t.stock_ledger.select("company", "warehouse").distinct())
+
+
 def resident_mixing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bins that already hold incompatible batches together."""
     t = Tables(spark, tables_dir)
@@ -153,3 +160,21 @@ SELECT entry_id, rule, voucher_no, posting_datetime, item_code, batch_no, from_w
        COUNT(*) AS residents, SUM(qty) AS resident_qty
 FROM ({_RULES}) GROUP BY ALL
 """
+
+SUGGEST_STORAGE_BINS_SQL = f"""
+WITH bins AS ({_BINS}), inc AS ({_INCOMING}), c AS ({MIXING_CONFLICTS_SQL}),
+lines AS (
+  SELECT i.*, e.company FROM inc i JOIN (SELECT DISTINCT name, company FROM stock_entry) e ON e.name = i.document
+  WHERE EXISTS (SELECT 1 FROM c WHERE c.document = i.document AND c.idx = i.idx)),
+free AS (
+  SELECT l.document, l.idx, w.warehouse,
+         COALESCE((SELECT SUM(qty) FROM bins b WHERE b.item_code = l.item_code AND b.warehouse = w.warehouse), 0) AS stock
+  FROM lines l JOIN (SELECT DISTINCT company, warehouse FROM stock_ledger) w ON w.company = l.company
+  WHERE NOT EXISTS (
+    SELECT 1 FROM bins b WHERE b.item_code = l.item_code AND b.warehouse = w.warehouse AND b.batch_no <> l.incoming_batch
+      AND ((l.org AND (b.chem OR b.phys)) OR ((l.chem OR l.phys) AND b.org)))),
+best AS (SELECT * FROM free QUALIFY row_number() OVER (PARTITION BY document, idx ORDER BY stock DESC, warehouse) = 1)
+SELECT l.document, l.idx, l.item_code, l.incoming_batch AS batch_no, l.warehouse AS target_warehouse,
+       b.warehouse AS suggested_warehouse, CAST(b.stock AS DECIMAL(38,4)) AS stock_qty
+FROM lines l LEFT JOIN best b ON b.document = l.document AND b.idx = l.idx
+"""
