@@ -169,6 +169,31 @@ def batch_lineage(edges: DataFrame, closure: DataFrame) -> DataFrame:
         "batch", "ancestor", F.col("depth").cast("int"), F.coalesce("runs", F.lit(0)).cast("int").alias("runs"))
 
 
+def organic_claim_audit(batches: DataFrame, written_states: DataFrame, closure: DataFrame, bins: DataFrame, lines: DataFrame) -> DataFrame:
+    """Batches carried as organic that are treated or come from treated or non-organic batches, with their stock and sales.
+
+    ``written_states`` has the batches that runs wrote, with the flags these
+    left; the others are as in ``batches``. An ancestor that is in neither has
+    no flags, so it is not organic.
+    """
+    def flags(found: DataFrame, name: str) -> DataFrame:
+        return found.select(F.col(name).alias("batch"), flag("is_organic").alias("organic"), flag("is_chemically_treated").alias("chemical"))
+
+    now = flags(written_states, "batch")
+    now = now.unionByName(flags(batches, "name").join(now, "batch", "left_anti"))
+    origins = closure.join(now.withColumnRenamed("batch", "ancestor"), "ancestor", "left")
+    unfit = origins.where(flag("chemical") | ~flag("organic")).groupBy("batch").agg(
+        F.count("*").alias("unfit"), F.min(F.struct("depth", "ancestor")).alias("nearest"))
+    claims = now.where("organic").join(unfit, "batch", "left").where(F.col("chemical") | F.col("unfit").isNotNull())
+    stock = bins.groupBy(F.col("batch_no").alias("batch")).agg(F.sum("qty").alias("stock"))
+    sold = lines.groupBy(F.col("batch_no").alias("batch")).agg(F.sum("qty").alias("sold"), F.count_distinct("customer").alias("customers"))
+    none = F.lit(0)
+    return claims.join(stock, "batch", "left").join(sold, "batch", "left").select(
+        "batch", F.col("chemical").alias("chemically_treated"), F.coalesce("unfit", none).alias("unfit_ancestors"),
+        F.col("nearest.ancestor").alias("nearest_unfit"), F.coalesce("stock", none).cast(DEC38).alias("stock_qty"),
+        F.coalesce("sold", none).cast(DEC38).alias("sold_qty"), F.coalesce("customers", none).alias("customers"))
+
+
 def recall_trace(lines: DataFrame, closure: DataFrame, origins: DataFrame) -> DataFrame:
     """Per (origin, customer): the origin's sold batches and descendants bought by that customer.
 

@@ -74,6 +74,16 @@ def recall_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.recall_trace(lines, closure, origins)
 
 
+def organic_claim_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches whose organic claim their treatment or origin contradicts, for certification audits."""
+    t = Tables(spark, tables_dir)
+    resolved = written(_resolved(t), "resolved-runs")
+    states = inheritance.final_batch_states(inheritance.inherit_versions(resolved, t.seed_batch))
+    lines = sales.posted_sales_lines(t.invoice_line, F.col("batch_no").isNotNull(), ["batch_no", "customer", "qty"])
+    return P.organic_claim_audit(t.seed_batch, written(states, "batch-states"), P.batch_closure(P.lineage_edges(resolved)),
+                                 inventory.bin_contents(t.stock_ledger, t.seed_batch), lines)
+
+
 def cancel_processing_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cancelled runs with the ledger rows their entries cancel; the new ledger is written."""
     t = Tables(spark, tables_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from sequential_models import inherit, submit
+from sequential_models import submit
 from test_rules import D, _run, rows
 
 from furrow.operators import inheritance, processing
@@ -62,3 +62,20 @@ def test_blocked_runs_match_one_run_at_a_time(spark, after, monkeypatch):
     expected = submit(runs, stored, residents, after)
     assert set(expected.values()) == {"posted", "blocked", "rejected"}
     assert {r.run: r.status for r in result.collect()} == expected
+
+
+def test_organic_claims_against_treatment_and_origin(spark):
+    folder = new_work_dir(spark, "claims")
+    stored = [{"name": "O", "item": "I", "is_organic": True}, {"name": "N", "item": "I"}, {"name": "T", "item": "I", "is_organic": True, "is_chemically_treated": True}]
+    # X is organic through O, but N went into it before; O-C and its child are clean; Y comes from treated T over two runs.
+    runs = [_run("R1", 1, "Cleaning", "N", out="X"), _run("R2", 2, "Cleaning", "O", out="X"), _run("R3", 3, "Cleaning", "O"),
+            _run("R4", 4, "Grading", "O-C"), _run("R5", 5, "Grading", "T"), _run("R6", 6, "Grading", "T-G", out="Y")]
+    ledger = [{"entry_id": i, "item_code": "I", "batch_no": "T", "warehouse": w, "actual_qty": D("4")} for i, w in enumerate("VW")]
+    line = {"docstatus": 1, "item_code": "I", "batch_no": "Y", "amount": D("1")}
+    lines = [{**line, "invoice": "1", "idx": 1, "customer": "C", "qty": D("5")}, {**line, "invoice": "1", "idx": 1, "customer": "C", "qty": D("5")},
+             {**line, "invoice": "2", "idx": 1, "customer": "C", "qty": D("-2")}, {**line, "invoice": "3", "idx": 1, "customer": "E", "qty": D("1"), "docstatus": 0}]
+    for table, records in (("seed_batch", stored), ("processing_run", runs), ("stock_ledger", ledger), ("invoice_line", lines)):
+        rows(spark, table, records).write.parquet(f"{folder}/{table}.parquet")
+    assert {tuple(r) for r in plans.organic_claim_audit(spark, folder).collect()} == {
+        ("T", True, 0, None, D("8"), D("0"), 0), ("T-G", True, 1, "T", D("0"), D("0"), 0),
+        ("Y", True, 2, "T-G", D("0"), D("3"), 1), ("X", False, 1, "N", D("0"), D("0"), 0)}
