@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from furrow.functions.columns import is_blank, not_blank
 from furrow.operators.documents import unnest_lines
 from furrow.schemas import LIFECYCLE_STAGES, MONTHS, OPERATION_TYPES, PLAN_STATUSES, TARGET_FOR
+from furrow.sources.snapshots import written
 
 
 def check_hierarchy(varieties: DataFrame, classes: DataFrame) -> DataFrame:
@@ -57,10 +58,11 @@ def check_links(varieties: DataFrame, classes: DataFrame, items: DataFrame, batc
                 plans: DataFrame) -> DataFrame:
     """Dangling references: one row per distinct (source, name, value).
 
-    Every table is scanned once for all of its references; the references
-    are made distinct and anti-joined in one pass against the union of all
-    targets, keyed by (source, value). The plan's entity link carries its
-    target kind in the key.
+    Only the distinct values of each reference are compared with the
+    targets, keyed by (source, value); the plan's entity link carries its
+    target kind in the key. The values without a target are written out,
+    and a second scan finds the rows that name them: as long as few values
+    dangle, no reference of a fact table is shuffled row by row.
     """
     lines = unnest_lines(forecasts, "forecast_items")
     tlines = unnest_lines(plans, "target_items")
@@ -75,7 +77,7 @@ def check_links(varieties: DataFrame, classes: DataFrame, items: DataFrame, batc
     ]).withColumn("key", F.col("source"))
     entity = plans.select(F.lit(ENTITY).alias("source"), "name", F.col("target_entity").alias("value"),
                           F.concat(F.lit(ENTITY + ":"), F.coalesce("target_for", F.lit(""))).alias("key"))
-    refs = refs.unionByName(entity).where(not_blank("value")).distinct()
+    refs = refs.unionByName(entity).where(not_blank("value"))
     item_codes = items.select(F.col("item_code").alias("value"))
     codes = classes.select(F.col("code").alias("value"))
     names = varieties.select(F.col("name").alias("value"))
@@ -89,7 +91,8 @@ def check_links(varieties: DataFrame, classes: DataFrame, items: DataFrame, batc
         entity_targets(customers, invoice_lines, forecasts).select(
             "value", F.concat(F.lit(ENTITY + ":"), F.col("target_for")).alias("key")),
     ]).where(F.col("value").isNotNull())
-    return refs.join(targets, ["key", "value"], "left_anti").select("source", "name", "value")
+    missing = written(refs.select("key", "value").distinct().join(targets, ["key", "value"], "left_anti"), "missing_targets")
+    return refs.join(missing, ["key", "value"], "left_semi").select("source", "name", "value").distinct()
 
 
 def _failures(df: DataFrame, table: str, name: str, checks: list[tuple[str, str, Column]],

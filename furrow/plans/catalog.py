@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import catalog, planning
+from furrow.operators import catalog, planning, similar_names
 from furrow.session import new_work_dir
 from furrow.settings import DEFAULT_SETTINGS, Settings
 from furrow.sources.ingest import import_documents
@@ -108,6 +108,11 @@ def shared_linked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.shared_linked_items(Tables(spark, tables_dir).seed_variety)
 
 
+def similar_commercial_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commercial names that could be confused with another variety's, to catch before registration."""
+    return similar_names.similar_commercial_names(Tables(spark, tables_dir).seed_variety)
+
+
 def import_varieties(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate variety records, quarantine the rejected ones and write the accepted catalog."""
     t = Tables(spark, tables_dir)
@@ -190,6 +195,24 @@ SELECT linked_item AS item_code, list(name ORDER BY name) AS varieties, CAST(COU
 FROM seed_variety WHERE linked_item <> '' GROUP BY linked_item HAVING COUNT(*) >= 2
 """
 
+SIMILAR_COMMERCIAL_NAMES_SQL = r"""
+WITH e AS (SELECT name AS variety, seed_crop AS crop, unnest(commercial_names).commercial_name AS raw FROM seed_variety),
+c AS (SELECT crop, variety, lower(trim(regexp_replace(raw, '[\s\p{Z}]+', ' ', 'g'))) AS name FROM e),
+n AS (SELECT crop, name, COUNT(DISTINCT variety) AS varieties, MIN(variety) AS carrier FROM c WHERE name <> '' GROUP BY ALL),
+p AS (SELECT a.crop, a.name, b.name AS other FROM n a JOIN n b ON a.crop = b.crop AND a.name <> b.name
+      WHERE abs(length(a.name) - length(b.name)) <= 1
+        AND NOT (a.varieties = 1 AND b.varieties = 1 AND a.carrier = b.carrier)
+        -- One letter apart: what the names share at the start and at the end covers all but one letter of the longer.
+        AND EXISTS (SELECT 1 FROM range(0, greatest(length(a.name), length(b.name))) t(i)
+                    WHERE left(a.name, i) = left(b.name, i)
+                      AND CASE WHEN length(a.name) >= length(b.name) THEN substr(a.name, i + 2) ELSE substr(a.name, i + 1) END
+                        = CASE WHEN length(b.name) >= length(a.name) THEN substr(b.name, i + 2) ELSE substr(b.name, i + 1) END)),
+s AS (SELECT crop, name, COUNT(*) AS similar_names, MIN(other) AS first_similar FROM p GROUP BY ALL)
+SELECT n.crop, n.name, n.varieties, COALESCE(s.similar_names, 0) AS similar_names, s.first_similar
+FROM n LEFT JOIN s ON s.crop = n.crop AND s.name = n.name
+WHERE n.varieties > 1 OR s.similar_names > 0
+"""
+
 FILL_TARGET_LINE_CROP_SQL = """
 WITH l AS (SELECT p.name AS plan, unnest(p.target_items, recursive := true) FROM target_plan p)
 SELECT l.plan, l.idx, l.seed_variety, l.seed_crop AS stored_crop, v.seed_crop,

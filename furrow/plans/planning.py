@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.operators import planning, sales
+from furrow.operators import planning, sales, seasons
 from furrow.operators.documents import nest_lines
 from furrow.session import new_work_dir
 from furrow.sources.snapshots import write_snapshot
@@ -102,6 +102,13 @@ def fiscal_month_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.fiscal_month_windows(t.target_plan, t.fiscal_year)
 
 
+def spread_annual_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-year target lines spread over the months by past sales, to track achievement monthly."""
+    t = Tables(spark, tables_dir)
+    lines = sales.posted_sales_lines(t.invoice_line, columns=["item_code", "posting_date", "qty"])
+    return seasons.spread_annual_targets(t.target_plan, t.fiscal_year, t.seed_variety, lines)
+
+
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posted forecast lines against actual sales in the forecast year."""
     t = Tables(spark, tables_dir)
@@ -302,6 +309,28 @@ SELECT fiscal_year, month,
 FROM j
 """
 
+SPREAD_ANNUAL_TARGETS_SQL = f"""
+WITH l AS (SELECT p.name AS plan, x.idx, x.seed_variety, f.year_start_date AS ys, NULLIF(v.linked_item, '') AS item,
+                  COALESCE(x.target_qty, 0) AS q, COALESCE(x.target_amount, 0) AS a
+           FROM target_plan p JOIN fiscal_year f ON f.name = p.fiscal_year, unnest(p.target_items) t(x)
+           LEFT JOIN seed_variety v ON v.name = x.seed_variety
+           WHERE p.docstatus <> 2 AND COALESCE(list_position({_MONTHS}, x.month), 0) = 0),
+w AS (SELECT s.item_code AS item, f.year_start_date AS ys, month(s.posting_date) AS m, greatest(SUM(s.qty), 0) AS qty
+      FROM {_POSTED} s JOIN fiscal_year f ON s.posting_date < f.year_start_date GROUP BY 1, 2, 3),
+m AS (SELECT l.*, k, CAST(date_trunc('month', l.ys) + to_months(CAST(k AS INTEGER)) AS DATE) AS month FROM l, range(12) r(k)),
+j AS (SELECT m.*, COALESCE(w.qty, 0) AS qty FROM m LEFT JOIN w ON w.item = m.item AND w.ys = m.ys AND w.m = month(m.month)),
+u AS (SELECT *, CASE WHEN SUM(qty) OVER (PARTITION BY plan, idx) = 0 THEN 1 ELSE qty END AS weight FROM j),
+c AS (SELECT *, CAST(SUM(weight) OVER (PARTITION BY plan, idx ORDER BY k) * 10000 AS HUGEINT) AS upto,
+             CAST(SUM(weight) OVER (PARTITION BY plan, idx) * 10000 AS HUGEINT) AS total,
+             CAST(q * 10000 AS HUGEINT) AS tq, CAST(a * 10000 AS HUGEINT) AS ta FROM u),
+r AS (SELECT *, sign(tq) * ((2 * abs(tq) * upto + total) // (2 * total)) AS rq,
+             sign(ta) * ((2 * abs(ta) * upto + total) // (2 * total)) AS ra FROM c)
+SELECT plan, idx, month, seed_variety,
+       CAST((rq - COALESCE(LAG(rq) OVER o, 0)) / 10000 AS DECIMAL(18,4)) AS target_qty,
+       CAST((ra - COALESCE(LAG(ra) OVER o, 0)) / 10000 AS DECIMAL(18,4)) AS target_amount
+FROM r WINDOW o AS (PARTITION BY plan, idx ORDER BY k)
+"""
+
 FORECAST_ACCURACY_SQL = f"""
 WITH s AS {_POSTED},
 l AS (SELECT f.name AS forecast, f.fiscal_year, f.customer, unnest(f.forecast_items, recursive := true)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import catalog, processing, sales, search, validation
 from furrow.session import new_work_dir
+from furrow.sources import text_index
 from furrow.sources.snapshots import write_snapshot
 from furrow.sources.tables import Tables
 
@@ -80,6 +81,16 @@ def search_master(spark: SparkSession, tables_dir: str, text: str = "ka") -> Dat
     return search.search_master(v, text).select("name", "variety_name")
 
 
+def search_variety_index(spark: SparkSession, tables_dir: str, text: str = "ka", index_dir: str | None = None) -> DataFrame:
+    """The picker's variety search answered from an index of three-letter pieces.
+
+    ``index_dir`` names an index written by ``text_index.write_index``; without it the job writes one first.
+    """
+    index_dir = index_dir or text_index.write_index(Tables(spark, tables_dir).seed_variety, "name", search.VARIETY_SEARCH_FIELDS,
+                                                    new_work_dir(spark, "variety_index"))
+    return search.search_master(text_index.candidates(spark, index_dir, "name", text), text).select("name", "variety_name")
+
+
 def search_all_masters(spark: SparkSession, tables_dir: str, text: str = "to") -> DataFrame:
     """Crops, segments, subsegments, varieties and cooperative members matching one search text."""
     t = Tables(spark, tables_dir)
@@ -211,6 +222,8 @@ WHERE contains(lower(name), 'ka') OR contains(lower(variety_name), 'ka') OR cont
    OR contains(lower(seed_segment), 'ka') OR contains(lower(default_commercial_name), 'ka')
 """
 
+SEARCH_VARIETY_INDEX_SQL = SEARCH_MASTER_SQL
+
 SEARCH_BATCHES_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY name) AS INTEGER) AS position, name, batch_id
 FROM seed_batch WHERE item = 'ITM-00000007' AND (name ILIKE '%lot-0%' OR batch_id ILIKE '%lot-0%')
