@@ -88,21 +88,32 @@ def bin_balances(ledger: DataFrame) -> DataFrame:
         F.max("posting_datetime").alias("last_posting"))
 
 
+def bin_balance_sink(root: str, shelves: int = 256) -> KeyedLogSink:
+    """A sink for bin balances that are looked up by item and warehouse."""
+    return KeyedLogSink(root, ["item_code", "batch_no", "warehouse"], ["item_code", "warehouse"], shelves)
+
+
 def start_bin_balance_stream(ledger: DataFrame, sink: KeyedLogSink, checkpoint_dir: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keep per-bin balances current in ``sink``."""
     return _run(bin_balances(ledger), "update", lambda b, i: sink.write(b, i), checkpoint_dir, available_now)
 
 
-def start_mixing_gate(documents: DataFrame, load_ledger: Callable[[], DataFrame],
+def start_mixing_gate(documents: DataFrame, load_ledger: Callable[[], DataFrame] | None,
                       load_batches: Callable[[], DataFrame], sink: KeyedLogSink, violations: KeyedLogSink,
-                      checkpoint_dir: str, policy: str | None = WARNING, available_now: bool = True) -> StreamingQuery:
+                      checkpoint_dir: str, policy: str | None = WARNING, available_now: bool = True,
+                      balances: KeyedLogSink | None = None) -> StreamingQuery:
     """Check stock documents as they arrive; publish one verdict per document.
 
     Each micro-batch re-reads the ledger and batches through the loaders, so
     it sees the stock as it stands then. Only the bins the batch's lines
     move into are summed. Documents that warn or block are also written to
     ``violations``.
+
+    With ``balances``, the sink of :func:`start_bin_balance_stream`, the gate
+    looks its bins up there and never reads the ledger; it is then as current
+    as that stream. Make that sink with ``bin_balance_sink`` and compact it
+    regularly.
     """
     docs = documents.dropDuplicates(["name"])
 
@@ -110,7 +121,11 @@ def start_mixing_gate(documents: DataFrame, load_ledger: Callable[[], DataFrame]
         batches = load_batches()
         incoming = mixing.incoming_lines(batch, batches).cache()
         touched = incoming.select("item_code", "warehouse").distinct()
-        ledger = load_ledger().join(touched, ["item_code", "warehouse"], "left_semi")
+        if balances:
+            ledger = balances.read(batch.sparkSession, BIN_SCHEMA, only=touched).select(
+                "item_code", "batch_no", "warehouse", F.col("qty").alias("actual_qty"), F.lit(False).alias("is_cancelled"))
+        else:
+            ledger = load_ledger().join(touched, ["item_code", "warehouse"], "left_semi")
         bins = inventory.bin_contents(ledger, batches)
         verdict = mixing.mixing_verdict(incoming, bins, policy).cache()
         sink.write(verdict, batch_id)

@@ -6,6 +6,9 @@ import datetime as dt
 import uuid
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from furrow.operators import inventory, mixing
 from furrow.schemas import SCHEMAS
 from furrow.session import work_area
 from furrow.streaming import jobs
@@ -68,3 +71,42 @@ def test_bin_balance_stream_keeps_null_batches_apart(spark):
     jobs.start_bin_balance_stream(stream, sink, f"{work}/ckpt").awaitTermination()
     got = {(r.batch_no, float(r.qty), r.entries, r.last_posting) for r in sink.read(spark, jobs.BIN_SCHEMA).collect()}
     assert got == {("B", 4.0, 2, t0), (None, 2.0, 1, t0)}
+
+
+def test_compacted_sink_keeps_the_latest_rows(spark):
+    sink = KeyedLogSink(f"{work_area(spark)}/sink-{uuid.uuid4().hex[:8]}", ["k", "part"], ["k"], shelves=4)
+    schema = spark.createDataFrame([], "k string, part int, v int").schema
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    latest = lambda only=None: sorted((r.k, r.part, r.v) for r in sink.read(spark, schema, only).collect())
+    assert latest() == [] and sink.compact(spark, schema) is None
+    sink.write(rows(("a", 1, 1), ("b", 1, 1), ("c", None, 1)), 0)
+    sink.write(rows(("a", 1, 2)), 1)
+    sink.write(rows(("b", 1, 3)), 2)
+    expected = [("a", 1, 2), ("b", 1, 3), ("c", None, 1)]
+    assert latest() == expected and sink.compact(spark, schema) == 1 and latest() == expected
+    assert sink.compact(spark, schema) is None
+    # The newest batch runs again, and its second attempt counts.
+    sink.write(rows(("b", 1, 4), ("a", 2, 4)), 2)
+    sink.write(rows(("c", None, 5)), 3)
+    expected = [("a", 1, 2), ("a", 2, 4), ("b", 1, 4), ("c", None, 5)]
+    assert latest() == expected and sink.compact(spark, schema) == 2 and latest() == expected
+    assert latest(rows(("a", 9, 9), ("x", 9, 9))) == expected[:2]
+
+
+def test_gate_reads_kept_balances(spark, data_root):
+    """Verdicts from compacted balances equal those from the ledger, and the ledger is not read."""
+    work, tables = f"{work_area(spark)}/gate-{uuid.uuid4().hex[:8]}", f"{data_root}/sf0.001"
+    ledger, batches, entries = [spark.read.schema(SCHEMAS[t]).parquet(f"{tables}/{t}.parquet") for t in ("stock_ledger", "seed_batch", "stock_entry")]
+    balances = jobs.bin_balance_sink(f"{work}/bins", shelves=8)
+    for part in range(3):
+        ledger.where(F.col("entry_id") % 3 == part).write.mode("append").parquet(f"{work}/ledger")
+        jobs.start_bin_balance_stream(jobs.read_stream(spark, f"{work}/ledger", "stock_ledger"), balances, f"{work}/bins-checkpoint").awaitTermination()
+    assert balances.compact(spark, jobs.BIN_SCHEMA) == 1
+    entries.write.parquet(f"{work}/entries")
+    sink, violations = KeyedLogSink(f"{work}/verdicts", ["document"]), KeyedLogSink(f"{work}/violations", ["name"])
+    jobs.start_mixing_gate(jobs.read_stream(spark, f"{work}/entries", "stock_entry"), None, lambda: batches, sink, violations,
+                           f"{work}/checkpoint", balances=balances).awaitTermination()
+    expected = mixing.mixing_verdict(mixing.incoming_lines(entries, batches), inventory.bin_contents(ledger, batches))
+    got = sink.read(spark, jobs.VERDICT_SCHEMA)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(*got.columns).collect()))
+    assert expected.where("verdict <> 'pass'").count() > 0
