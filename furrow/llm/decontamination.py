@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from furrow.llm.batches import free_name, with_python_columns
 from furrow.llm.words import words_of
 
 WINDOW_WORDS = 10
-#: Benchmark text that one search holds in memory; a larger benchmark is searched for in several passes.
-PATTERN_BYTES = 16 << 20
+#: Benchmark text that one search holds; a larger benchmark is searched for in several passes. The tables take about
+#: a hundred times as much memory, in each Python worker.
+PATTERN_BYTES = 2 << 20
 
 
 class WordSearch:
@@ -59,8 +61,9 @@ class WordSearch:
 def build_searches(items: list[tuple[int, str | None]], window: int = WINDOW_WORDS) -> list[WordSearch]:
     """One search for each pattern length; items shorter than the window are one pattern, empty ones none."""
     patterns: dict[int, dict[tuple[bytes, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+    known: dict[bytes, bytes] = {}  # each word is held once
     for item, text in items:
-        words = words_of(text)
+        words = [known.setdefault(word, word) for word in words_of(text)]
         length = min(window, len(words))
         for start in range(len(words) - length + 1 if words else 0):
             held = patterns[length][tuple(words[start:start + length])]
@@ -110,8 +113,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, *, text_
     spans, items = free_name(documents, "_spans"), free_name(documents, "_items")
     found = documents.withColumns({spans: F.expr("cast(array() as array<struct<start: int, end: int>>)"),
                                    items: F.expr("cast(array() as array<bigint>)")})
-    blocks = list(_blocks(benchmark, item_column, item_text_column, pattern_bytes)) or [[]]
-    for block in blocks:
+    blocks = _blocks(benchmark, item_column, item_text_column, pattern_bytes)
+    for block in chain([next(blocks, [])], blocks):
         tables = sc.broadcast(build_searches(block, window))
 
         def search(texts, old_spans, old_items, tables=tables):
