@@ -28,9 +28,9 @@ from furrow.llm.words import words_of
 #: Lengths of the word beginnings that count as terms, in characters.
 STEMS = (4, 5, 6)
 MAX_TERMS = 4000
-#: A term needs this chi-squared value, and so many toxic examples, to be used.
-MIN_CHI_SQUARED = 30.0
-MIN_TOXIC_EXAMPLES = 5
+#: A term needs this chi-squared value (1% significance), and so many toxic examples, to be used.
+MIN_CHI_SQUARED = 6.63
+MIN_TOXIC_EXAMPLES = 3
 NEIGHBOURS = 15
 BLOCK = 1024
 #: Weight of the base rate in a vote, in examples.
