@@ -1,11 +1,13 @@
 """Main text of web pages: the article's blocks, with what a host repeats taken out by a suffix array.
 
-A page that marks its article (``<article>``, ``<main>`` or the like) keeps
-that text, less the menus, adverts, forms and comments inside. Where a name
-leaves doubt, such as ``notice-period``, and on pages that mark no article,
-blocks that consist of strings which many pages of the host share are
-boilerplate, and the others stay whole. Suffix arrays count the strings in
-parts of a host, and digests add up the counts of all parts.
+All text of a host's pages goes into streams of tokens, whose suffix arrays
+count how many pages share each string; digests add up the counts of a large
+host's streams. Blocks that consist of widely shared strings are boilerplate,
+the others stay whole. Markup then checks this: what a page marks as its
+article (``<article>``, ``<main>`` or the like) stays even if repeated, and
+menus, adverts, forms and comments go even if unique. So repetition decides
+where a name leaves doubt, such as ``notice-period``, and on pages that mark
+no article.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from furrow.llm.batches import free_name, saved, with_python_columns
 REPEATED_TOKENS = 10
 REPEATED_PAGES = 3
 REPEATED_SHARE = 0.05
-#: Pages whose blocks share a suffix array; a larger host has several.
+#: Pages and characters of HTML that share a suffix array; a larger host has several.
 HOST_PAGES = 2000
+HOST_CHARACTERS = 16 << 20
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|iframe|svg|object)\b.*?(?:</\1\s*>|$)"
                     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*>", re.S | re.I)
@@ -137,16 +140,27 @@ def count_pages(stream: np.ndarray, starts: np.ndarray, page: np.ndarray, length
     return suffixes[new], np.bincount(np.cumsum(new) - 1, fresh).astype(np.int64)
 
 
-def _outside(pages):
-    blocks = [page_blocks(p) for p in pages]
-    return ([[{"block": i, "kind": kind, "text": text} for i, (kind, text) in enumerate(b) if kind != ARTICLE] for b in blocks],
-            [any(kind == ARTICLE for kind, _ in b) and all(kind != DOUBTFUL for kind, _ in b) for b in blocks])
+def _all_blocks(pages):
+    return ([[{"block": i, "kind": kind, "text": text} for i, (kind, text) in enumerate(page_blocks(p))] for p in pages],)
+
+
+def _wanted(kinds: set[int]) -> tuple[int, ...]:
+    """Kinds of blocks that may be main text of a page with such ``kinds``."""
+    return (ARTICLE, DOUBTFUL) if kinds & {ARTICLE, DOUBTFUL} else (OTHER,)
 
 
 def _count_strings(table: pa.Table) -> pa.Table:
-    """Digests of the strings in a part of a host, and how many of its pages hold them."""
-    words, starts, page = [], [], []
+    """Digests of the strings that pages in a part of a host share, with their number of pages.
+
+    A row without a string has the number of all pages. Further rows have the
+    blocks that markup leaves open. Pages are dealt to parts by hash, so a
+    string on enough pages of the host is on a quarter of that share in each
+    part of usual size, and rarer ones are left out.
+    """
+    words, starts, page, unsettled = [], [], [], []
     for number, blocks in enumerate(table.column("blocks").to_pylist()):
+        wanted = _wanted({block["kind"] for block in blocks})
+        unsettled.append([block for block in blocks if block["kind"] in wanted and block["kind"] != ARTICLE])
         for block in blocks:
             tokens = block["text"].split(" ")
             n = max(len(tokens) - REPEATED_TOKENS + 1, 1)
@@ -157,11 +171,18 @@ def _count_strings(table: pa.Table) -> pa.Table:
     known: dict[str, int] = {}
     stream = np.array([known.setdefault(w, len(known)) for w in words])
     first, pages = count_pages(stream, np.array(starts), np.array(page), REPEATED_TOKENS)
-    if table.column("parts")[0].as_py() == 1:
-        first, pages = first[pages >= REPEATED_PAGES], pages[pages >= REPEATED_PAGES]
-    digests = [_digest(" ".join(words[i:i + REPEATED_TOKENS]).rstrip(" ")) for i in first.tolist()]
-    return pa.table({"host": pa.array([table.column("host")[0].as_py()] * len(digests), pa.string()),
-                     "string": pa.array(digests, pa.int64()), "pages": pa.array(pages, pa.int64())})
+    whole = table.column("parts")[0].as_py() == 1
+    shared = pages >= (max(REPEATED_PAGES, REPEATED_SHARE * table.num_rows) if whole else REPEATED_SHARE * table.num_rows / 4)
+    digests = [_digest(" ".join(words[i:i + REPEATED_TOKENS]).rstrip(" ")) for i in first[shared].tolist()]
+    left = [i for i, blocks in enumerate(unsettled) if blocks]
+    n, none = len(digests) + 1, [None] * len(left)
+    return pa.table({
+        "host": pa.array([table.column("host")[0].as_py()] * (n + len(left)), pa.string()),
+        "part": pa.array([table.column("part")[0].as_py()] * (n + len(left)), pa.int32()),
+        "string": pa.array([None, *digests, *none], pa.int64()),
+        "pages": pa.array([table.num_rows, *pages[shared].tolist(), *none], pa.int64()),
+        "page": pa.array([None] * n + [table.column("page")[i].as_py() for i in left], pa.int64()),
+        "blocks": pa.array([None] * n + [unsettled[i] for i in left], table.schema.field("blocks").type)})
 
 
 def _repeated_blocks(table: pa.Table, strings: pa.Table) -> pa.Table:
@@ -187,7 +208,7 @@ def _main_text(pages, repeated):
     texts = []
     for page, gone in zip(pages, repeated, strict=True):
         blocks = page_blocks(page)
-        wanted = (ARTICLE, DOUBTFUL) if any(kind in (ARTICLE, DOUBTFUL) for kind, _ in blocks) else (OTHER,)
+        wanted = _wanted({kind for kind, _ in blocks})
         gone = set(gone or [])
         texts.append("\n\n".join(text for i, (kind, text) in enumerate(blocks) if kind in wanted and i not in gone))
     return (texts,)
@@ -204,21 +225,24 @@ def main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "
     key, repeated = free_name(pages, "_page"), free_name(pages, "_repeated")
     pages = pages.withColumn(key, F.xxhash64(url_column, html_column))
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    streams = with_python_columns(
-        pages.select(host.alias("host"), F.col(key).alias("page"), F.col(html_column).alias("html")), ["html"],
-        "blocks array<struct<block: int, kind: int, text: string>>, settled boolean", _outside, drop=("html",)).where(F.size("blocks") > 0)
-    streams = saved(spark, streams, "page-streams")
-    # Only hosts with doubtful blocks, or pages that mark no article, need their repeated strings.
-    hosts = streams.groupBy("host").agg(F.count("*").alias("rows"), F.min("settled").alias("settled"))
-    hosts = hosts.where(~F.col("settled")).select("host", F.ceil(F.col("rows") / HOST_PAGES).cast("int").alias("parts"))
-    parts = saved(spark, streams.join(hosts, "host").withColumn("part", F.pmod(F.col("page"), F.col("parts")).cast("int"))
-                  .dropDuplicates(["host", "page"]), "host-parts")
-    sizes = parts.groupBy("host").agg(F.count("*").alias("n"), F.first("parts").alias("parts"))
-    common = (parts.groupBy("host", "part").applyInArrow(_count_strings, "host string, string long, pages long")
-              .groupBy("host", "string").agg(F.sum("pages").alias("pages")).join(sizes, "host")
+    # Parts are dealt out once; copies of a page share its part.
+    hosts = pages.groupBy(host.alias("host")).agg(F.ceil(F.greatest(
+        F.count("*") / HOST_PAGES, F.sum(F.coalesce(F.length(html_column), F.lit(0))) / HOST_CHARACTERS)).cast("int").alias("parts"))
+    dealt = pages.select(host.alias("host"), F.col(key).alias("page"), F.col(html_column).alias("html")).join(
+        F.broadcast(hosts.where("parts > 1")), "host", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn(
+        "part", F.pmod(F.col("page"), F.col("parts")).cast("int"))
+    streams = with_python_columns(dealt, ["html"], "blocks array<struct<block: int, kind: int, text: string>>", _all_blocks, drop=("html",))
+    streams = streams.where(F.size("blocks") > 0).repartition("host", "part").dropDuplicates(["host", "part", "page"])
+    counted = saved(spark, streams.groupBy("host", "part").applyInArrow(
+        _count_strings, "host string, part int, string long, pages long, page long, "
+                        "blocks array<struct<block: int, kind: int, text: string>>"), "host-strings")
+    sizes = counted.where("string IS NULL AND page IS NULL").groupBy("host").agg(F.sum("pages").alias("n"))
+    unsettled = counted.where("page IS NOT NULL").select("host", "part", "page", "blocks")
+    asking = unsettled.groupBy("host", "part").count().select(*[F.col(c).alias(c) for c in ("host", "part")])
+    common = (counted.where("string IS NOT NULL").groupBy("host", "string").agg(F.sum("pages").alias("pages")).join(sizes, "host")
               .where((F.col("pages") >= REPEATED_PAGES) & (F.col("pages") >= REPEATED_SHARE * F.col("n")))
-              .select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "string"))
-    found = (parts.where(~F.col("settled")).groupBy("host", "part").cogroup(common.groupBy("host", "part"))
+              .join(asking, "host").select(F.col("host").alias("host"), "part", "string"))
+    found = (unsettled.groupBy("host", "part").cogroup(common.groupBy("host", "part"))
              .applyInArrow(_repeated_blocks, "page long, repeated array<int>"))
     found = saved(spark, found, "repeated-blocks").groupBy(F.col("page").alias(key)).agg(F.first("repeated").alias(repeated))
     return with_python_columns(pages.join(found, key, "left"), [html_column, repeated], "text string", _main_text,

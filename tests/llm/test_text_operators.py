@@ -238,6 +238,16 @@ def test_doubtful_names_and_comments_in_articles(spark):
     assert got == {i: f"Related work {i}\n\nThree months {i}.\n\nText {i}." for i in range(30)}
 
 
+def test_text_inside_articles_counts_as_repeated(spark, monkeypatch):
+    # Made-up pages: a sentence stands in every article, and only one page names it as a notice.
+    sentence = " ".join(made_up_words(5, 20))
+    rows = [(i, "http://h.example/x", f"<article><p{' class=site-notice' * (i == 7)}>{sentence}</p><p>Text {i}.</p></article>") for i in range(30)]
+    for size in (2000, 5):
+        monkeypatch.setattr(pages, "HOST_PAGES", size)
+        got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert got == {i: f"Text {i}." if i == 7 else f"{sentence}\n\nText {i}." for i in range(30)}
+
+
 @pytest.mark.parametrize("piece", ["<a", "<!", "<a '", "<div>", "</p>", "<p class=", "<!--", "&amp", "<b \"'"])
 def test_broken_markup_takes_time_in_proportion(piece):
     began = time.monotonic()
