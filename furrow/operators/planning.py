@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import blank_as_null, fiscal_month_window, is_blank, not_blank
 from furrow.operators.documents import array_sum, unnest_lines
-from furrow.operators.fiscal import previous_fiscal_year, tag_fiscal_year
+from furrow.operators.fiscal import fiscal_days, previous_fiscal_year, tag_fiscal_year
 from furrow.schemas import PLAN_STATUSES
 
 DEC38 = "decimal(38,4)"
@@ -164,9 +164,9 @@ def scoped_target_actuals(plans: DataFrame, varieties: DataFrame, sales_lines: D
                           fiscal_years: DataFrame) -> DataFrame:
     """Target actuals limited to the plan's customer or territory and the line's month.
 
-    Sales are aggregated once per (scope, entity, item, period) - scope being
-    all / customer / territory and period a fiscal year or a calendar month -
-    then joined to every line on the same key.
+    Sales are read once and aggregated once per (scope, entity, item, period) -
+    scope being all / customer / territory and period a fiscal year or a
+    calendar month - then joined to every line on the same key.
     """
     lines = _plan_lines(plans, varieties, fiscal_years)
     from_date, _, whole = fiscal_month_window(F.col("month"), F.col("year_start_date"), F.col("year_end_date"))
@@ -176,27 +176,19 @@ def scoped_target_actuals(plans: DataFrame, varieties: DataFrame, sales_lines: D
         "entity", F.when(F.col("scope") == "all", F.lit("")).otherwise(F.col("target_entity"))).withColumn(
         "period", F.when(whole, F.concat(F.lit("Y:"), F.col("fiscal_year")))
         .otherwise(F.concat(F.lit("M:"), F.date_format(from_date, "yyyy-MM"))))
+    # Each sale feeds its calendar month and every fiscal year containing it, in up to three scopes: those some plan asks for.
+    years = fiscal_days(fiscal_years).groupBy(F.col("day").alias("posting_date")).agg(
+        F.collect_list(F.concat(F.lit("Y:"), F.col("fiscal_year"))).alias("years"))
+    month = F.array(F.concat(F.lit("M:"), F.date_format("posting_date", "yyyy-MM")))
+    s = sales_lines.join(F.broadcast(years), "posting_date", "left").select(
+        "item_code", "qty", "amount", F.concat(F.coalesce("years", F.array().cast("array<string>")), month).alias("periods"),
+        F.inline(F.array(*[F.struct(F.lit(scope).alias("scope"), entity.alias("entity")) for scope, entity in (
+            ("all", F.lit("")), ("customer", F.col("customer")), ("territory", F.col("territory")))])))
     wanted = lines.where(F.col("outcome") == "computed")
-    # Each sale feeds a fiscal-year period (once per year containing it) and its calendar month.
-    by_year = tag_fiscal_year(sales_lines, fiscal_years).select(
-        "item_code", "customer", "territory", "qty", "amount",
-        F.concat(F.lit("Y:"), F.col("fiscal_year")).alias("period"))
-    by_month = sales_lines.select("item_code", "customer", "territory", "qty", "amount",
-                             F.concat(F.lit("M:"), F.date_format("posting_date", "yyyy-MM")).alias("period"))
-    s = by_year.unionByName(by_month).groupBy("item_code", "customer", "territory", "period").agg(
-        F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
-    # ... and three scopes; only the keys some line asks for are aggregated.
-    s = s.select("item_code", "qty", "amount", "period", F.explode(F.array(
-        F.struct(F.lit("all").alias("scope"), F.lit("").alias("entity")),
-        F.struct(F.lit("customer").alias("scope"), F.col("customer").alias("entity")),
-        F.struct(F.lit("territory").alias("scope"), F.col("territory").alias("entity")))).alias("sc"))
-    s = s.select("item_code", "qty", "amount", "period", F.col("sc.scope").alias("scope"),
-                 F.col("sc.entity").alias("entity")).where(F.col("entity").isNotNull())
-    keys = wanted.select("scope", "entity", F.col("linked_item").alias("item_code"), "period").distinct()
-    s = s.join(keys, ["scope", "entity", "item_code", "period"], "left_semi")
-    sums = s.groupBy("scope", "entity", "item_code", "period").agg(
-        F.sum("qty").alias("s_qty"), F.sum("amount").alias("s_amount"))
-    return _finish_actuals(lines.join(sums.withColumnRenamed("item_code", "linked_item"),
+    s = s.join(F.broadcast(wanted.select("scope", "entity").distinct()), ["scope", "entity"], "left_semi").withColumn("period", F.explode("periods"))
+    s = s.join(F.broadcast(wanted.select("scope", "period").distinct()), ["scope", "period"], "left_semi")
+    sums = s.groupBy("scope", "entity", "item_code", "period").agg(F.sum("qty").alias("s_qty"), F.sum("amount").alias("s_amount"))
+    return _finish_actuals(lines.join(sums.withColumnRenamed("item_code", "linked_item").hint("merge"),
                                       ["scope", "entity", "linked_item", "period"], "left"))
 
 
