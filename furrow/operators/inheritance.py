@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import flag, not_blank
 from furrow.operators.running import running_values
-from furrow.sources.snapshots import written
+from furrow.sources.snapshots import written_large as written
 
 COPIED = ["germination_percent", "purity_percent", "moisture_percent", "seed_vigor", "lab_test_date",
           "next_retest_date", "is_organic", "is_gspp"]
@@ -70,7 +70,7 @@ def run_links(resolved: DataFrame, batches: DataFrame) -> DataFrame:
         for i, batch in enumerate(("in_batch", "out_batch", "out_batch"))]))).withColumn("part", _part())
     seen = running_values(events, ["batch"], "part", ["seq", "event"], latest=("writer",)).groupBy("seq").agg(
         *[F.max(F.when(F.col("event") == i, F.col("writer_so_far"))).alias(c) for i, c in enumerate(("in_run", "out_run"))])
-    stored = batch_state(batches)
+    stored = batch_state(batches).hint("merge")
     unknown = F.from_json(F.lit('{"is_organic": false, "is_gspp": false}'), STATE_TYPE)
     links = runs.join(seen, "seq")
     for side, state in (("in", "inp"), ("out", "out")):
@@ -105,7 +105,7 @@ def spread_marks(runs: DataFrame, marks: list[str]) -> DataFrame:
     """
     links = runs.select("seq", "to", "out_batch")
     while True:
-        found = along_chains(runs.drop("out_batch"), marks).join(links, "seq").withColumn("part", _part())
+        found = along_chains(runs.drop("out_batch"), marks).join(links, "seq").withColumn("part", _part()).hint("merge")
         runs = written(running_values(found, ["out_batch"], "part", ["seq"], latest=tuple(marks)).select(
             "seq", "to", "out_batch", "end", *[F.col(f"{c}_so_far").alias(c) for c in marks]), "run-marks")
         before = runs.select(F.col("seq").alias("to"), *[F.col(c).alias(f"_{c}") for c in marks])
@@ -135,7 +135,7 @@ def inherited_states(links: DataFrame) -> DataFrame:
         "seq", F.when(own_name, F.col("out_run")).otherwise(F.col("in_run")).alias("to"),
         F.when(own_name, F.col("out.treatment_name")).otherwise(F.col("inp.treatment_name")).alias("treatment_name")), "name-sources")
     names = along_chains(sources.select("seq", "to"), []).join(
-        sources.select(F.col("seq").alias("end"), "treatment_name"), "end").select("seq", "treatment_name")
+        sources.select(F.col("seq").alias("end"), "treatment_name"), "end").select("seq", "treatment_name").hint("merge")
     copied = links.select(F.col("seq").alias("end"), F.when(busy, F.col("inp")).otherwise(F.col("out")).alias("copied"))
     return marks.join(copied, "end").join(names, "seq").select("seq", F.struct(
         *[F.col(f"copied.{c}").alias(c) for c in COPIED], *[F.col(c).isNotNull().alias(c) for c in TREATMENT_FLAGS],
@@ -145,7 +145,7 @@ def inherited_states(links: DataFrame) -> DataFrame:
 def states_before(links: DataFrame, states: DataFrame) -> DataFrame:
     """``links`` with ``inp`` and ``out`` as each run finds them, given the (seq, state) that runs leave."""
     for side, state in (("in_run", "inp"), ("out_run", "out")):
-        left = states.select(F.col("seq").alias(side), F.col("state").alias("_left"))
+        left = states.select(F.col("seq").alias(side), F.col("state").alias("_left")).hint("merge")
         links = links.join(left, side, "left").withColumn(state, F.coalesce("_left", state)).drop("_left")
     return links
 
@@ -173,7 +173,7 @@ def settle_runs(resolved: DataFrame, batches: DataFrame, conflicts: Callable[[Da
     versions of batches that posted runs leave: (run, seq, out_batch, state).
     """
     links = run_links(resolved, batches)
-    stored = batches.select(F.col("name").alias("input_batch"))
+    stored = batches.select(F.col("name").alias("input_batch")).hint("merge")
     needy = written(resolved.select("seq", "input_batch").join(stored, "input_batch", "left_anti"), "needy-runs")
     makers = written(links.select("seq", F.col("out_batch").alias("input_batch")).join(needy, "input_batch", "left_semi"), "makers")
 
@@ -206,7 +206,7 @@ def settle_runs(resolved: DataFrame, batches: DataFrame, conflicts: Callable[[Da
         met = written(met.join(affected, "seq", "left_anti").unionByName(check(due, states)), "run-conflicts")
     hit = F.lit(True)
     verdicts = (resolved.select(F.col("name").alias("run"), "seq").join(met, "seq", "left")
-                .join(rejected.withColumn("rejected", hit), "seq", "left").join(idle.withColumn("stopped", hit), "seq", "left"))
+                .join(rejected.withColumn("rejected", hit).hint("merge"), "seq", "left").join(idle.withColumn("stopped", hit), "seq", "left"))
     versions = links.join(idle, "seq", "left_anti").join(states, "seq").select("run", "seq", "out_batch", "state")
     return verdicts.select("run", "seq", "conflicts", flag("rejected").alias("rejected"), flag("stopped").alias("stopped")), versions
 

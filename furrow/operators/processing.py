@@ -70,21 +70,21 @@ def allocate_output_batches(runs: DataFrame, batches: DataFrame) -> DataFrame:
     slot = (F.when(F.col("digits") == "", F.lit(0).cast("long"))
             .when(F.col("digits").rlike("^[1-9][0-9]{0,17}$"), F.col("digits").cast("long")))
     taken = parsed.select("base", slot.alias("slot")).where(F.col("slot").isNotNull()).join(
-        bases.select("base"), "base", "left_semi").distinct()
+        bases.select("base").hint("merge"), "base", "left_semi").distinct().hint("merge")
     t = taken.groupBy("base").agg(F.count(F.lit(1)).alias("t"))
     slots = bases.join(t, "base", "left").select(
         "base", F.explode(F.sequence(F.lit(0).cast("long"),
                                      (F.col("r") + F.coalesce("t", F.lit(0)) - 1).cast("long"))).alias("slot"))
     free = number_within_groups(slots.join(taken, ["base", "slot"], "left_anti"), ["base"], ["slot"], "k")
     req = number_within_groups(req, ["base"], ["seq", "run"], "k")
-    j = req.join(free, ["base", "k"])
+    j = req.join(free.hint("merge"), ["base", "k"])
     name = F.when(F.col("slot") == 0, F.col("base")).otherwise(F.concat(F.col("base"), F.col("slot").cast("string")))
     return j.select("run", "seq", name.alias("output_batch"))
 
 
 def resolve_output_batches(runs: DataFrame, allocation: DataFrame) -> DataFrame:
     """Active runs with ``out_batch``: explicit output batch, else the allocated one (auto), else NULL."""
-    a = allocation.select(F.col("run").alias("name"), F.col("output_batch").alias("_alloc"))
+    a = allocation.select(F.col("run").alias("name"), F.col("output_batch").alias("_alloc")).hint("merge")
     r = active_runs(runs).join(a, "name", "left")
     out = F.when(not_blank("output_batch"), F.col("output_batch")).when(flag("auto_create_batch"), F.col("_alloc"))
     return r.withColumn("out_batch", out).drop("_alloc")

@@ -9,7 +9,7 @@ from furrow.operators import inheritance, inventory, mixing, sales
 from furrow.operators import processing as P
 from furrow.session import new_work_dir
 from furrow.settings import WARNING
-from furrow.sources.snapshots import upsert_table, write_snapshot, written
+from furrow.sources.snapshots import upsert_table, write_snapshot, written, written_large
 from furrow.sources.tables import Tables
 
 
@@ -133,25 +133,25 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     returns one status row per active run.
     """
     t = Tables(spark, tables_dir)
-    resolved = written(P.validated_runs(_resolved(t)), "resolved-runs")
+    resolved = written_large(P.validated_runs(_resolved(t)), "resolved-runs")
     block = policy != WARNING
 
-    bins = written(inventory.bin_contents(t.stock_ledger, t.seed_batch), "bins")
+    bins = written_large(inventory.bin_contents(t.stock_ledger, t.seed_batch), "bins")
 
     def conflicts(found: DataFrame) -> DataFrame:
         counted = mixing.count_conflicts(P.output_lines(resolved, found), bins)
         return counted.where(F.col("broken") > 0).select("run", F.col("broken").alias("conflicts"))
 
     verdicts, versions = inheritance.settle_runs(resolved, t.seed_batch, conflicts, block, check_after_inheritance)
-    verdicts = written(verdicts, "run-verdicts")
+    verdicts = written_large(verdicts, "run-verdicts")
     posted = resolved.join(verdicts.where("stopped").select(F.col("run").alias("name")), "name", "left_anti")
     states = inheritance.final_batch_states(versions)
     out = out_dir or new_work_dir(spark, "post_processing_runs")
     # A batch a run creates belongs to the run's output item; existing batches keep theirs.
     writers = versions.groupBy("out_batch").agg(F.max_by("run", "seq").alias("run")).join(
         resolved.select(F.col("name").alias("run"), "output_item"), "run")
-    changes = states.join(writers.select(F.col("out_batch").alias("batch"), "output_item"), "batch").select(
-        F.col("batch").alias("name"), F.col("batch").alias("batch_id"), F.col("output_item").alias("item"), *inheritance.STATE)
+    changes = states.join(writers.select(F.col("out_batch").alias("batch"), "output_item").hint("merge"), "batch").select(
+        F.col("batch").alias("name"), F.col("batch").alias("batch_id"), F.col("output_item").alias("item"), *inheritance.STATE).hint("merge")
     write_snapshot(upsert_table(t.seed_batch, changes, ["name"], update_columns=inheritance.STATE), f"{out}/seed_batch")
     entries = P.repack_entries(posted)
     write_snapshot(entries, f"{out}/stock_entry_item")
@@ -169,7 +169,7 @@ def post_processing_runs(spark: SparkSession, tables_dir: str, policy: str | Non
     # Posted runs are submitted, with their loss, output item and batch, and entry name written back.
     done = result.where(F.col("status").isin("posted", "warned")).select(
         F.col("run").alias("name"), F.col("waste_qty").alias("_w"), F.col("loss_percent").alias("_l"),
-        F.col("output_item").alias("_oi"), F.col("output_batch").alias("_ob"), F.col("stock_entry").alias("_se"))
+        F.col("output_item").alias("_oi"), F.col("output_batch").alias("_ob"), F.col("stock_entry").alias("_se")).hint("merge")
     runs = t.processing_run.join(done, "name", "left")
     hit = F.col("_se").isNotNull()
     for col, new in [("waste_qty", "_w"), ("loss_percent", "_l"), ("output_item", "_oi"), ("output_batch", "_ob"),

@@ -30,6 +30,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(write_snapshot(df, new_work_dir(spark, name)))
 
 
+def written_large(df: DataFrame, name: str) -> DataFrame:
+    """Like ``written``, for tables that grow with the input: joins shuffle them and never collect them for a broadcast."""
+    return written(df, name).hint("merge")
+
+
 def key_match(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
     """Condition that rows of two tables share a key; missing values are equal."""
     cond = None

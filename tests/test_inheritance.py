@@ -10,6 +10,7 @@ from test_rules import D, _run, rows
 
 from furrow.operators import inheritance, processing
 from furrow.plans import processing as plans
+from furrow.schemas import SCHEMAS
 from furrow.session import new_work_dir
 
 OPERATIONS = ["Cleaning", "Grading", "Priming", "Pelleting", "Chemical Treatment"]
@@ -79,3 +80,12 @@ def test_organic_claims_against_treatment_and_origin(spark):
     assert {tuple(r) for r in plans.organic_claim_audit(spark, folder).collect()} == {
         ("T", True, 0, None, D("8"), D("0"), 0), ("T-G", True, 1, "T", D("0"), D("0"), 0),
         ("Y", True, 2, "T-G", D("0"), D("3"), 1), ("X", False, 1, "N", D("0"), D("0"), 0)}
+
+
+def test_inherited_states_are_joined_without_broadcasts(spark):
+    runs = spark.sql("SELECT concat('R', id) AS name, id AS seq, 'Cleaning' AS operation_type, concat('B', id) AS input_batch, "
+                     "concat('B', id + 1) AS out_batch FROM range(4)")
+    batches = spark.createDataFrame([{**dict.fromkeys(SCHEMAS["seed_batch"].names), "name": "B0", "is_primed": True}], SCHEMAS["seed_batch"])
+    versions = inheritance.inherit_versions(runs, batches)
+    assert "Broadcast" not in versions._jdf.queryExecution().executedPlan().toString()
+    assert {r.out_batch: r.state.is_primed for r in versions.collect()} == dict.fromkeys(["B1", "B2", "B3", "B4"], True)
