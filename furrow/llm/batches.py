@@ -62,9 +62,12 @@ def with_python_columns(frame: DataFrame, inputs: list[str], fields: str | Struc
     return frame.mapInArrow(run, schema)
 
 
-def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared work area and read it back: later steps neither recompute it nor lose it."""
+def saved(spark: SparkSession, frame: DataFrame, name: str, **options: int | str) -> DataFrame:
+    """Write ``frame`` to the shared work area and read it back: later steps neither recompute it nor lose it.
+
+    ``options`` are those of Spark's Parquet writer.
+    """
     from furrow.session import new_work_dir
     path = new_work_dir(spark, name)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

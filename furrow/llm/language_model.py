@@ -145,15 +145,21 @@ class HiddenMarkovModel:
         return posterior[lead == 0, 0].sum(axis=0), moves * self.transition, emitted
 
 
-def _pieces(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sequences cut into rows of ``PIECE`` classes after up to ``LEAD`` before them: rows, their lengths and their leads."""
+def _pieces(classes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sequences cut into rows of ``PIECE`` classes after up to ``LEAD`` before them: rows, their lengths and their leads.
+
+    They come ``PIECES`` at a time, as all rows together take several times the memory of the sequences.
+    """
     parts = -(-sizes // PIECE)
     begins = np.repeat(np.cumsum(sizes) - sizes, parts)
     within = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * PIECE
     lead = np.where(within > 0, LEAD, 0)
     lengths = np.minimum(np.repeat(sizes, parts) - within, PIECE) + lead
-    places = np.minimum((begins + within - lead)[:, None] + np.arange(PIECE + LEAD), max(len(classes) - 1, 0))
-    return classes[places], lengths, lead
+    first = begins + within - lead
+    for at in range(0, len(first), PIECES):
+        part = slice(at, at + PIECES)
+        places = np.minimum(first[part, None] + np.arange(PIECE + LEAD), max(len(classes) - 1, 0))
+        yield classes[places], lengths[part], lead[part]
 
 
 def _round(chunks: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
@@ -164,18 +170,15 @@ def _round(chunks: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
     def count(batches):
         model, total = held.value, None
         for batch in bounded(batches, rows=1):
-            for row in batch.to_pylist():
-                kinds = model.classes(np.frombuffer(row["hashes"], np.int64), np.frombuffer(row["endings"], np.int32))
-                sizes = np.array(row["sizes"], np.int64)
-                used = np.array(row["train"], bool)
-                if not used.any():
-                    continue
-                tokens = np.frombuffer(row["tokens"], np.int32)[np.repeat(used, sizes)]
-                pieces, lengths, lead = _pieces(kinds[tokens], sizes[used])
-                for at in range(0, len(pieces), PIECES):
-                    part = slice(at, at + PIECES)
-                    found = np.concatenate([x.ravel() for x in model.expectations(pieces[part], lengths[part], lead[part])])
-                    total = found if total is None else total + found
+            train, sizes, *packed = (column[0] for column in batch.columns)
+            used, sizes = (x.values.to_numpy(zero_copy_only=False) for x in (train, sizes))
+            if not used.any():
+                continue
+            tokens, hashes, endings = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(packed, (np.int32, np.int64, np.int32), strict=True))
+            kinds = model.classes(hashes, endings)[tokens[np.repeat(used, sizes)]]
+            for part in _pieces(kinds, sizes[used].astype(np.int64)):
+                found = np.concatenate([x.ravel() for x in model.expectations(*part)])
+                total = found if total is None else total + found
         if total is not None:
             place = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "n"])
@@ -202,9 +205,10 @@ def score_texts(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     """
     spark = documents.sparkSession
     train = F.coalesce(F.col(train_column), F.lit(False)) if train_column else F.lit(True)
+    # With a file for each chunk, a task that reads them does not hold several at once.
     chunks = saved(spark, documents.select(F.col(id_column).cast("long").alias("id"), train.alias("train"), F.col(text_column).alias("text"))
                    .mapInArrow(_encode, "chunk long, ids array<bigint>, train array<boolean>, sizes array<int>, tokens binary, "
-                                        "hashes binary, endings binary, counts binary"), "chunks")
+                                        "hashes binary, endings binary, counts binary"), "chunks", maxRecordsPerFile=1)
 
     same = Window.partitionBy("word")
     words = saved(spark, chunks.select("chunk", "hashes", "endings", "counts").mapInArrow(

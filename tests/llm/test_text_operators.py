@@ -8,6 +8,7 @@ import subprocess
 import sys
 import textwrap
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -269,3 +270,24 @@ def test_scores_do_not_depend_on_partitions(spark):
     one, four = ({r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string").repartition(n)).collect()}
                  for n in (1, 4))
     assert one == pytest.approx(four, rel=1e-6)
+
+
+def test_pieces_of_long_texts_take_little_memory():
+    classes = np.arange(2_000_000, dtype=np.int32)
+    tracemalloc.start()
+    counted = sum(int((lengths - lead).sum()) for _, lengths, lead in language_model._pieces(classes, np.array([1, 1_999_999])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == len(classes) and peak < classes.nbytes
+
+
+def test_a_file_holds_one_chunk_of_texts(spark, documents, monkeypatch):
+    kept, saved = {}, language_model.saved
+    monkeypatch.setattr(language_model, "saved", lambda s, frame, name, **o: kept.setdefault(name, saved(s, frame, name, **o)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        language_model.score_texts(documents.coalesce(1))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    chunks = kept["chunks"]
+    assert len(chunks.inputFiles()) >= chunks.count() > 1
