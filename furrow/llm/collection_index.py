@@ -3,14 +3,18 @@
 Every round prepends one symbol to each string's current suffix and inserts
 the result among the suffixes known so far. The transform itself says where:
 the suffixes that start with a symbol lie in the order of that symbol's
-occurrences in the transform. The arrays are read and written once a round,
-from front to end.
+occurrences in the transform. So the transform is kept by symbol, then by row,
+and a round adds its symbols to it instead of sorting it again.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+#: An entry of the transform has its row in the lower bits and its symbol above them.
+_BITS = 40
+_ROW = (1 << _BITS) - 1
+
 
 def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of the strings in order, equal ones by string.
@@ -18,55 +22,72 @@ def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     Returns for each the number of its string, its offset there, and the
     length of the prefix that it shares with the suffix before it (255 if longer).
     """
-    m = len(strings)
-    lengths = np.array([len(s) for s in strings], np.int64)
-    ends = np.cumsum(lengths)
-    symbols = np.frombuffer(b"".join(strings), np.uint8)
+    return sorted_symbols(np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings], np.int64))
+
 
-    # Round 0 holds the empty suffixes; the transform has the symbol before each, or nothing at a string's start.
-    alive = np.arange(m)
-    place = np.arange(m)  # where each living string's latest suffix lies
-    before = np.zeros(m, np.int16)
-    before[lengths > 0] = symbols[ends[lengths > 0] - 1].astype(np.int16) + 1
-    owner, offset, common = np.arange(m, dtype=np.int32), lengths.astype(np.int32), np.zeros(m, np.uint8)
+def sorted_symbols(symbols: np.ndarray, lengths: np.ndarray,
+                   ends_share: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for strings of small numbers, which lie one after the other in ``symbols``.
+
+    Strings that are the beginnings of longer ones come in the order of what
+    follows them; ``ends_share`` then says how much of that each shares with the one before.
+    """
+    m = len(lengths)
+    ends = np.cumsum(lengths)
+    # Round 0 holds the empty suffixes. A string that still has symbols enters the transform in the next round.
+    alive = place = np.arange(m)  # where each living string's latest suffix lies
+    transform = np.zeros(0, np.int64)
+    common = np.zeros(m, np.uint8) if ends_share is None else ends_share
     taken = 0
     while True:
         going = lengths[alive] > taken
         alive, place = alive[going], place[going]
         if not len(alive):
-            return owner, offset, common
+            break
         taken += 1
-        size = len(before)
-        # Rows by the symbol before them; the first ones have none.
-        order = np.argsort(before, kind="stable")[size - np.count_nonzero(before):].astype(np.int32)
-        rank = np.empty(size, np.int32)
-        rank[order] = np.arange(m, m + len(order), dtype=np.int32)
-        target = rank[place].astype(np.int64)
+        new = symbols[ends[alive] - taken].astype(np.int64) << _BITS | place
+        order = np.argsort(new)
+        alive, new = alive[order], new[order]
+        at = np.searchsorted(transform, new) + np.arange(len(new))
+        old = np.ones(m + len(transform) + len(new), bool)
+        place = at + m
+        old[place] = False
+        transform = _insert(transform, old[m:], at, new)
 
         # A new suffix shares one symbol more than the rows that it and its neighbour come from.
-        touched = np.unique(np.concatenate([target, target + 1]))
-        touched = touched[(touched > m) & (touched < m + len(order))]
-        here, above = order[touched - m], order[touched - m - 1]
-        same = before[here] == before[above]
-        touched, here, above = touched[same], here[same], above[same]
-        shared = np.ones(0, np.int64)
-        if len(touched):
-            edges = np.stack([above + 1, here + 1], 1).ravel()
-            shared = np.minimum.reduceat(np.append(common, np.uint8(255)), edges)[::2].astype(np.int64) + 1
+        # From back to front, no range between two pairs of edges is read.
+        touched = np.zeros(len(transform) + 1, bool)
+        touched[at] = touched[at + 1] = True
+        touched = np.flatnonzero(touched[1:-1])[::-1] + 1
+        here, above = transform[touched], transform[touched - 1]
+        same = here >> _BITS == above >> _BITS
+        shared = np.zeros(len(touched), np.uint8)
+        if same.any():
+            edges = np.stack([above[same] & _ROW, here[same] & _ROW], 1).ravel() + 1
+            least = np.minimum.reduceat(np.append(common, np.uint8(255)), edges)[::2]
+            shared[same] = np.minimum(least, 254) + np.uint8(1)
+        common = _insert(common, old, place, 0)
+        common[touched + m] = shared
+        moved = np.flatnonzero(old) - np.arange(len(old) - len(new))
+        transform += moved.take(transform & _ROW)
 
-        old = np.ones(size + len(alive), bool)
-        old[target] = False
-        left = lengths[alive] - taken
-        following = np.where(left > 0, symbols[np.maximum(ends[alive] - taken - 1, 0)].astype(np.int16) + 1, 0)
+    # Each suffix leads to the one that is a symbol longer.
+    longer = np.zeros(len(common), np.int64)
+    longer[transform & _ROW] = np.arange(m, len(common))
+    owner, offset = np.zeros(len(common), np.int32), np.zeros(len(common), np.int32)
+    alive = place = np.arange(m)
+    taken = 0
+    while len(alive):
+        owner[place], offset[place] = alive, lengths[alive] - taken
+        going = lengths[alive] > taken
+        alive, place = alive[going], longer[place[going]]
+        taken += 1
+    return owner, offset, common
 
-        def insert(rows: np.ndarray, new) -> np.ndarray:
-            out = np.empty(len(old), rows.dtype)
-            out[old] = rows
-            out[target] = new
-            return out
 
-        before, owner, offset, common = insert(before, following), insert(owner, alive), insert(offset, left), insert(common, 0)
-        edge = np.concatenate([target, target + 1])
-        common[edge[edge < len(common)]] = 0
-        common[touched] = np.minimum(shared, 255)
-        place = target
+def _insert(rows: np.ndarray, old: np.ndarray, at: np.ndarray, new) -> np.ndarray:
+    """``rows`` at the places marked in ``old`` and ``new`` at the places ``at`` between them."""
+    out = np.empty(len(old), rows.dtype)
+    out[old] = rows
+    out[at] = new
+    return out

@@ -10,7 +10,9 @@ earlier: in a document of smaller id, or earlier in the same document.
    repeats at once; anchors seen once are dropped.
 3. Where one anchor lies in different runs, the first copy of each goes into a
    Burrows-Wheeler transform with common prefixes, built column by column.
-   Suffixes that share ``LENGTH`` bytes are equal windows.
+   Suffixes that share ``LENGTH`` bytes are equal windows. As every window
+   there holds its whole anchor, an anchor counts as one symbol, and what
+   follows the anchors is put in order by a transform of its own.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import bounded, free_name, saved, with_python_columns
-from furrow.llm.collection_index import sorted_suffixes
+from furrow.llm.collection_index import sorted_suffixes, sorted_symbols
 from furrow.llm.decontamination import merge_spans
 
 LENGTH = 100
@@ -56,12 +58,12 @@ class AnchorFinder:
         self.inverse = np.cumprod(np.full(n, inverse))
 
     def runs(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Anchor hash, run hash, first window and number of windows of each run.
+        """Anchor hash, run hash, first window, number of windows and the anchor's distance from the first window, of each run.
 
         ``data`` holds texts one after the other, each up to its place in ``ends``.
         """
         found = [self._slice(data, ends, at) for at in range(0, max(len(data) - self.length + 1, 0), SLICE)]
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5
 
     def _slice(self, data: np.ndarray, ends: np.ndarray, at: int) -> tuple[np.ndarray, ...]:
         part = data[at:at + SLICE + self.length - 1]
@@ -87,7 +89,7 @@ class AnchorFinder:
         stop = np.minimum(stop, ends[text[run]] - self.length + 1 - at)
         n = stop - run
         content = _mix((sums[stop + self.length - 1] - sums[run]) * self.inverse[run] + n.astype(np.uint64) * _STEP)
-        return pieces[place[run]].view(np.int64), content.view(np.int64), run + at, n
+        return pieces[place[run]].view(np.int64), content.view(np.int64), run + at, n, place[run] - run
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +98,11 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).to_numpy()
         texts = [t.encode("utf-8", "surrogatepass") for t in batch.column(1).to_pylist()]
         ends = np.cumsum([len(t) for t in texts])
-        anchor, content, start, n = finder.runs(np.frombuffer(b"".join(texts), np.uint8), ends)
+        anchor, content, start, n, ahead = finder.runs(np.frombuffer(b"".join(texts), np.uint8), ends)
         text = np.searchsorted(ends, start, side="right")
         begins = ends - [len(t) for t in texts]
-        columns = (anchor, content, ids[text], start - begins[text], n.astype(np.int32))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "content", "id", "start", "n"])
+        columns = (anchor, content, ids[text], start - begins[text], n.astype(np.int32), ahead.astype(np.int8))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "content", "id", "start", "n", "ahead"])
 
 
 def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,7 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, content, ids, start, n = (batch.column(i).to_numpy() for i in range(5))
+        anchor, content, ids, start = (batch.column(i).to_numpy() for i in range(4))
         same_anchor, same = np.zeros(len(anchor), bool), np.zeros(len(anchor), bool)
         same_anchor[1:] = anchor[1:] == anchor[:-1]
         same[1:] = same_anchor[1:] & (content[1:] == content[:-1])
@@ -145,14 +147,35 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          names=[*batch.schema.names, "copy"])
 
 
-def repeated_windows(strings: list[bytes], where: list[tuple[int, int]]) -> tuple[np.ndarray, ...]:
+def _sorted_around_anchors(strings: list[bytes], ahead: list[int]) -> tuple[np.ndarray, ...]:
+    """String, offset and common prefix of all suffixes that begin at or before their string's anchor, or just behind it.
+
+    An anchor counts as one symbol, in common prefixes too.
+    """
+    # What follows the anchors: whole strings in order, and the least common prefix between neighbours.
+    owner, offset, common = sorted_suffixes([s[a + ANCHOR:] for s, a in zip(strings, ahead, strict=True)])
+    whole = np.flatnonzero(offset == 0)
+    order = owner[whole]
+    share = np.minimum.reduceat(common[:whole[-1] + 1], np.append(0, whole[:-1] + 1))
+
+    numbers: dict[bytes, int] = {}
+    anchors = [numbers.setdefault(strings[i][ahead[i]:ahead[i] + ANCHOR], 256 + len(numbers)) for i in order]
+    lengths = np.array(ahead, np.int64)[order] + 1
+    symbols = np.frombuffer(b"".join(strings[i][:ahead[i] + 1] for i in order), np.uint8).astype(np.int64)
+    symbols[np.cumsum(lengths) - 1] = anchors
+    owner, offset, common = sorted_symbols(symbols, lengths, share)
+    return order[owner], offset, common
+
+
+def repeated_windows(strings: list[bytes], ahead: list[int], where: list[tuple[int, int]]) -> tuple[np.ndarray, ...]:
     """String, offset and first occurrence of every window of ``strings``; equal windows have the same first occurrence.
 
-    ``where`` is the id and start of each string, ascending.
+    ``ahead`` is the number of bytes before each string's anchor, and ``where`` the id and start of each string, ascending.
     """
-    owner, offset, common = sorted_suffixes(strings)
+    owner, offset, common = _sorted_around_anchors(strings, ahead)
     long = np.array([len(s) for s in strings])[owner] - offset >= LENGTH
-    kind = np.cumsum(common < LENGTH)[long]
+    long &= offset <= np.array(ahead)[owner]
+    kind = np.cumsum(common < LENGTH - ANCHOR + 1)[long]
     owner, offset = owner[long], offset[long]
     place = owner.astype(np.int64) << 32 | offset
     order = np.lexsort((place, kind))
@@ -179,7 +202,8 @@ def _index(rows: list[dict], spread: bool) -> pa.RecordBatch:
     """Windows of the rows that repeat an earlier one of them; of a spread anchor also the first of each window, with its digest."""
     rows.sort(key=lambda r: (r["id"], r["start"]))
     strings = [r["data"] for r in rows]
-    owner, offset, ids, starts, first_ids, first_starts = repeated_windows(strings, [(r["id"], r["start"]) for r in rows])
+    owner, offset, ids, starts, first_ids, first_starts = repeated_windows(
+        strings, [r["ahead"] for r in rows], [(r["id"], r["start"]) for r in rows])
     repeat = (ids != first_ids) | (starts != first_starts)
     out = [x.tolist() for x in _joined(ids[repeat], starts[repeat])]
     out.append([None] * len(out[0]))
@@ -224,7 +248,8 @@ def _cut(texts, runs):
     out = []
     for text, wanted in zip(texts, runs, strict=True):
         data = text.encode("utf-8", "surrogatepass") if text and wanted else b""
-        out.append([{"anchor": r["anchor"], "start": r["start"], "data": data[r["start"]:r["start"] + r["n"] + LENGTH - 1]}
+        out.append([{"anchor": r["anchor"], "start": r["start"], "ahead": r["ahead"],
+                     "data": data[r["start"]:r["start"] + r["n"] + LENGTH - 1]}
                     for r in wanted or [] if r["start"] + r["n"] + LENGTH - 1 <= len(data)])
     return (out,)
 
@@ -265,16 +290,16 @@ def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_colu
     documents = documents.drop(*[c for c in documents.columns if c.lower() in new and c not in (id_column, text_column)])
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where(
         F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    anchors = texts.mapInArrow(_anchors, "anchor long, content long, id long, start long, n int")
+    anchors = texts.mapInArrow(_anchors, "anchor long, content long, id long, start long, n int, ahead byte")
     found = saved(spark, anchors.repartition("anchor").sortWithinPartitions("anchor", "content", "id", "start").mapInArrow(
-        _repeated_runs, "anchor long, content long, id long, start long, n int, copy boolean"), "repeats")
+        _repeated_runs, "anchor long, content long, id long, start long, n int, ahead byte, copy boolean"), "repeats")
 
     key, runs, cut = free_name(documents, "_id"), free_name(documents, "_runs"), free_name(documents, "_cut")
     rows = documents.withColumn(key, F.col(id_column).cast("long"))
     firsts = found.where(~F.col("copy")).groupBy(F.col("id").alias(key)).agg(
-        F.collect_list(F.struct("anchor", "start", "n")).alias(runs))
+        F.collect_list(F.struct("anchor", "start", "n", "ahead")).alias(runs))
     strings = with_python_columns(rows.join(firsts, key, "left"), [text_column, runs],
-                                  f"{cut} array<struct<anchor: bigint, start: bigint, data: binary>>", _cut,
+                                  f"{cut} array<struct<anchor: bigint, start: bigint, ahead: tinyint, data: binary>>", _cut,
                                   drop=tuple(c for c in [*documents.columns, runs]))
     strings = strings.select(F.col(key).alias("id"), F.explode(cut).alias("run")).select("id", "run.*")
     indexed = strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(

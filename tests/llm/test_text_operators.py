@@ -66,6 +66,35 @@ def test_repeats_match_brute_force(spark, documents, monkeypatch):
     assert repeats.without_repeats(documents.limit(0)).collect() == []
 
 
+def test_repeated_windows_without_sorting_every_column_again():
+    # Made-up runs: four strings each around one anchor, which differ at one place before or behind it.
+    chance = random.Random(9)
+    strings, ahead = [], []
+    for _ in range(500):
+        text = bytes(chance.choices(b"abcdefghij", k=163))
+        for at in (5, 30, 120, 160):
+            strings.append(text[:at] + b"-" + text[at + 1:])
+            ahead.append(64)
+    where = [(i, 0) for i in range(len(strings))]
+
+    def seconds(work) -> float:
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    def sort_columns():
+        symbols = np.frombuffer(b"".join(strings), np.uint8).astype(np.int16)
+        for column in range(1, 164):
+            np.argsort(symbols[:column * len(strings)], kind="stable")
+
+    assert min(seconds(lambda: repeats.repeated_windows(strings, ahead, where)) for _ in range(3)) < 3 * min(
+        seconds(sort_columns) for _ in range(3))
+    found = repeats.repeated_windows(strings, ahead, where)
+    seen: dict[bytes, int] = {}
+    first = {(i, j): seen.setdefault(s[j:j + 100], i) for i, s in enumerate(strings) for j in range(64)}
+    assert {(i, j): f for i, j, f in zip(found[0].tolist(), found[1].tolist(), found[4].tolist(), strict=True)} == first
+
+
 def test_cut_characters_leave_the_other_text(spark):
     # Made-up texts share a passage between letters of one lead byte (é, è) and of one last byte (é, ĩ).
     passage = " ".join(made_up_words(50, 40))
